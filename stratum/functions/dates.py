@@ -21,7 +21,7 @@ def compact_date(c: Column | str) -> Column:
     """
     s = col_of(c)
     parsed = F.try_to_date(s, "yyyyMMdd")
-    ok = s.rlike("^[0-9]{8}$") & (F.year(parsed) >= F.lit(MIN_COMPACT_YEAR))
+    ok = s.rlike(r"^[0-9]{8}\z") & (F.year(parsed) >= F.lit(MIN_COMPACT_YEAR))
     return F.when(ok, parsed)
 
 
@@ -30,7 +30,7 @@ def compact_date_problem(c: Column | str) -> Column:
     s = col_of(c)
     return (
         F.when(s.isNull(), F.lit("missing"))
-        .when(~s.rlike("^[0-9]{8}$"), F.lit("format"))
+        .when(~s.rlike(r"^[0-9]{8}\z"), F.lit("format"))
         .when(compact_date(s).isNull(), F.lit("calendar"))
     )
 
@@ -42,7 +42,7 @@ def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
     for the type also gives NULL.
     """
     s = F.trim(col_of(c))
-    return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast(type_name))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast(type_name))
 
 
 def null_if_after(c: Column | str, as_of: _dt.date | Column) -> Column:

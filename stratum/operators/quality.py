@@ -88,7 +88,7 @@ def compact_date_offenders(df: DataFrame, columns: Sequence[str], low: int, high
     v = F.col("bad_value")
     number = v.try_cast("bigint")
     bad = (
-        ~v.rlike("^[0-9]+$")
+        ~v.rlike(r"^[0-9]+\z")
         | (F.length(v) != 8)
         | (number <= 0)
         | (number > F.lit(high))

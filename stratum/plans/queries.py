@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.plans import gold
+from stratum.plans import checks, gold, reports
 from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
-from stratum.sources.feeds import read_feed, read_feeds
+from stratum.sources.feeds import read_feed, read_feeds, read_table
+from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import quarantined_sales, staged_sales
 
 
@@ -84,3 +85,187 @@ def dim_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Gold sales fact with product and customer keys."""
     return gold_frames(_silver(spark, feed_dir)).fact_sales
+
+
+# Checks on the raw feeds -----------------------------------------------------------
+
+
+def check_customer_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer ids that are NULL or repeat in the customer feed, with row counts."""
+    return checks.customer_keys(read_feed(spark, feed_dir, "crm_cust_info"))
+
+
+def check_product_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product version ids that are NULL or repeat in the product feed, with row counts."""
+    return checks.product_keys(read_feed(spark, feed_dir, "crm_prd_info"))
+
+
+def check_customer_key_whitespace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer codes with leading or trailing spaces."""
+    return checks.customer_key_whitespace(read_feed(spark, feed_dir, "crm_cust_info"))
+
+
+def check_product_name_whitespace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product names with leading or trailing spaces."""
+    return checks.product_name_whitespace(read_feed(spark, feed_dir, "crm_prd_info"))
+
+
+def check_compact_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Delivered compact date texts out of shape or out of range."""
+    return checks.compact_dates(read_feed(spark, feed_dir, "crm_sales_details"))
+
+
+def check_sentinel_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product versions whose delivered end date is a placeholder."""
+    return checks.sentinel_dates(read_feed(spark, feed_dir, "crm_prd_info"))
+
+
+def check_order_date_offset(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Converted sales lines whose order date is not seven days before shipping."""
+    return checks.order_date_offset(staged_sales(read_feed(spark, feed_dir, "crm_sales_details")))
+
+
+def check_sales_repeats(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales lines delivered more than once, identical in every column."""
+    return checks.sales_repeats(read_feed(spark, feed_dir, "crm_sales_details"))
+
+
+# Checks on the cleansed layer ---------------------------------------------------------
+
+
+def check_category_whitespace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed category rows with padded category, subcategory or maintenance text."""
+    return checks.category_whitespace(_silver(spark, feed_dir)["erp_px_cat_g1v2"])
+
+
+def check_product_cost(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed product versions with a missing or negative cost."""
+    return checks.product_cost(_silver(spark, feed_dir)["crm_prd_info"])
+
+
+def check_product_date_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed product versions that end before they start."""
+    return checks.product_date_order(_silver(spark, feed_dir)["crm_prd_info"])
+
+
+def check_sales_date_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed sales lines ordered after shipping or after the due date."""
+    return checks.sales_date_order(_silver(spark, feed_dir)["crm_sales_details"])
+
+
+def check_sales_measures(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct sales, quantity and price triples still inconsistent after cleansing."""
+    return checks.sales_measures(_silver(spark, feed_dir)["crm_sales_details"])
+
+
+def check_birthdates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct cleansed birth dates that are implausibly old or in the future."""
+    clock = RunClock.now()
+    return checks.birthdates(_silver(spark, feed_dir, clock)["erp_cust_az12"], clock.as_of)
+
+
+def check_category_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Category ids used by cleansed products that the category feed lacks."""
+    return checks.category_orphans(
+        _silver(spark, feed_dir)["crm_prd_info"], read_feed(spark, feed_dir, "erp_px_cat_g1v2")
+    )
+
+
+def category_ids_not_in(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed products whose category id is NOT IN the category feed (SQL semantics)."""
+    return checks.category_ids_not_in(
+        _silver(spark, feed_dir)["crm_prd_info"], read_feed(spark, feed_dir, "erp_px_cat_g1v2")
+    )
+
+
+def check_join_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers multiplied by the ERP enrichment joins."""
+    s = _silver(spark, feed_dir)
+    return checks.join_fanout(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def check_erp_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """ERP customer codes repeated in cleansed demographics or locations."""
+    s = _silver(spark, feed_dir)
+    return checks.erp_keys(s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def check_erp_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """ERP demographic and location codes matching no CRM customer."""
+    s = _silver(spark, feed_dir)
+    return checks.erp_orphans(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def check_product_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product numbers with more than one current version in the product dimension."""
+    return checks.product_fanout(dim_products(spark, feed_dir))
+
+
+# Profiles and reports ------------------------------------------------------------------
+
+
+def profile_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct values of each coded cleansed column with row counts."""
+    return reports.domains(_silver(spark, feed_dir))
+
+
+def profile_line_breaks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Delivered ERP gender values labelled by carriage return or line feed."""
+    return reports.line_breaks(read_feed(spark, feed_dir, "erp_cust_az12"))
+
+
+def profile_value_mapping(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw ERP gender and country spellings beside their cleansed labels."""
+    return reports.spelling_map(read_feed(spark, feed_dir, "erp_cust_az12"), read_feed(spark, feed_dir, "erp_loc_a101"))
+
+
+def customer_gender_sources(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How CRM and ERP gender values combine into the gold gender."""
+    s = _silver(spark, feed_dir)
+    return reports.gender_sources(s["crm_cust_info"], s["erp_cust_az12"])
+
+
+def fact_unmatched_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fact lines whose product or customer found no dimension row, by delivered value."""
+    s = _silver(spark, feed_dir)
+    g = gold_frames(s)
+    return reports.unmatched_keys(gold.sales_with_keys(s["crm_sales_details"], g.dim_products, g.dim_customers))
+
+
+def sales_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales line counts from the feed through bronze, silver and the gold fact."""
+    raw = read_feed(spark, feed_dir, "crm_sales_details")
+    s = _silver(spark, feed_dir)
+    g = gold_frames(s)
+    return reports.reconciliation(raw, staged_sales(raw), s["crm_sales_details"], g.fact_sales)
+
+
+def sales_measure_repairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales lines whose amount or price the silver repair changes, before and after."""
+    return reports.measure_repairs(staged_sales(read_feed(spark, feed_dir, "crm_sales_details")))
+
+
+def customer_discarded_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer rows the silver build discards, with the reason."""
+    return reports.discarded_customers(read_feed(spark, feed_dir, "crm_cust_info"))
+
+
+def table_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Row counts of the six feeds and the raw feed lines."""
+    tables = {name: read_table(spark, feed_dir, name) for name in (*FEED_NAMES, "feed_lines")}
+    return reports.row_counts(tables)
+
+
+def preview_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Ten delivered sales lines, for a quick look."""
+    return reports.preview(read_feed(spark, feed_dir, "crm_sales_details"), 10)
+
+
+def approx_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Row, NULL and estimated distinct counts of every feed column."""
+    return reports.feed_profile(read_feeds(spark, feed_dir))
+
+
+def approx_value_frequencies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Heaviest customer and product values of the sales feed."""
+    return reports.value_frequencies(read_feed(spark, feed_dir, "crm_sales_details"), 20)
