@@ -8,10 +8,15 @@ parameters (load time, business date) are fixed once per call with
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratum.plans import checks, gold, reports
+from stratum.plans import checks, gold, jobs, reports
 from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
+from stratum.plans.warehouse import Warehouse
+from stratum.session import folder_tag, work_dir
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import quarantined_sales, staged_sales
@@ -269,3 +274,97 @@ def approx_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 def approx_value_frequencies(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Heaviest customer and product values of the sales feed."""
     return reports.value_frequencies(read_feed(spark, feed_dir, "crm_sales_details"), 20)
+
+
+# Warehouse jobs ---------------------------------------------------------------------------
+
+
+def warehouse_for(spark: SparkSession, feed_dir: str, purpose: str = "warehouse") -> Warehouse:
+    """The warehouse kept for one input folder, below the session's shared work folder."""
+    tag = folder_tag(feed_dir)
+    return Warehouse(spark, work_dir(spark, "stratum", purpose, tag), prefix=f"{purpose}_{tag}_")
+
+
+def load_bronze(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the six feeds into bronze; rows loaded and rejected per table."""
+    wh = warehouse_for(spark, feed_dir)
+    return jobs.load_bronze(wh, read_feeds(spark, feed_dir), jobs.Run.start())
+
+
+def load_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze, then refresh the six silver tables; rows written per table."""
+    wh = warehouse_for(spark, feed_dir)
+    run = jobs.Run.start()
+    jobs.load_bronze(wh, read_feeds(spark, feed_dir), run)
+    return jobs.load_silver(wh, run)
+
+
+def publish_gold(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze and silver, publish the gold views; rows per gold object."""
+    wh = warehouse_for(spark, feed_dir)
+    run = jobs.Run.start()
+    jobs.load_bronze(wh, read_feeds(spark, feed_dir), run)
+    jobs.load_silver(wh, run)
+    return jobs.publish_gold(wh)
+
+
+def materialize_gold(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze and silver, store the gold tables; rows per stored table."""
+    wh = warehouse_for(spark, feed_dir, "stored")
+    run = jobs.Run.start()
+    jobs.load_bronze(wh, read_feeds(spark, feed_dir), run)
+    jobs.load_silver(wh, run)
+    return jobs.materialize_gold(wh)
+
+
+def run_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build the whole warehouse from the six feeds and return the gold sales fact."""
+    wh = warehouse_for(spark, feed_dir)
+    return jobs.run_warehouse(wh, read_feeds(spark, feed_dir), jobs.Run.start())
+
+
+def load_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze and silver and return the load-log rows of that run."""
+    wh = warehouse_for(spark, feed_dir)
+    run = jobs.Run.start()
+    jobs.load_bronze(wh, read_feeds(spark, feed_dir), run)
+    jobs.load_silver(wh, run)
+    return wh.load_log().where(F.col("run_id") == F.lit(run.run_id))
+
+
+def silver_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze and silver, then run the sixteen silver quality checks."""
+    wh = warehouse_for(spark, feed_dir)
+    run = jobs.Run.start()
+    feeds = read_feeds(spark, feed_dir)
+    jobs.load_bronze(wh, feeds, run)
+    jobs.load_silver(wh, run)
+    return jobs.quality_report(wh, feeds["crm_sales_details"], run)
+
+
+def null_sentinel_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the product feed as the bronze product table, then null its placeholder end dates."""
+    wh = warehouse_for(spark, feed_dir, "maintenance")
+    wh.create_layers()
+    wh.replace("bronze", "crm_prd_info", read_feed(spark, feed_dir, "crm_prd_info"))
+    return jobs.null_sentinel_dates(wh)
+
+
+def silver_customers_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge the customer feed delivery by delivery (one per calendar year of creation).
+
+    Deliveries are applied in ascending year order, rows without a date last, each
+    with its own load time. Returns the cleansed merged table.
+    """
+    wh = warehouse_for(spark, feed_dir, "upsert")
+    wh.create_layers()
+    customers = read_feed(spark, feed_dir, "crm_cust_info")
+    year = F.year("cst_created_date")
+    years = sorted(r[0] for r in customers.select(year.alias("y")).where(F.col("y").isNotNull()).distinct().collect())
+    table = "customers_current"
+    if wh.exists("silver", table):
+        spark.sql(f"DROP TABLE {wh.name('silver', table)}")
+    for y in years:
+        jobs.upsert_customers(wh, customers.where(year == F.lit(y)), _dt.datetime.now(), table)
+    jobs.upsert_customers(wh, customers.where(F.col("cst_created_date").isNull()), _dt.datetime.now(), table)
+    return jobs.cleansed_current_customers(wh, table)
