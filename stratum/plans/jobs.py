@@ -21,6 +21,7 @@ from stratum.operators.keys import latest_per_key
 from stratum.plans import checks, gold, reports, silver
 from stratum.plans.pipeline import RunClock, silver_frames
 from stratum.plans.warehouse import LogEntry, TimedLoad, Warehouse, new_run_id
+from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import BRONZE, FEED_NAMES, FEEDS, GOLD, SILVER
 from stratum.sources.staged import staged_sales
 
@@ -371,3 +372,28 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, load_ts: _dt.datetime,
 def cleansed_current_customers(wh: Warehouse, table: str = "customers_current") -> DataFrame:
     """The merged customer table with the silver customer rules applied."""
     return wh.read("silver", table).select(*silver.customer_rules(), "dwh_create_date")
+
+
+# Delivered feed files ------------------------------------------------------------------
+
+
+def load_feed_files(wh: Warehouse, lines: DataFrame, run: Run | None = None, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """Parse delivered feed files into typed landing tables, rejecting bad lines.
+
+    The classified lines are checkpointed once into the shared folder, so the file
+    counts, the six typed tables and the reject table all read the same parse
+    instead of repeating it. Rejected lines (with file, line number and reason)
+    replace ``audit.feed_rejects``; the typed rows of each loaded file replace the
+    feed's ``landing`` table. Returns one row per file.
+    """
+    run = run or Run.start()
+    wh.create_layers()
+    classified = classify_lines(lines).checkpoint(eager=True)
+    results = file_results(lines, classified, max_errors).checkpoint(eager=True)
+    loads = [
+        (feed, (lambda f=feed: (wh.replace("landing", f, typed_rows(classified, results, f), FEEDS[f]), 0)))
+        for feed in FEED_NAMES
+    ]
+    loads.append(("feed_rejects", lambda: (wh.replace("audit", "feed_rejects", rejected_lines(classified)), 0)))
+    _load_tables(wh, run, "landing", loads)
+    return results

@@ -17,6 +17,7 @@ from stratum.plans import checks, gold, jobs, reports
 from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
+from stratum.sources.feed_files import classify_lines, rejected_lines
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import quarantined_sales, staged_sales
@@ -368,3 +369,17 @@ def silver_customers_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
         jobs.upsert_customers(wh, customers.where(year == F.lit(y)), _dt.datetime.now(), table)
     jobs.upsert_customers(wh, customers.where(F.col("cst_created_date").isNull()), _dt.datetime.now(), table)
     return jobs.cleansed_current_customers(wh, table)
+
+
+# Delivered feed files ------------------------------------------------------------------
+
+
+def csv_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Parse the delivered feed files into typed landing tables; one result row per file."""
+    wh = warehouse_for(spark, feed_dir, "files")
+    return jobs.load_feed_files(wh, read_table(spark, feed_dir, "feed_lines"))
+
+
+def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every delivered feed line the file loader rejects, with the reason."""
+    return rejected_lines(classify_lines(read_table(spark, feed_dir, "feed_lines")))
