@@ -18,6 +18,8 @@ from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
 from stratum.sources.feed_files import classify_lines, rejected_lines
+from stratum.streaming import feeds as feed_stream
+from stratum.streaming import sales as sales_stream
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import quarantined_sales, staged_sales
@@ -383,3 +385,37 @@ def csv_load(spark: SparkSession, feed_dir: str) -> DataFrame:
 def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every delivered feed line the file loader rejects, with the reason."""
     return rejected_lines(classify_lines(read_table(spark, feed_dir, "feed_lines")))
+
+
+# Streaming -------------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, feed_dir: str) -> str:
+    """Folder of the streaming jobs over one input folder; each job keeps its progress
+    (the streaming checkpoint) next to its outputs."""
+    return work_dir(spark, "stratum", "streams", folder_tag(feed_dir))
+
+
+def stream_sales_to_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream delivered sales lines into an append-only silver sales folder; return its rows."""
+    root = _stream_root(spark, feed_dir)
+    lines = sales_stream.sales_lines(spark, feed_dir, "crm_sales_details.parquet")
+    sales_stream.stream_to_silver(lines, f"{root}/silver_sales/rows", f"{root}/silver_sales/progress")
+    return spark.read.parquet(f"{root}/silver_sales/rows")
+
+
+def stream_sales_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Running counts of sales quality problems over streamed sales lines."""
+    root = _stream_root(spark, feed_dir)
+    counts = sales_stream.CountsFolder(spark, f"{root}/sales_checks/counts")
+    lines = sales_stream.sales_lines(spark, feed_dir, "crm_sales_details.parquet")
+    sales_stream.stream_checks(lines, counts.publish, f"{root}/sales_checks/progress")
+    return counts.latest()
+
+
+def stream_feed_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load delivered feed files as they arrive; one result row per file."""
+    root = _stream_root(spark, feed_dir)
+    ingest = feed_stream.FeedIngest(spark, f"{root}/feed_ingest")
+    ingest.run(feed_stream.feed_line_stream(spark, feed_dir, "feed_lines.parquet"), f"{root}/feed_ingest/progress")
+    return ingest.results()
