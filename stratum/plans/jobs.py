@@ -397,3 +397,15 @@ def load_feed_files(wh: Warehouse, lines: DataFrame, run: Run | None = None, max
     loads.append(("feed_rejects", lambda: (wh.replace("audit", "feed_rejects", rejected_lines(classified)), 0)))
     _load_tables(wh, run, "landing", loads)
     return results
+
+
+def rerun_warehouse(wh: Warehouse, feeds: dict[str, DataFrame], run: Run | None = None) -> DataFrame:
+    """Rerun the whole warehouse from the start after a stopped run, then count every table.
+
+    No cleanup is needed first: a stopped run left every table with either its
+    previous or its new complete contents, and every table is replaced again.
+    Returns layer, table_name and rows for the six bronze tables, the six silver
+    tables and the three gold objects.
+    """
+    run_warehouse(wh, feeds, run)
+    return layer_counts(wh)
