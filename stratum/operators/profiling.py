@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard error of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketch per column: 2^14 buckets, about 0.8% relative error.
+SKETCH_LG_K = 14
 # Columns whose sketch estimate stays below this are recounted exactly.
 EXACT_DISTINCT_BELOW = 2_000
 
@@ -40,16 +40,19 @@ def value_mapping(df: DataFrame, raw: str, rule: Column) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, NULL count and estimated distinct count of every column.
 
-    One aggregation computes exact row and NULL counts and a HyperLogLog++ sketch per
-    column. Columns whose estimate is small are then recounted exactly on a second
-    pass that only reads those columns, so low-cardinality columns are exact and
-    high-cardinality ones stay within a few percent.
+    One aggregation computes exact row and NULL counts and a HyperLogLog sketch per
+    column (values compared as exact text). The sketches merge across tasks, so the
+    pass needs no shuffle of values. Columns whose estimate is small are then
+    recounted exactly on a second pass that only reads those columns, so
+    low-cardinality columns are exact and high-cardinality ones stay within about
+    one percent.
     """
     columns = df.columns
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count(F.col(c)).alias(f"__filled{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(f"__approx{i}"))
+        sketch = F.hll_sketch_agg(F.col(c).cast("string"), SKETCH_LG_K)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"__approx{i}"))
     stats = df.agg(*aggs).first()
     rows = int(stats["__rows"])
     approx = {c: int(stats[f"__approx{i}"]) for i, c in enumerate(columns)}

@@ -10,6 +10,7 @@ Results returned by jobs are small per-table summaries built from write metrics.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,34 +46,49 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _load_tables(wh: Warehouse, run: Run, layer: str, loads) -> list[tuple[str, int, int]]:
-    """Run ``(table, thunk)`` loads in order, logging each; raise after logging a failure."""
-    done: list[tuple[str, int, int]] = []
-    entries: list[LogEntry] = []
-    try:
+def _load_tables(wh: Warehouse, run: Run, layer: str, loads, concurrent: bool = False) -> list[tuple[str, int, int]]:
+    """Run ``(table, load)`` steps, log each, and raise the first failure after logging.
+
+    Sequential by default, stopping at the first failure so later tables are never
+    reached. With ``concurrent`` the independent loads are submitted together as
+    separate Spark jobs (small tables no longer wait behind large ones); every
+    outcome is logged and the first failure, in table order, is raised.
+    """
+    def attempt(table, load):
+        timer = TimedLoad(run.run_id, layer, table)
+        try:
+            written, rejected = load()
+        except Exception as exc:
+            return timer.failed(exc), exc, None
+        return timer.ok(written), None, (table, written, rejected)
+
+    outcomes = []
+    if concurrent:
+        with ThreadPoolExecutor(max_workers=max(1, len(loads))) as pool:
+            futures = [pool.submit(attempt, table, load) for table, load in loads]
+            outcomes = [f.result() for f in futures]
+    else:
         for table, load in loads:
-            timer = TimedLoad(run.run_id, layer, table)
-            try:
-                written, rejected = load()
-            except Exception as exc:
-                entries.append(timer.failed(exc))
-                raise
-            entries.append(timer.ok(written))
-            done.append((table, written, rejected))
-    finally:
-        wh.log(entries)
-    return done
+            outcomes.append(attempt(table, load))
+            if outcomes[-1][1] is not None:
+                break
+    wh.log([entry for entry, _, _ in outcomes])
+    for _, error, _ in outcomes:
+        if error is not None:
+            raise error
+    return [done for _, _, done in outcomes]
 
 
 # Bronze -----------------------------------------------------------------------------
 
 
-def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame], run: Run) -> DataFrame:
+def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame], run: Run, concurrent: bool = False) -> DataFrame:
     """Replace the six bronze tables from the raw feeds.
 
     Five feeds are copied unchanged. Sales are converted from text and lines with an
     invalid order date are not written; the delivered and written rows are both
     counted during the one write. Returns table_name, rows_loaded, rows_rejected.
+    With ``concurrent`` the six loads run as simultaneous jobs.
     """
     wh.create_layers()
 
@@ -86,7 +102,7 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame], run: Run) -> DataFra
         return written, int(seen.get["rows"]) - written
 
     loads = [(n, sales if n == "crm_sales_details" else copy(n)) for n in FEED_NAMES]
-    done = _load_tables(wh, run, "bronze", loads)
+    done = _load_tables(wh, run, "bronze", loads, concurrent)
     return _summary(
         wh.spark, done, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )
@@ -95,12 +111,13 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame], run: Run) -> DataFra
 # Silver -----------------------------------------------------------------------------
 
 
-def load_silver(wh: Warehouse, run: Run) -> DataFrame:
+def load_silver(wh: Warehouse, run: Run, concurrent: bool = True) -> DataFrame:
     """Replace the six silver tables from bronze, all stamped with the run's load time.
 
     The tables are independent: a failure leaves the tables already written
     correct and the failing one with its previous contents, and is raised after
-    being logged. Returns table_name, rows_written.
+    being logged. Returns table_name, rows_written. The six builds read only bronze,
+    so by default they run as simultaneous jobs.
     """
     wh.create_layers()
     bronze = {name: wh.read("bronze", name) for name in FEED_NAMES}
@@ -109,7 +126,7 @@ def load_silver(wh: Warehouse, run: Run) -> DataFrame:
         (name, (lambda n=name: (wh.replace("silver", n, frames[n], SILVER[n]), 0)))
         for name in FEED_NAMES
     ]
-    done = _load_tables(wh, run, "silver", loads)
+    done = _load_tables(wh, run, "silver", loads, concurrent)
     return _summary(wh.spark, [(t, w) for t, w, _ in done], "table_name string, rows_written bigint")
 
 
