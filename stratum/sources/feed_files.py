@@ -20,8 +20,6 @@ stage; only the per-file counts need a (partially aggregated) shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,18 +86,19 @@ def _reason_for(schema: T.StructType, max_text: int) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
+def classify_lines(lines: DataFrame, max_text: int = MAX_TEXT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every data line (line 1 excluded) with its feed, split fields and reject reason.
 
-    Columns: file_name, line_no, line, feed, __fields (array of text) and reason
-    (NULL when the line is good). Lines of a file whose path names no known feed
-    get the reason 'unknown_feed'.
+    Columns: file_name, line_no, line, the ``keep`` columns, feed, __fields (array of
+    text) and reason (NULL when the line is good). Lines of a file whose path names
+    no known feed get the reason 'unknown_feed'.
     """
     body = F.regexp_replace(F.col("line"), r"\r\z", "")
     parsed = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
         "line",
+        *keep,
         feed_of(F.col("file_name")).alias("feed"),
         F.split(body, ",", -1).alias("__fields"),
     )
@@ -152,11 +151,3 @@ def typed_rows(classified: DataFrame, results: DataFrame, feed: str) -> DataFram
         loaded, "file_name", "left_semi"
     )
     return good.select(*[_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
-
-
-@dataclass
-class FeedLoad:
-    """Outcome of loading a set of delivered files."""
-
-    results: DataFrame
-    rejects: DataFrame

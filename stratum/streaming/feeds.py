@@ -1,19 +1,34 @@
 """Streaming feed-file ingestion: load delivered files as they arrive.
 
-Lines of delivered files arrive as Parquet files in a landing folder; each delivery
-carries whole files. Every micro-batch parses its files with the batch rules of
-``stratum.sources.feed_files`` and writes its outputs into folders named after the
-batch id, replacing them if the batch is replayed, so a restart after a failure
-neither loses nor duplicates a file. Files already recorded as processed by an
-earlier batch are skipped, so a file seen again is not loaded twice.
+Lines of delivered files arrive as Parquet files in a landing folder, files in order
+of their arrival time (``received_at``, shared by all lines of a file). A file's
+lines may be spread over several micro-batches, and whether a file loads at all
+depends on all of its lines (the error budget), so a file is finished only once it
+is complete:
+
+1. each micro-batch classifies its lines with the batch rules of
+   ``stratum.sources.feed_files`` and stages them (``staged/seq=N``);
+2. a staged file is complete once a later arrival time has been seen (minus an
+   allowed lateness), or when the input is drained at the end of a run;
+3. complete files are finished in one step: their typed rows go to
+   ``landing/<feed>/seq=N``, rejected lines to ``rejects/seq=N`` and, last, one
+   result row per file to ``files/seq=N``.
+
+Every output of a step lives in folders named after the step and is overwritten if
+the step is replayed, so a restart neither loses nor duplicates a file. Lines of a
+file that an earlier step already finished are ignored, so a file delivered again
+under the same name is not loaded twice. Micro-batch N is step 2N; the drain after
+micro-batch N is step 2N + 1.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import FEED_NAMES
@@ -29,6 +44,7 @@ LINE_SCHEMA = T.StructType(
 
 
 def feed_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Delivered feed lines as a stream of the Parquet files appearing in ``folder``."""
     reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -36,48 +52,101 @@ def feed_line_stream(spark: SparkSession, folder: str, file_glob: str | None = N
 
 
 class FeedIngest:
-    """Outputs of the streaming file loader under ``root``.
-
-    - ``files/batch_id=N``: one result row per file processed by batch N;
-    - ``landing/<feed>/batch_id=N``: typed rows of the loaded files of batch N;
-    - ``rejects/batch_id=N``: rejected lines of batch N with the reason.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, max_errors: int = MAX_ERRORS):
+    """The streaming file loader and its outputs under ``root``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_errors: int = MAX_ERRORS,
+        allowed_lateness: _dt.timedelta = _dt.timedelta(0),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_errors = max_errors
+        self.lateness_seconds = int(allowed_lateness.total_seconds())
+
+    # Reading earlier steps ------------------------------------------------------------
 
-    def done_files(self, before_batch: int) -> DataFrame | None:
-        """Files recorded by earlier batches (None before the first batch has finished)."""
+    def _read(self, part: str) -> DataFrame | None:
         try:
-            recorded = self.spark.read.parquet(f"{self.root}/files")
+            return self.spark.read.parquet(f"{self.root}/{part}")
         except AnalysisException:
             return None
-        return recorded.where(F.col("batch_id") < F.lit(before_batch)).select("file_name")
+
+    def _finished_before(self, seq: int) -> DataFrame | None:
+        done = self._read("files")
+        if done is None:
+            return None
+        return done.where(F.col("seq") < F.lit(seq)).select("file_name").distinct()
+
+    # Steps ------------------------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Load the files of one micro-batch (called by ``foreachBatch``)."""
-        done = self.done_files(batch_id)
-        lines = batch if done is None else batch.join(done, "file_name", "left_anti")
+        """Stage the lines of one micro-batch, then finish the files now complete."""
+        seq = 2 * batch_id
+        finished = self._finished_before(seq)
+        lines = batch if finished is None else batch.join(finished, "file_name", "left_anti")
         lines = lines.persist()
         try:
-            classified = classify_lines(lines).persist()
-            results = file_results(lines, classified, self.max_errors).persist()
-            part = f"batch_id={batch_id}"
+            classify_lines(lines, keep=("received_at",)).write.mode("overwrite").parquet(
+                f"{self.root}/staged/seq={seq}"
+            )
+            # A small index of the files each step saw, so later steps find open files
+            # without scanning every staged line.
+            lines.groupBy("file_name").agg(F.max("received_at").alias("received_at")).write.mode(
+                "overwrite"
+            ).parquet(f"{self.root}/opened/seq={seq}")
+        finally:
+            lines.unpersist()
+        self._finish(seq, drain=False)
+
+    def drain(self) -> None:
+        """Finish every staged file, complete or not (end of input)."""
+        opened = self._read("opened")
+        if opened is None:
+            return
+        last = opened.agg(F.max("seq")).first()[0]
+        self._finish(last + 1, drain=True)
+
+    def _finish(self, seq: int, drain: bool) -> None:
+        opened = self._read("opened")
+        if opened is None:
+            return
+        opened = opened.where(F.col("seq") <= F.lit(seq))
+        finished = self._finished_before(seq)
+        files = opened.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+        if finished is not None:
+            files = files.join(finished, "file_name", "left_anti")
+        if not drain:
+            horizon = opened.agg(F.max("received_at")).first()[0]
+            limit = horizon - _dt.timedelta(seconds=self.lateness_seconds)
+            files = files.where(F.col("received_at") < F.lit(limit))
+        steps = [r["seq"] for r in opened.join(files.select("file_name"), "file_name", "left_semi")
+                 .select("seq").distinct().collect()]
+        if not steps:
+            return
+        staged = self._read("staged").where(F.col("seq").isin(steps)).drop("seq")
+        # A line delivered twice before its file was finished counts once.
+        pending = staged.join(files.select("file_name"), "file_name", "left_semi").dropDuplicates(
+            ["file_name", "line_no"]
+        ).persist()
+        try:
+            results = file_results(files.select("file_name"), pending, self.max_errors).persist()
+            part = f"seq={seq}"
             for feed in FEED_NAMES:
-                typed_rows(classified, results, feed).write.mode("overwrite").parquet(
+                typed_rows(pending, results, feed).write.mode("overwrite").parquet(
                     f"{self.root}/landing/{feed}/{part}"
                 )
-            rejected_lines(classified).write.mode("overwrite").parquet(f"{self.root}/rejects/{part}")
-            # Written last: a batch counts as done only once its file results exist.
+            rejected_lines(pending).write.mode("overwrite").parquet(f"{self.root}/rejects/{part}")
+            # Written last: a file counts as finished only once its result row exists.
             results.write.mode("overwrite").parquet(f"{self.root}/files/{part}")
-            for df in (results, classified):
-                df.unpersist()
+            results.unpersist()
         finally:
-            lines.unpersist()
+            pending.unpersist()
 
     def run(self, stream: DataFrame, progress: str) -> None:
+        """Process everything available, then finish the files still open."""
         query = (
             stream.writeStream.option("checkpointLocation", progress)
             .foreachBatch(self.process)
@@ -85,9 +154,15 @@ class FeedIngest:
             .start()
         )
         query.awaitTermination()
+        self.drain()
+
+    # Outputs ----------------------------------------------------------------------------
 
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/files").drop("batch_id")
+        return self.spark.read.parquet(f"{self.root}/files").drop("seq")
 
     def landing(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/landing/{feed}").drop("batch_id")
+        return self.spark.read.parquet(f"{self.root}/landing/{feed}").drop("seq")
+
+    def rejects(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/rejects").drop("seq")

@@ -50,15 +50,17 @@ def test_sales_checks_stream_equals_batch(spark, small_dir):
 def test_feed_ingest_stream_equals_batch_and_skips_seen_files(spark, mid_dir):
     work = tempfile.mkdtemp(prefix="stream-feeds-")
     lines = read_table(spark, mid_dir, "feed_lines")
-    # Each arrival carries whole files.
-    files = [r[0] for r in lines.select("file_name").distinct().collect()]
-    for i, name in enumerate(sorted(files)):
-        lines.where(F.col("file_name") == name).write.parquet(f"{work}/in/arrival_{i}")
+    # Files arrive in order of arrival time, each split over two Parquet parts, so
+    # one file's lines reach the loader in several micro-batches.
+    arrivals = lines.groupBy("file_name").agg(F.max("received_at").alias("t")).orderBy("t").collect()
+    files = [r["file_name"] for r in arrivals]
+    for i, name in enumerate(files):
+        lines.where(F.col("file_name") == name).repartition(2).write.parquet(f"{work}/in/arrival_{i:02d}")
     ingest = feed_stream.FeedIngest(spark, f"{work}/out")
     stream = feed_stream.feed_line_stream(spark, f"{work}/in/*", files_per_batch=1)
     ingest.run(stream, f"{work}/progress")
     # The first file delivered again, as a new arrival: it must not load twice.
-    lines.where(F.col("file_name") == sorted(files)[0]).write.parquet(f"{work}/in/arrival_again")
+    lines.where(F.col("file_name") == files[0]).write.parquet(f"{work}/in/arrival_zz")
     ingest.run(feed_stream.feed_line_stream(spark, f"{work}/in/*", files_per_batch=1), f"{work}/progress")
     expected = file_results(lines, classify_lines(lines))
     assert norm_rows(ingest.results().collect()) == norm_rows(expected.collect())
