@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # Lookups on keys with at least this many rows on the probe side get split.
 HOT_KEY_ROWS = 250_000
-# At most this many keys are split; the list is broadcast, so its size stays bounded.
+# At most this many keys are split; the list is collected, so its size stays bounded.
 HOT_KEY_LIMIT = 32
+# Pieces over which probe rows with a NULL key (which match nothing) are spread.
+NULL_SPREAD = 64
 
 
 def hot_keys(
@@ -25,13 +27,13 @@ def hot_keys(
     """The heaviest non-NULL values of ``key`` with at least ``min_rows`` rows.
 
     Returns ``key`` and ``__splits`` (how many pieces a key's rows are cut into, so each
-    piece holds about ``rows_per_split`` rows). The count is a partial aggregation, so
-    a key holding a third of the table costs one counter per map task. At most
-    ``limit`` keys come back (a top-k), which bounds the broadcast of this list; any
-    key outside it holds fewer rows than the lightest key in it.
+    piece holds about ``rows_per_split`` rows). The count is a partial aggregation
+    over the key column alone, so a key holding a third of the table costs one
+    counter per map task. At most ``limit`` keys come back (a top-k); any key outside
+    the list holds fewer rows than the lightest key in it.
     """
     per_split = rows_per_split or min_rows
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     return (
         counts.where(F.col("__n") >= F.lit(min_rows))
         .orderBy(F.col("__n").desc(), F.col(key))
@@ -40,60 +42,66 @@ def hot_keys(
     )
 
 
+def hot_key_splits(
+    df: DataFrame,
+    key: str,
+    min_rows: int = HOT_KEY_ROWS,
+    limit: int = HOT_KEY_LIMIT,
+    rows_per_split: int | None = None,
+) -> dict:
+    """``hot_keys`` collected as ``{value: pieces}``; at most ``limit`` entries."""
+    return {r[key]: int(r["__splits"]) for r in hot_keys(df, key, min_rows, limit, rows_per_split).collect()}
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
+    splits: dict | None = None,
+    hot_from: DataFrame | None = None,
     min_rows: int = HOT_KEY_ROWS,
     limit: int = HOT_KEY_LIMIT,
     rows_per_split: int | None = None,
+    null_spread: int = NULL_SPREAD,
     seed: int = 17,
-    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (``key``), with hot keys of ``left`` split.
 
-    Rows of a hot key on the left get a random piece number in ``0..splits-1``; the
-    right rows of that key are repeated once per piece. Each piece is a separate
-    join key, so a key holding a third of the left table is spread over many tasks
-    instead of one. Every left row still meets every right row of its key, so the
-    result is exactly the plain left join whatever piece a row draws, even when a
-    lost task is recomputed. Other keys join as usual (piece 0).
-
-    Left rows with a NULL key can match nothing; they bypass the join (right columns
-    NULL) instead of all hashing to one partition. ``hot_from`` counts keys on a
-    cheaper frame with the same key column (for example the input of an earlier join).
+    Rows of a hot key on the left get a random piece number in ``0..pieces-1``; the
+    right rows of that key are repeated once per piece, and the join runs on
+    (key, piece). A key holding a third of the left table is thereby spread over
+    many tasks instead of one. Every left row still meets every right row of its
+    key, so the result is exactly the plain left join whatever piece a row draws,
+    even when a lost task is recomputed. Left rows with a NULL key can match
+    nothing; they draw a piece in ``0..null_spread-1`` so that they do not all land
+    in one task either.
+
+    The hot keys (``splits``, value -> pieces) are counted on ``hot_from`` (a cheaper
+    frame with the same key column, such as the input of an earlier join) or on
+    ``left``; the list holds at most ``limit`` keys and is applied as a literal map,
+    so both sides are salted by plain projections, and ``left`` is read once.
     """
-    hot = F.broadcast(hot_keys(hot_from if hot_from is not None else left, key, min_rows, limit, rows_per_split))
+    if splits is None:
+        source = hot_from if hot_from is not None else left
+        splits = hot_key_splits(source, key, min_rows, limit, rows_per_split)
     piece = "__piece"
-    right_extra = [f for f in right.schema.fields if f.name != key]
-    no_key = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_extra]
-    )
-    left = left.where(F.col(key).isNotNull())
-    salted_left = (
-        left.join(hot, key, "left")
-        .withColumn(
-            piece,
-            F.when(F.col("__splits").isNull(), F.lit(0)).otherwise(
-                (F.rand(seed) * F.col("__splits")).cast("int")
-            ),
-        )
-        .drop("__splits")
-    )
-    repeated_right = (
-        right.join(hot, key, "left")
-        .withColumn(
-            piece,
-            F.explode(
-                F.when(F.col("__splits").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("__splits") - 1)
-                )
-            ),
-        )
-        .drop("__splits")
+    k = F.col(key)
+    key_type = left.schema[key].dataType
+    if splits:
+        pairs = [c for value, n in splits.items() for c in (F.lit(value).cast(key_type), F.lit(n))]
+        pieces = F.element_at(F.create_map(*pairs), k)
+    else:
+        pieces = F.lit(None).cast("int")
+    left_piece = (
+        F.when(k.isNull(), (F.rand(seed) * F.lit(null_spread)).cast("int"))
+        .when(pieces.isNotNull(), (F.rand(seed) * pieces).cast("int"))
+        .otherwise(F.lit(0))
     )
-    joined = salted_left.join(repeated_right, [key, piece], "left").drop(piece)
-    return joined.select(*no_key.columns).unionByName(no_key)
+    right_pieces = F.when(pieces.isNotNull(), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(F.lit(0)))
+    salted_left = left.withColumn(piece, left_piece)
+    repeated_right = right.where(k.isNotNull()).withColumn(piece, F.explode(right_pieces))
+    joined = salted_left.join(repeated_right, [key, piece], "left")
+    return joined.select(*left.columns, *[c for c in right.columns if c != key])
 
 
 def left_enrich(base: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:

@@ -123,7 +123,7 @@ def sales_with_keys(sales: DataFrame, products: DataFrame, customers: DataFrame)
     customer_lookup = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key").where(
         F.col("sls_cust_id").isNotNull()
     )
-    return salted_left_join(with_product, customer_lookup, "sls_cust_id", hot_from=sales)
+    return salted_left_join(with_product, customer_lookup, "sls_cust_id", hot_from=sales.select("sls_cust_id"))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -56,6 +56,13 @@ def test_salted_join_equals_plain_join(spark):
     assert hot.count() <= 2 and hot.where("k = 'hot'").first()["__splits"] > 1
     salted = salted_left_join(ldf, rdf, "k", min_rows=100, limit=2, rows_per_split=50).select("k", "v", "w")
     assert norm_rows(salted.collect()) == norm_rows(plain.collect())
+    # No hot key at all: the plain path with NULL keys spread.
+    unsalted = salted_left_join(ldf, rdf, "k", splits={}).select("k", "v", "w")
+    assert norm_rows(unsalted.collect()) == norm_rows(plain.collect())
+    ids = spark.createDataFrame([(i % 3 if i % 7 else None, i) for i in range(500)], "k bigint, v int")
+    lookup = spark.createDataFrame([(0, 10), (1, 11), (1, 12)], "k bigint, w int")
+    salted_ids = salted_left_join(ids, lookup, "k", min_rows=50, rows_per_split=20).select("k", "v", "w")
+    assert norm_rows(salted_ids.collect()) == norm_rows(ids.join(lookup, "k", "left").select("k", "v", "w").collect())
 
 
 def test_checks_fire_on_violations(spark):
