@@ -110,6 +110,9 @@ class Warehouse:
         full = self.name(layer, table)
         if self.is_view(layer, table):
             self.spark.sql(f"DROP VIEW {full}")
+        if self.exists(layer, table) and self.read(layer, table).schema.simpleString() != schema.simpleString():
+            # A changed column list cannot be switched in place; the new table replaces the old.
+            self.spark.sql(f"DROP TABLE {full}")
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {full}")

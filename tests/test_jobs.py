@@ -151,3 +151,20 @@ def test_quality_report(loaded):
     assert report["check_customer_keys"]["rows_found"] == 0
     domain = wh.read("silver", "erp_loc_a101").select("cntry").distinct().count()
     assert report["profile_country"]["rows_found"] == domain
+
+
+def test_replace_switches_versions_and_columns(spark):
+    wh = _warehouse(spark, "versions")
+    wh.create_layers()
+    first = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    assert wh.replace("bronze", "t", first) == 1
+    old_location = wh.location("bronze", "t")
+    second = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    assert wh.replace("bronze", "t", second) == 2
+    assert wh.location("bronze", "t") != old_location
+    assert wh.read("bronze", "t").count() == 2
+    # The previous version is still complete in its own folder.
+    assert spark.read.parquet(old_location).count() == 1
+    widened = spark.createDataFrame([(3, "c", 1.5)], "id bigint, v string, w double")
+    wh.replace("bronze", "t", widened)
+    assert wh.read("bronze", "t").columns == ["id", "v", "w"]
