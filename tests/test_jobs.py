@@ -132,15 +132,19 @@ def test_upsert_by_year_equals_full_build(spark, small_dir):
     customers = read_feeds(spark, small_dir)["crm_cust_info"]
     year = F.year("cst_created_date")
     years = sorted(r[0] for r in customers.select(year).where(year.isNotNull()).distinct().collect())
-    stamps = []
+    stamps = {}
     for i, y in enumerate(years):
-        ts = dt.datetime(2027, 1, 1) + dt.timedelta(hours=i)
-        stamps.append(ts)
-        jobs.upsert_customers(wh, customers.where(year == y), ts)
-    jobs.upsert_customers(wh, customers.where(F.col("cst_created_date").isNull()), dt.datetime(2027, 2, 1))
+        stamps[y] = dt.datetime(2027, 1, 1) + dt.timedelta(hours=i)
+        jobs.upsert_customers(wh, customers.where(year == y), stamps[y])
+    stamps[None] = dt.datetime(2027, 2, 1)
+    jobs.upsert_customers(wh, customers.where(F.col("cst_created_date").isNull()), stamps[None])
     merged = jobs.cleansed_current_customers(wh)
     full = silver_frames(bronze_frames(read_feeds(spark, small_dir)), CLOCK)["crm_cust_info"]
     assert norm_rows(merged.drop("dwh_create_date").collect()) == norm_rows(full.drop("dwh_create_date").collect())
+    # Each row carries the load time of the delivery that wrote it: the winning row's year.
+    for r in merged.collect():
+        created = r["cst_created_date"]
+        assert r["dwh_create_date"] == stamps[created.year if created else None]
 
 
 def test_quality_report(loaded):
