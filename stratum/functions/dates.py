@@ -67,8 +67,3 @@ def _type_of_first(values) -> str:
     if isinstance(first, int):
         return "bigint"
     return "string"
-
-
-def days_before(anchor: Column | str, days: int) -> Column:
-    """The date ``days`` days before ``anchor`` (NULL stays NULL)."""
-    return F.date_sub(col_of(anchor), days)

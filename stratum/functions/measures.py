@@ -9,13 +9,11 @@ from stratum.functions.text import col_of
 
 
 def int_div(a: Column | str, b: Column | str) -> Column:
-    """Integer division truncated toward zero, NULL when the divisor is 0 or NULL."""
-    return _div(col_of(a), col_of(b))
+    """Integer division truncated toward zero, NULL when the divisor is 0 or NULL.
 
-
-def _div(num: Column, den: Column) -> Column:
-    # Spark's `div` truncates toward zero and returns bigint; NULLIF guards the zero.
-    return F.call_function("div", num, F.nullif(den, F.lit(0))).cast("int")
+    Spark's ``div`` truncates toward zero and returns bigint; NULLIF guards the zero.
+    """
+    return F.call_function("div", col_of(a), F.nullif(col_of(b), F.lit(0))).cast("int")
 
 
 def repaired_sales(sales: Column | str, qty: Column | str, price: Column | str) -> Column:
@@ -30,7 +28,7 @@ def repaired_price(sales: Column | str, qty: Column | str, price: Column | str)
     """Price becomes ``sales div qty`` when missing or not positive; reads the original sales."""
     s, q, p = col_of(sales), col_of(qty), col_of(price)
     bad = p.isNull() | (p <= F.lit(0))
-    return F.when(bad, _div(s, q)).otherwise(p)
+    return F.when(bad, int_div(s, q)).otherwise(p)
 
 
 def measures_inconsistent(sales: Column | str, qty: Column | str, price: Column | str) -> Column:

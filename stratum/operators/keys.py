@@ -26,15 +26,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return kept.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def rank_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows of each key 1, 2, ... under ``order`` (NULL keys get NULL)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    return df.withColumn(name, F.when(has_key, F.row_number().over(w)))
-
-
 def version_end_dates(
     df: DataFrame,
     partition: Sequence[Column],
@@ -58,8 +49,6 @@ def _null_safe_parts(df: DataFrame, name: str) -> tuple[Column, Column]:
         fill = F.lit("")
     elif isinstance(data_type, T.DateType):
         fill = F.lit("1970-01-01").cast("date")
-    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        fill = F.lit(0).cast(data_type)
     else:
         fill = F.lit(0).cast(data_type)
     c = F.col(name)

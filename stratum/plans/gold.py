@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
-from stratum.operators.joins import salted_left_join
+from stratum.operators.joins import left_enrich, salted_left_join
 from stratum.operators.keys import dense_key, prefix_bucket, range_bucket
 
 # Width of the customer-id ranges numbered together when building customer keys.
@@ -44,7 +44,7 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     la = locations.select(match_key("cid").alias("__code"), F.col("cntry").alias("erp_cntry")).where(
         F.col("__code").isNotNull()
     )
-    return ci.join(ca, "__code", "left").join(la, "__code", "left").drop("__code")
+    return left_enrich(ci, [(ca, "__code"), (la, "__code")]).drop("__code")
 
 
 def gold_gender(crm: str = "cst_gndr", erp: str = "erp_gen"):

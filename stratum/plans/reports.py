@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.measures import repaired_price, repaired_sales
 from stratum.functions.text import decode_synonyms, line_break_label, match_key, standardize_country
-from stratum.operators.keys import rank_within_key
+from stratum.operators.keys import latest_per_key
 from stratum.operators.profiling import column_profile, heavy_hitters, value_counts, value_mapping
 from stratum.plans import silver as silver_rules
 from stratum.plans.gold import gold_gender
@@ -144,10 +144,17 @@ def measure_repairs(staged: DataFrame) -> DataFrame:
 
 
 def discarded_customers(raw_customers: DataFrame) -> DataFrame:
-    """Customer rows the silver build does not keep: 'null_id' or 'superseded'."""
-    ranked = rank_within_key(raw_customers, ["cst_id"], silver_rules.customer_order(), "__rank")
-    reason = F.when(F.col("cst_id").isNull(), F.lit("null_id")).when(F.col("__rank") > 1, F.lit("superseded"))
-    return ranked.select(*raw_customers.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Customer rows the silver build does not keep: 'null_id' or 'superseded'.
+
+    The delivered rows minus the kept rows, as a multiset: ``exceptAll`` removes one
+    copy of each kept row, so when identical rows tie one is kept and the others are
+    listed. The kept rows come from the per-task-limited newest-row selection and
+    the difference is an aggregation over all columns, so no customer id, however
+    many rows it has, is ranked in a single task.
+    """
+    kept = latest_per_key(raw_customers, ["cst_id"], silver_rules.customer_order())
+    reason = F.when(F.col("cst_id").isNull(), F.lit("null_id")).otherwise(F.lit("superseded"))
+    return raw_customers.exceptAll(kept).select(*raw_customers.columns, reason.alias("reason"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
