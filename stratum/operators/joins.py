@@ -6,7 +6,7 @@ computed once per side as a join column so Spark shuffles on it directly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookups on keys with at least this many rows on the probe side get split.
@@ -53,6 +53,34 @@ def hot_key_splits(
     return {r[key]: int(r["__splits"]) for r in hot_keys(df, key, min_rows, limit, rows_per_split).collect()}
 
 
+def hot_key_splits_by_column(
+    df: DataFrame,
+    keys: list[str],
+    min_rows: int = HOT_KEY_ROWS,
+    limit: int = HOT_KEY_LIMIT,
+    rows_per_split: int | None = None,
+) -> dict[str, dict]:
+    """``hot_key_splits`` for several key columns in one pass over ``df``.
+
+    The key columns are stacked as (column, value) pairs and counted together, so
+    a table probed on two keys is scanned once for both hot lists. Returns
+    ``{column: {value: pieces}}`` with at most ``limit`` values per column; values
+    come back as text and are cast to the column's type where they are used.
+    """
+    per_split = rows_per_split or min_rows
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("string").alias("v")) for k in keys])
+    )
+    stacked = df.select(pairs.alias("__p")).select("__p.c", "__p.v").where(F.col("v").isNotNull())
+    counts = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= F.lit(min_rows))
+    rank = Window.partitionBy("c").orderBy(F.col("__n").desc(), F.col("v"))
+    top = counts.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") <= limit)
+    out: dict[str, dict] = {k: {} for k in keys}
+    for r in top.collect():
+        out[r["c"]][r["v"]] = int(-(-r["__n"] // per_split))
+    return out
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
-from stratum.operators.joins import left_enrich, salted_left_join
+from stratum.operators.joins import hot_key_splits_by_column, left_enrich, salted_left_join
 from stratum.operators.keys import dense_key, prefix_bucket, range_bucket
 
 # Width of the customer-id ranges numbered together when building customer keys.
@@ -113,17 +113,19 @@ def sales_with_keys(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """Silver sales with ``product_key`` and ``customer_key`` looked up (NULL on a miss).
 
     The sale's date plays no part: every sale maps to the current product version.
-    Several matching dimension rows multiply the sale. Both lookups split hot keys.
+    Several matching dimension rows multiply the sale. Both lookups split hot keys,
+    counted for both key columns in one pass over the sales lines.
     """
     probe = sales.withColumn("__prd", match_key("sls_prd_key"))
+    hot = hot_key_splits_by_column(probe, ["__prd", "sls_cust_id"])
     product_lookup = products.select(match_key("product_number").alias("__prd"), "product_key").where(
         F.col("__prd").isNotNull()
     )
-    with_product = salted_left_join(probe, product_lookup, "__prd").drop("__prd")
+    with_product = salted_left_join(probe, product_lookup, "__prd", splits=hot["__prd"]).drop("__prd")
     customer_lookup = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key").where(
         F.col("sls_cust_id").isNotNull()
     )
-    return salted_left_join(with_product, customer_lookup, "sls_cust_id", hot_from=sales.select("sls_cust_id"))
+    return salted_left_join(with_product, customer_lookup, "sls_cust_id", splits=hot["sls_cust_id"])
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import norm_rows
-from stratum.operators.joins import hot_keys, salted_left_join
+from stratum.operators.joins import hot_key_splits_by_column, hot_keys, salted_left_join
 from stratum.operators.keys import dense_key, prefix_bucket, range_bucket
 from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows
 from stratum.plans import queries as q
@@ -56,6 +56,11 @@ def test_salted_join_equals_plain_join(spark):
     assert hot.count() <= 2 and hot.where("k = 'hot'").first()["__splits"] > 1
     salted = salted_left_join(ldf, rdf, "k", min_rows=100, limit=2, rows_per_split=50).select("k", "v", "w")
     assert norm_rows(salted.collect()) == norm_rows(plain.collect())
+    both = hot_key_splits_by_column(ldf.withColumn("k2", F.col("v") % 2), ["k", "k2"], min_rows=100, limit=2,
+                                    rows_per_split=50)
+    assert "hot" in both["k"] and len(both["k"]) <= 2 and both["k"]["hot"] > 1 and set(both["k2"]) == {"0", "1"}
+    via_map = salted_left_join(ldf, rdf, "k", splits=both["k"]).select("k", "v", "w")
+    assert norm_rows(via_map.collect()) == norm_rows(plain.collect())
     # No hot key at all: the plain path with NULL keys spread.
     unsalted = salted_left_join(ldf, rdf, "k", splits={}).select("k", "v", "w")
     assert norm_rows(unsalted.collect()) == norm_rows(plain.collect())
