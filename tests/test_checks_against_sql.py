@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows
 from stratum.plans import queries as q
-from stratum.plans import reference_sql as ref
+from stratum.plans import expected_sql as ref
 
 CASES = [
     (q.check_customer_keys, ref.CHECK_CUSTOMER_KEYS_SQL),

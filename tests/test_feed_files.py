@@ -6,7 +6,7 @@ import datetime as dt
 
 from conftest import assert_same_rows, rows_of
 from stratum.plans import queries as q
-from stratum.plans import reference_sql as ref
+from stratum.plans import expected_sql as ref
 from stratum.sources.feed_files import classify_lines, file_results, typed_rows
 
 
