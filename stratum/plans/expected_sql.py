@@ -512,3 +512,19 @@ STREAM_SALES_CHECKS_SQL = _with_silver(
     "WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "
     "OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR sls_sales != sls_quantity * sls_price)"
 )
+
+SALES_BY_CATEGORY_MONTH_SQL = _with_silver(
+    "SELECT pr.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, "
+    "count(*) AS lines, count(DISTINCT f.order_number) AS orders, "
+    "CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount "
+    "FROM fact_sales f LEFT JOIN dim_products pr ON f.product_key = pr.product_key "
+    "GROUP BY pr.category, CAST(date_trunc('month', f.order_date) AS DATE)"
+)
+
+CUSTOMER_SALES_SUMMARY_SQL = _with_silver(
+    "SELECT t.customer_key, c.customer_number, t.first_order, t.last_order, t.orders, t.lines, t.sales_amount "
+    "FROM (SELECT customer_key, min(order_date) AS first_order, max(order_date) AS last_order, "
+    "count(DISTINCT order_number) AS orders, count(*) AS lines, CAST(sum(sales_amount) AS BIGINT) AS sales_amount "
+    "FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) t "
+    "LEFT JOIN dim_customers c ON t.customer_key = c.customer_key"
+)

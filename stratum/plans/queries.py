@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.plans import checks, gold, jobs, reports
+from stratum.plans import analytics, checks, gold, jobs, reports
 from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
@@ -279,6 +279,21 @@ def approx_value_frequencies(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.value_frequencies(read_feed(spark, feed_dir, "crm_sales_details"), 20)
 
 
+# Reports over the gold star -------------------------------------------------------------
+
+
+def sales_by_category_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales lines, orders, quantity and amount per product category and order month."""
+    g = gold_frames(_silver(spark, feed_dir))
+    return analytics.sales_by_category_month(g.fact_sales, g.dim_products)
+
+
+def customer_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First and last order, orders, lines and sales amount per customer."""
+    g = gold_frames(_silver(spark, feed_dir))
+    return analytics.customer_sales_summary(g.fact_sales, g.dim_customers)
+
+
 # Warehouse jobs ---------------------------------------------------------------------------
 
 

@@ -20,6 +20,8 @@ CASES = [
     (q.dim_customers, ref.DIM_CUSTOMERS_SQL, ()),
     (q.dim_products, ref.DIM_PRODUCTS_SQL, ()),
     (q.fact_sales, ref.FACT_SALES_SQL, ()),
+    (q.sales_by_category_month, ref.SALES_BY_CATEGORY_MONTH_SQL, ()),
+    (q.customer_sales_summary, ref.CUSTOMER_SALES_SUMMARY_SQL, ()),
 ]
 
 
