@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.functions.text import col_of
+from stratum.session import shared_dir
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -56,21 +57,62 @@ def _null_safe_parts(df: DataFrame, name: str) -> tuple[Column, Column]:
 
 
 def dense_key(
+    df: DataFrame,
+    name: str,
+    order: Sequence[Column],
+    slots: int | None = None,
+    seed: int = 29,
+) -> DataFrame:
+    """Add ``name`` = 1..N without gaps following ``order``, however skewed the keys.
+
+    A window with no partition would move every row to one task. Instead rows are
+    range-partitioned on the sort key plus a random tie-break, so that even a sort
+    key shared by a third of all rows (identical rows included) is cut into several
+    ranges. The partitioned rows are checkpointed into the shared folder, which fixes
+    each row's range and tie-break even if tasks are recomputed later. Rows are
+    counted per range, the counts turned into running offsets (one row per range, so
+    the table broadcast to every task has at most ``slots`` rows), and each row's key
+    is its range offset plus its position inside the range. Identical rows are
+    interchangeable, so the numbered table is the same whatever the tie-breaks.
+    """
+    spark = df.sparkSession
+    n = slots or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    tie = "__tie"
+    ranged = (
+        df.withColumn(tie, F.rand(seed))
+        .repartitionByRange(n, *order, F.col(tie))
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))
+    running = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias("__offset"))
+    in_range = Window.partitionBy("__range").orderBy(*order, F.col(tie))
+    numbered = ranged.withColumn("__rn", F.row_number().over(in_range)).join(
+        F.broadcast(offsets), "__range", "inner"
+    )
+    return numbered.select((F.col("__offset") + F.col("__rn")).cast("bigint").alias(name), *df.columns)
+
+
+def dense_key_by_buckets(
     df: DataFrame,
     name: str,
     order: Sequence[Column],
     buckets: Sequence[Column],
 ) -> DataFrame:
-    """Add ``name`` = 1..N without gaps following ``order``, without a global sort.
+    """Add ``name`` = 1..N following ``order`` with a lazy, materialisation-free plan.
 
-    A window with no partition would move every row to one task. Instead each row
+    The plan the gold views are written with. A window with no partition would move
+    every row to one task. Instead each row
     gets a bucket, a coarsening of the sort key that is monotone in ``order`` (every
     row of an earlier bucket sorts before every row of a later one): the leading
     sort columns exactly and a prefix or range of the next one. Rows are counted per
     bucket, the counts turned into running offsets (one row per bucket, a small
     table), and each row's key is its bucket offset plus its row number inside the
     bucket. The plan is deterministic, so the same input always gets the same keys,
-    however it is partitioned.
+    however it is partitioned. All rows of one bucket are numbered by one task, so
+    buckets must stay small (``dense_key`` has no such limit).
     """
     bucket_names = [f"__bucket{i}" for i in range(len(buckets))]
     with_bucket = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])

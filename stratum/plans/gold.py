@@ -1,7 +1,8 @@
 """Gold star schema: customer and product dimensions and the sales fact.
 
 Dimensions carry dense surrogate keys (1..N) numbered without a global sort (see
-``stratum.operators.keys.dense_key``). The fact looks both keys up with left joins
+``stratum.operators.keys.dense_key``), so the dimension frames materialise their
+numbered rows once in the shared folder when they are built. The fact looks both keys up with left joins
 that split hot keys, because one wholesale customer and a few best-selling products
 hold a large share of all sales lines.
 """
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
 from stratum.operators.joins import hot_key_splits_by_column, left_enrich, salted_left_join
-from stratum.operators.keys import dense_key, prefix_bucket, range_bucket
+from stratum.operators.keys import dense_key
 
-# Width of the customer-id ranges numbered together when building customer keys.
+# Buckets of the gold views' key numbering: customer-id ranges of this width, and
+# the start date with this many leading characters of the product number.
 CUSTOMER_ID_RANGE = 1 << 14
-# Leading characters of the product number that, with the start date, form a bucket.
 PRODUCT_PREFIX = 4
 
 CUSTOMER_COLUMNS = [
@@ -68,12 +69,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("erp_bdate").alias("birthdate"),
         F.col("cst_created_date").alias("create_date"),
     )
-    return dense_key(
-        rows,
-        "customer_key",
-        order=[F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS],
-        buckets=[range_bucket("customer_id", CUSTOMER_ID_RANGE)],
-    )
+    return dense_key(rows, "customer_key", order=[F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS])
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -97,12 +93,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    keyed = dense_key(
-        rows,
-        "product_key",
-        order=[F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS],
-        buckets=[F.col("start_date"), prefix_bucket("product_number", PRODUCT_PREFIX)],
-    )
+    keyed = dense_key(rows, "product_key", order=[F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS])
     return keyed.select(
         "product_key", "product_id", "product_number", "product_name", "category_id",
         "category", "subcategory", "maintenance", "cost", "product_line", "start_date",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import norm_rows
 from stratum.operators.joins import hot_key_splits_by_column, hot_keys, salted_left_join
-from stratum.operators.keys import dense_key, prefix_bucket, range_bucket
+from stratum.operators.keys import dense_key, dense_key_by_buckets, prefix_bucket, range_bucket
 from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows
 from stratum.plans import queries as q
 
@@ -37,13 +37,27 @@ def test_dense_key_matches_global_numbering_under_any_partitioning(spark):
         (0, 0) if v is None else (1, v.encode() if isinstance(v, str) else v) for v in r))
     for parts in (1, 3, 17):
         df = base.repartition(parts)
-        for buckets in ([range_bucket("a", 64)], [F.col("a"), prefix_bucket("b", 1)]):
-            keyed = dense_key(df, "k", order, buckets).collect()
-            assert sorted(r["k"] for r in keyed) == list(range(1, len(rows) + 1))
-            by_key = {r["k"]: (r["a"], r["b"], r["c"]) for r in keyed}
+        variants = [dense_key(df, "k", order), dense_key(df, "k", order, slots=5)]
+        variants += [dense_key_by_buckets(df, "k", order, b) for b in
+                     ([range_bucket("a", 64)], [F.col("a"), prefix_bucket("b", 1)])]
+        for keyed in variants:
+            got = keyed.collect()
+            assert sorted(r["k"] for r in got) == list(range(1, len(rows) + 1))
+            by_key = {r["k"]: (r["a"], r["b"], r["c"]) for r in got}
             assert [by_key[i + 1] for i in range(len(rows))] == expected
 
 
+def test_dense_key_splits_a_hot_sort_key(spark):
+    # A third of the rows share one sort key (identical copies): they still spread over ranges.
+    rows = [(7, "same")] * 900 + [(i, f"v{i}") for i in range(1800)]
+    df = spark.createDataFrame(rows, "a bigint, b string")
+    keyed = dense_key(df, "k", [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()], slots=8)
+    assert sorted(r["k"] for r in keyed.collect()) == list(range(1, len(rows) + 1))
+    hot = keyed.where("b = 'same'").select("k")
+    # Seven smaller keys (a = 0..6) come first, then the 900 copies, then (7, 'v7').
+    assert hot.agg(F.min("k"), F.max("k")).first() == (8, 907)
+
+
 def test_salted_join_equals_plain_join(spark):
     rng = random.Random(3)
     # A hot key holding a third of the probe rows, repeated keys on the lookup side, NULL keys.
