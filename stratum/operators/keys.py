@@ -27,20 +27,60 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return kept.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def version_end_dates(
+def next_in_key(
     df: DataFrame,
-    partition: Sequence[Column],
+    key: Column,
     order: Sequence[Column],
-    start: Column | str,
-    days_before: int = 1,
-) -> Column:
-    """End date of each version: the day before the next version of the same key starts.
-
-    The last version of each key gets NULL (still open). Returns the column; use it
-    inside a single ``select`` so every other expression still reads the input row.
+    value: str,
+    name: str,
+    slots: int | None = None,
+    seed: int = 31,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row with the same ``key`` under ``order``.
+
+    The last row of each key gets NULL; NULL keys form one key, as in SQL windows.
+    A window partitioned by the key alone would put all versions of one key in one
+    task. Instead rows are range-partitioned on (key, order, random tie-break) and
+    checkpointed into the shared folder, which fixes each row's range. Within each
+    (range, key) the next row is a plain ``lead``; the last row of a range takes the
+    first value of the key's next range, looked up in a small table with one row per
+    (range, key). A key holding a third of all rows is thereby spread over many
+    ranges. Exactly tied rows are interchangeable, so the result does not depend on
+    the tie-breaks.
     """
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return F.date_sub(F.lead(col_of(start)).over(w), days_before)
+    spark = df.sparkSession
+    n = slots or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    tie, rng = "__tie", "__range"
+    kn, kv = "__key_null", "__key_value"
+    base = df.withColumn("__key", key)
+    ranged = (
+        base.select(
+            "*",
+            F.col("__key").isNull().alias(kn),
+            F.coalesce(F.col("__key").cast("string"), F.lit("")).alias(kv),
+            F.rand(seed).alias(tie),
+        )
+        .repartitionByRange(n, F.col(kn).desc(), F.col(kv), *order, F.col(tie))
+        .withColumn(rng, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    group = [rng, kn, kv]
+    in_group = Window.partitionBy(*group).orderBy(*order, F.col(tie))
+    whole_group = Window.partitionBy(*group)
+    local = ranged.select(
+        "*",
+        F.lead(value).over(in_group).alias("__next_local"),
+        F.row_number().over(in_group).alias("__pos"),
+        F.count(F.lit(1)).over(whole_group).alias("__size"),
+    )
+    firsts = local.where(F.col("__pos") == 1).select(*group, F.col(value).alias("__first"))
+    carry = firsts.select(
+        *group, F.lead("__first").over(Window.partitionBy(kn, kv).orderBy(rng)).alias("__carry")
+    )
+    joined = local.join(carry, group, "left")
+    nxt = F.when(F.col("__pos") == F.col("__size"), F.col("__carry")).otherwise(F.col("__next_local"))
+    return joined.select(*df.columns, nxt.alias(name))
 
 
 def _null_safe_parts(df: DataFrame, name: str) -> tuple[Column, Column]:

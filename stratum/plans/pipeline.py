@@ -7,7 +7,8 @@ collected. ``stratum.plans.jobs`` stores the same frames as tables.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -36,17 +37,39 @@ def bronze_frames(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def silver_frames(bronze: dict[str, DataFrame], clock: RunClock) -> dict[str, DataFrame]:
+class LazyTables(Mapping):
+    """Tables built on first access: builds that materialise (such as the product
+    version ranges) run only for the tables a query actually reads."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def silver_frames(bronze: Mapping[str, DataFrame], clock: RunClock) -> LazyTables:
     """The six silver tables from bronze, all stamped with the run's load time."""
     ts = clock.load_ts
-    return {
-        "crm_cust_info": silver.silver_customers(bronze["crm_cust_info"], ts),
-        "crm_prd_info": silver.silver_products(bronze["crm_prd_info"], ts),
-        "crm_sales_details": silver.silver_sales(bronze["crm_sales_details"], ts),
-        "erp_cust_az12": silver.silver_demographics(bronze["erp_cust_az12"], clock.as_of, ts),
-        "erp_loc_a101": silver.silver_locations(bronze["erp_loc_a101"], ts),
-        "erp_px_cat_g1v2": silver.silver_categories(bronze["erp_px_cat_g1v2"], ts),
-    }
+    return LazyTables(
+        {
+            "crm_cust_info": lambda: silver.silver_customers(bronze["crm_cust_info"], ts),
+            "crm_prd_info": lambda: silver.silver_products(bronze["crm_prd_info"], ts),
+            "crm_sales_details": lambda: silver.silver_sales(bronze["crm_sales_details"], ts),
+            "erp_cust_az12": lambda: silver.silver_demographics(bronze["erp_cust_az12"], clock.as_of, ts),
+            "erp_loc_a101": lambda: silver.silver_locations(bronze["erp_loc_a101"], ts),
+            "erp_px_cat_g1v2": lambda: silver.silver_categories(bronze["erp_px_cat_g1v2"], ts),
+        }
+    )
 
 
 @dataclass
@@ -54,7 +77,6 @@ class Gold:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
-    extra: dict = field(default_factory=dict)
 
     def frames(self) -> dict[str, DataFrame]:
         return {

@@ -2,7 +2,7 @@
 
 Each build is one ``select`` over its bronze table, so every expression reads the
 input row (an alias never feeds a later expression of the same step). Only
-customers (newest row per id) and products (version end dates) need a shuffle.
+customers (newest row per id) and products (next version's start) need a shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from stratum.functions.text import (
     strip_key_separators,
     trim_spaces,
 )
-from stratum.operators.keys import latest_per_key, version_end_dates
+from stratum.operators.keys import latest_per_key, next_in_key
 
 # Decoding tables of the source codes, as code -> label.
 MARITAL_STATUS = {"M": "Married", "S": "Single"}
@@ -79,17 +79,21 @@ def silver_products(bronze: DataFrame, load_ts: _dt.datetime | Column) -> DataFr
     """Category id split off the key, cost defaulted, line decoded, end dates rebuilt.
 
     The source end date is ignored: each version ends the day before the next
-    version of the same full key starts, and the last one stays open. The window
-    partitions on the unsplit key (compared ignoring case and trailing spaces).
+    version of the same full key starts, and the last one stays open. Versions are
+    grouped on the unsplit key (compared ignoring case and trailing spaces); the
+    next start comes from ``next_in_key``, which spreads a key with very many
+    versions over several tasks.
     """
     cat_id, key = split_composite_key("prd_key")
-    end = version_end_dates(
+    with_next = next_in_key(
         bronze,
-        partition=[match_key("prd_key")],
+        key=match_key("prd_key"),
         order=[F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()],
-        start="prd_start_dt",
+        value="prd_start_dt",
+        name="__next_start",
     )
-    return bronze.select(
+    end = F.date_sub(F.col("__next_start"), 1)
+    return with_next.select(
         "prd_id",
         cat_id.alias("cat_id"),
         key.alias("prd_key"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import norm_rows
 from stratum.operators.joins import hot_key_splits_by_column, hot_keys, salted_left_join
-from stratum.operators.keys import dense_key, dense_key_by_buckets, prefix_bucket, range_bucket
+from pyspark.sql import Window
+
+from stratum.operators.keys import dense_key, dense_key_by_buckets, next_in_key, prefix_bucket, range_bucket
 from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows
 from stratum.plans import queries as q
 
@@ -58,6 +60,20 @@ def test_dense_key_splits_a_hot_sort_key(spark):
     assert hot.agg(F.min("k"), F.max("k")).first() == (8, 907)
 
 
+def test_next_in_key_matches_a_plain_lead(spark):
+    rng = random.Random(11)
+    # One key holds a third of the rows; there are ties, repeated rows and NULL keys.
+    rows = [("HOT", rng.randrange(50), rng.randrange(5)) for _ in range(600)]
+    rows += [(rng.choice(["a", "b", None, "c "]), rng.randrange(50), rng.randrange(5)) for _ in range(1200)]
+    df = spark.createDataFrame(rows, "k string, d int, i int")
+    order = [F.col("d").asc_nulls_first(), F.col("i").asc_nulls_first()]
+    plain = df.withColumn("nxt", F.lead("d").over(Window.partitionBy(F.upper(F.rtrim("k"))).orderBy(*order)))
+    for slots in (1, 4, 16):
+        got = next_in_key(df, F.upper(F.rtrim("k")), order, "d", "nxt", slots=slots)
+        assert got.columns == ["k", "d", "i", "nxt"]
+        assert norm_rows(got.collect()) == norm_rows(plain.collect())
+
+
 def test_salted_join_equals_plain_join(spark):
     rng = random.Random(3)
     # A hot key holding a third of the probe rows, repeated keys on the lookup side, NULL keys.
