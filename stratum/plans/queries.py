@@ -405,10 +405,15 @@ def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------------------
 
 
+# Layout version of the streaming outputs. Progress and outputs of a streaming job
+# belong together; a changed layout gets a new folder instead of resuming old state.
+STREAM_LAYOUT = "layout-2"
+
+
 def _stream_root(spark: SparkSession, feed_dir: str) -> str:
     """Folder of the streaming jobs over one input folder; each job keeps its progress
     (the streaming checkpoint) next to its outputs."""
-    return work_dir(spark, "stratum", "streams", folder_tag(feed_dir))
+    return work_dir(spark, "stratum", "streams", STREAM_LAYOUT, folder_tag(feed_dir))
 
 
 def stream_sales_to_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
