@@ -67,3 +67,34 @@ def test_rules_on_hand_made_lines(spark):
     assert ("CU-2", " US ") in locs and ("CU-5", None) in locs and ("CID", "CNTRY") in locs
     prd = rows_of(typed_rows(classified, file_results(lines, classified), "crm_prd_info"))
     assert prd == [(7, "AB-CD-K", "Name ", 12, "R ", dt.date(2020, 1, 1), None)]
+
+
+def test_delivered_files_round_trip(spark, mid_dir):
+    import os
+    import tempfile
+
+    from conftest import norm_rows
+    from stratum.sources.feeds import read_table
+    from stratum.sources.text_files import read_delivered_files
+
+    lines = read_table(spark, mid_dir, "feed_lines")
+    root = tempfile.mkdtemp(prefix="deliveries-")
+    by_file: dict[str, list[tuple[int, str]]] = {}
+    for r in lines.select("file_name", "line_no", "line").collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, numbered in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as out:
+            out.write("\n".join(text for _, text in sorted(numbered)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several splits per file
+    try:
+        read_back = read_delivered_files(spark, root)
+        assert norm_rows(read_back.select("file_name", "line_no", "line").collect()) == norm_rows(
+            lines.select("file_name", "line_no", "line").collect()
+        )
+        loaded = file_results(read_back, classify_lines(read_back))
+        assert norm_rows(loaded.collect()) == norm_rows(file_results(lines, classify_lines(lines)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
