@@ -10,28 +10,27 @@ is complete:
    ``stratum.sources.feed_files`` and stages them (``staged/seq=N``);
 2. a staged file is complete once a later arrival time has been seen (minus an
    allowed lateness), or when the input is drained at the end of a run;
-3. complete files are finished in one step: their typed rows go to
-   ``landing/<feed>/seq=N``, rejected lines to ``rejects/seq=N`` and, last, one
-   result row per file to ``files/seq=N``.
-
-Every output of a step lives in folders named after the step and is overwritten if
-the step is replayed, so a restart neither loses nor duplicates a file. Lines of a
-file that an earlier step already finished are ignored, so a file delivered again
-under the same name is not loaded twice. Micro-batch N is step 2N; the drain after
-micro-batch N is step 2N + 1.
+3. complete files are finished in one step: their typed rows go to ``landing/<feed>``,
+   rejected lines to ``rejects`` and one result row per file to ``files``.
+
+Outputs are kept per step attempt and become visible only when the step commits
+(``stratum.streaming.steps``), so a restart that replays a step neither loses nor
+duplicates a file, and nothing is overwritten. Lines of a file that an earlier step
+already finished are ignored, so a file delivered again under the same name is not
+loaded twice. Micro-batch N is step 2N; the drain after micro-batch N is step 2N + 1.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import FEED_NAMES
+from stratum.streaming.steps import StepStore
 
 LINE_SCHEMA = T.StructType(
     [
@@ -62,20 +61,12 @@ class FeedIngest:
         allowed_lateness: _dt.timedelta = _dt.timedelta(0),
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.steps = StepStore(spark, root)
         self.max_errors = max_errors
         self.lateness_seconds = int(allowed_lateness.total_seconds())
 
-    # Reading earlier steps ------------------------------------------------------------
-
-    def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{part}")
-        except AnalysisException:
-            return None
-
     def _finished_before(self, seq: int) -> DataFrame | None:
-        done = self._read("files")
+        done = self.steps.read("files")
         if done is None:
             return None
         return done.where(F.col("seq") < F.lit(seq)).select("file_name").distinct()
@@ -84,36 +75,37 @@ class FeedIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the lines of one micro-batch, then finish the files now complete."""
-        seq = 2 * batch_id
+        seq, attempt = 2 * batch_id, StepStore.new_attempt()
         finished = self._finished_before(seq)
         lines = batch if finished is None else batch.join(finished, "file_name", "left_anti")
         lines = lines.persist()
         try:
-            classify_lines(lines, keep=("received_at",)).write.mode("overwrite").parquet(
-                f"{self.root}/staged/seq={seq}"
-            )
+            self.steps.write("staged", classify_lines(lines, keep=("received_at",)), seq, attempt)
             # A small index of the files each step saw, so later steps find open files
             # without scanning every staged line.
-            lines.groupBy("file_name").agg(F.max("received_at").alias("received_at")).write.mode(
-                "overwrite"
-            ).parquet(f"{self.root}/opened/seq={seq}")
+            opened = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+            self.steps.write("opened", opened, seq, attempt)
         finally:
             lines.unpersist()
-        self._finish(seq, drain=False)
+        self._finish(seq, attempt, drain=False)
 
     def drain(self) -> None:
         """Finish every staged file, complete or not (end of input)."""
-        opened = self._read("opened")
+        opened = self.steps.read("opened")
         if opened is None:
             return
-        last = opened.agg(F.max("seq")).first()[0]
-        self._finish(last + 1, drain=True)
-
-    def _finish(self, seq: int, drain: bool) -> None:
-        opened = self._read("opened")
-        if opened is None:
-            return
-        opened = opened.where(F.col("seq") <= F.lit(seq))
+        seq = opened.agg(F.max("seq")).first()[0] + 1
+        if not self.steps.is_committed(seq):
+            self._finish(seq, StepStore.new_attempt(), drain=True)
+
+    def _finish(self, seq: int, attempt: str, drain: bool) -> None:
+        """Finish the complete files, then commit the step (also when nothing finished)."""
+        opened = self.steps.read("opened", current=(seq, attempt))
+        if opened is not None:
+            self._finish_files(opened.where(F.col("seq") <= F.lit(seq)), seq, attempt, drain)
+        self.steps.commit(seq, attempt)
+
+    def _finish_files(self, opened: DataFrame, seq: int, attempt: str, drain: bool) -> None:
         finished = self._finished_before(seq)
         files = opened.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
         if finished is not None:
@@ -126,21 +118,17 @@ class FeedIngest:
                  .select("seq").distinct().collect()]
         if not steps:
             return
-        staged = self._read("staged").where(F.col("seq").isin(steps)).drop("seq")
+        staged = self.steps.read("staged", current=(seq, attempt)).where(F.col("seq").isin(steps)).drop("seq")
         # A line delivered twice before its file was finished counts once.
         pending = staged.join(files.select("file_name"), "file_name", "left_semi").dropDuplicates(
             ["file_name", "line_no"]
         ).persist()
         try:
             results = file_results(files.select("file_name"), pending, self.max_errors).persist()
-            part = f"seq={seq}"
             for feed in FEED_NAMES:
-                typed_rows(pending, results, feed).write.mode("overwrite").parquet(
-                    f"{self.root}/landing/{feed}/{part}"
-                )
-            rejected_lines(pending).write.mode("overwrite").parquet(f"{self.root}/rejects/{part}")
-            # Written last: a file counts as finished only once its result row exists.
-            results.write.mode("overwrite").parquet(f"{self.root}/files/{part}")
+                self.steps.write(f"landing/{feed}", typed_rows(pending, results, feed), seq, attempt)
+            self.steps.write("rejects", rejected_lines(pending), seq, attempt)
+            self.steps.write("files", results, seq, attempt)
             results.unpersist()
         finally:
             pending.unpersist()
@@ -158,11 +146,17 @@ class FeedIngest:
 
     # Outputs ----------------------------------------------------------------------------
 
+    def _output(self, part: str) -> DataFrame:
+        rows = self.steps.read(part)
+        if rows is None:
+            raise FileNotFoundError(f"no committed output in {part}")
+        return rows.drop("seq")
+
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/files").drop("seq")
+        return self._output("files")
 
     def landing(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/landing/{feed}").drop("seq")
+        return self._output(f"landing/{feed}")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rejects").drop("seq")
+        return self._output("rejects")

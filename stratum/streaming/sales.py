@@ -16,6 +16,7 @@ from stratum.functions.measures import measures_inconsistent
 from stratum.plans import silver
 from stratum.sources.schemas import FEEDS
 from stratum.sources.staged import convert_sales, staged_sales
+from stratum.streaming.steps import StepStore
 
 
 def sales_lines(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -102,20 +103,23 @@ def stream_checks(lines: DataFrame, publish, progress: str) -> None:
 
 
 class CountsFolder:
-    """Durable home of the running counts: one folder per micro-batch, the newest wins.
+    """Durable home of the running counts: one committed attempt per micro-batch.
 
-    A replayed batch overwrites its own folder, so the published counts never
-    double-count, and they outlive the session that wrote them.
+    The newest committed batch holds the current counts. A replayed batch writes a
+    new attempt instead of overwriting, and the counts outlive the session.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.steps = StepStore(spark, root)
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        attempt = StepStore.new_attempt()
+        self.steps.write("counts", rows, batch_id, attempt)
+        self.steps.commit(batch_id, attempt)
 
     def latest(self) -> DataFrame:
-        recorded = self.spark.read.parquet(self.root)
-        newest = recorded.agg(F.max("batch_id").alias("batch_id"))
-        return recorded.join(F.broadcast(newest), "batch_id").select("check_name", "rows_found")
+        recorded = self.steps.read("counts")
+        if recorded is None:
+            raise FileNotFoundError("no committed counts yet")
+        newest = recorded.agg(F.max("seq").alias("seq"))
+        return recorded.join(F.broadcast(newest), "seq").select("check_name", "rows_found")

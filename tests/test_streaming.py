@@ -67,3 +67,24 @@ def test_feed_ingest_stream_equals_batch_and_skips_seen_files(spark, mid_dir):
     loaded = ingest.landing("crm_cust_info").count()
     expected_cust = expected.where(F.col("file_name").contains("cust_info")).agg(F.sum("loaded_rows")).first()[0]
     assert loaded == expected_cust
+
+
+def test_step_store_shows_one_committed_attempt_per_step(spark):
+    from stratum.streaming.steps import StepStore
+
+    store = StepStore(spark, tempfile.mkdtemp(prefix="steps-"))
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+    # Step 0: a stopped attempt (no commit), then a committed one.
+    store.write("out", rows, 0, "a1")
+    store.write("out", rows.limit(1), 0, "a2")
+    store.commit(0, "a2")
+    assert sorted(r["v"] for r in store.read("out").collect()) == [1]
+    # A replay of step 0 that commits again does not double the rows.
+    store.write("out", rows.limit(1), 0, "a3")
+    store.commit(0, "a3")
+    assert store.read("out").count() == 1
+    # The running attempt of step 1 is visible to itself before it commits.
+    store.write("out", rows, 1, "b1")
+    assert store.read("out").count() == 1
+    assert store.read("out", current=(1, "b1")).count() == 3
+    assert store.is_committed(0) and not store.is_committed(1)
