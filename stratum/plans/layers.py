@@ -1,4 +1,4 @@
-"""The six-feed pipeline as lazy frames: feeds -> bronze -> silver -> gold.
+"""The six feeds as lazy layer frames: feeds -> bronze -> silver -> gold.
 
 These functions only compose plans; nothing runs until a frame is written or
 collected. ``stratum.plans.jobs`` stores the same frames as tables.

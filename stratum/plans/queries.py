@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans import analytics, checks, gold, jobs, reports
-from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
+from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
 from stratum.sources.feed_files import classify_lines, rejected_lines

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import norm_rows
 from stratum.plans import jobs
-from stratum.plans.pipeline import RunClock, bronze_frames, gold_frames, silver_frames
+from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.sources.feeds import read_feeds
 from stratum.sources.staged import staged_sales

@@ -1,4 +1,4 @@
-"""Row rules on small hand-made rows, including the odd cases each rule exists for."""
+"""Row rules on small hand-made rows (made up for these tests), including the odd cases each rule exists for."""
 
 from __future__ import annotations
 

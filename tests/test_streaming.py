@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import norm_rows
 from stratum.plans import checks, queries as q
-from stratum.plans.pipeline import RunClock, silver_frames, bronze_frames
+from stratum.plans.layers import RunClock, silver_frames, bronze_frames
 from stratum.sources.feed_files import classify_lines, file_results
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.streaming import feeds as feed_stream
