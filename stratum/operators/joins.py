@@ -144,21 +144,15 @@ def not_in_rows(child: DataFrame, child_key: Column, parent_keys: Column, parent
     """Rows of ``child`` whose key is NOT IN the parent's keys, with SQL three-valued logic.
 
     A NULL child key is never returned, and a single NULL parent key makes the whole
-    result empty. Written as an anti join on the non-NULL keys plus a one-row guard,
-    so it never needs a broadcast of the whole parent.
+    result empty. Whether the parent has a NULL key is settled first by a bounded
+    lookup (it stops at the first NULL); the rest is an anti join on the non-NULL
+    keys, so the parent is never broadcast whole.
     """
+    if parent.where(parent_keys.isNull()).limit(1).count() > 0:
+        return child.limit(0)
     keyed = child.withColumn("__ck", child_key)
     parents = parent.select(parent_keys.alias("__ck")).where(F.col("__ck").isNotNull()).distinct()
-    parent_null = F.broadcast(
-        parent.where(parent_keys.isNull()).select(F.lit(1).alias("__guard")).limit(1)
-    )
-    return (
-        keyed.where(F.col("__ck").isNotNull())
-        .join(parents, "__ck", "left_anti")
-        .withColumn("__guard", F.lit(1))
-        .join(parent_null, "__guard", "left_anti")
-        .drop("__ck", "__guard")
-    )
+    return keyed.where(F.col("__ck").isNotNull()).join(parents, "__ck", "left_anti").drop("__ck")
 
 
 def orphan_keys(

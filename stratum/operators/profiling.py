@@ -83,16 +83,16 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, columns: Sequence[str], k: int = 20) -> DataFrame:
     """Values holding more than 1/k of the rows, per column, with their row counts.
 
-    Counts are exact (a partial aggregation per value); the row total comes from a
-    one-row aggregate joined by broadcast. At most k - 1 values can exceed 1/k of the
-    rows, and the report is capped at 2k per column by a top-k.
+    Counts are exact (a partial aggregation per value); each column's row total is
+    the sum of its counts, one row per column, joined back on the column name by
+    broadcast. At most k - 1 values can exceed 1/k of the rows, and the report is
+    capped at 2k per column by a top-k.
     """
     melted = _melt(df, columns)
     counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.broadcast(df.agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1)))
+    totals = counts.groupBy("column_name").agg(F.sum("approx_rows").alias("__total"))
     heavy = (
-        counts.withColumn("__one", F.lit(1))
-        .join(total, "__one")
+        counts.join(F.broadcast(totals), "column_name")
         .where(F.col("approx_rows") * F.lit(k) > F.col("__total"))
         .select("column_name", "value", "approx_rows")
     )

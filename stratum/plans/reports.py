@@ -92,30 +92,36 @@ def unmatched_keys(sales_with_keys: DataFrame) -> DataFrame:
     return product.unionByName(customer)
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("__one", F.lit(1))
-
-
 def reconciliation(raw_sales: DataFrame, staged: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """One row of sales line counts through the layers, with each difference explained.
 
-    Each count is a one-row aggregate; the rows are put side by side with
-    broadcast joins on a constant.
+    Each layer contributes (name, count) rows; one aggregation folds them into a
+    single row, so the counts run as one job without joining anything.
     """
-    raw = raw_sales.agg(F.count(F.lit(1)).alias("raw_lines"))
-    kept = staged.agg(F.count(F.lit(1)).alias("__staged"))
-    silv = silver_sales.agg(F.count(F.lit(1)).alias("silver_lines"))
-    fct = fact.agg(
-        F.count(F.lit(1)).alias("fact_lines"),
-        F.count(F.when(F.col("product_key").isNull(), 1)).alias("missing_product"),
-        F.count(F.when(F.col("customer_key").isNull(), 1)).alias("missing_customer"),
+    def counted(df: DataFrame, **conditions) -> DataFrame:
+        aggs = [F.count(F.when(cond, 1)).alias(name) for name, cond in conditions.items()]
+        pairs = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("n")) for name in conditions]
+        return df.agg(*aggs).select(F.explode(F.array(*pairs)).alias("__m")).select("__m.metric", "__m.n")
+
+    everything = F.lit(True)
+    metrics = (
+        counted(raw_sales, raw_lines=everything)
+        .unionByName(counted(staged, staged_lines=everything))
+        .unionByName(counted(silver_sales, silver_lines=everything))
+        .unionByName(
+            counted(
+                fact,
+                fact_lines=everything,
+                missing_product=F.col("product_key").isNull(),
+                missing_customer=F.col("customer_key").isNull(),
+            )
+        )
     )
-    row = _one_row(raw)
-    for other in (kept, silv, fct):
-        row = row.join(F.broadcast(_one_row(other)), "__one")
+    names = ["raw_lines", "staged_lines", "silver_lines", "fact_lines", "missing_product", "missing_customer"]
+    row = metrics.agg(*[F.max(F.when(F.col("metric") == name, F.col("n"))).alias(name) for name in names])
     return row.select(
         "raw_lines",
-        (F.col("raw_lines") - F.col("__staged")).alias("rejected_lines"),
+        (F.col("raw_lines") - F.col("staged_lines")).alias("rejected_lines"),
         "silver_lines",
         "fact_lines",
         "missing_product",
