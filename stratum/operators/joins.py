@@ -92,8 +92,9 @@ def salted_left_join(
     rows_per_split: int | None = None,
     null_spread: int = NULL_SPREAD,
     seed: int = 17,
+    right_splits: dict | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING (``key``), with hot keys of ``left`` split.
+    """``left`` LEFT JOIN ``right`` USING (``key``), with hot keys split.
 
     Rows of a hot key on the left get a random piece number in ``0..pieces-1``; the
     right rows of that key are repeated once per piece, and the join runs on
@@ -108,38 +109,51 @@ def salted_left_join(
     frame with the same key column, such as the input of an earlier join) or on
     ``left``; the list holds at most ``limit`` keys and is applied as a literal map,
     so both sides are salted by plain projections, and ``left`` is read once.
+
+    ``right_splits`` does the same for keys that are hot on the right (lookup)
+    side, and must list only keys that occur there (as ``hot_key_splits(right,
+    key)`` does): their right rows draw a piece and the left rows are repeated once
+    per piece. A repeated left row whose piece received no right row is dropped; that
+    is exact because such a key has many right rows, so the left row is matched in
+    another piece. A key listed on both sides is split on the left.
     """
     if splits is None:
         source = hot_from if hot_from is not None else left
         splits = hot_key_splits(source, key, min_rows, limit, rows_per_split)
-    piece = "__piece"
+    right_splits = {v: n for v, n in (right_splits or {}).items() if v not in splits}
+    piece, matched = "__piece", "__matched"
     k = F.col(key)
     key_type = left.schema[key].dataType
-    if splits:
-        pairs = [c for value, n in splits.items() for c in (F.lit(value).cast(key_type), F.lit(n))]
-        pieces = F.element_at(F.create_map(*pairs), k)
-    else:
-        pieces = F.lit(None).cast("int")
-    left_piece = (
+
+    def lookup(table: dict) -> Column:
+        if not table:
+            return F.lit(None).cast("int")
+        pairs = [c for value, n in table.items() for c in (F.lit(value).cast(key_type), F.lit(n))]
+        return F.element_at(F.create_map(*pairs), k)
+
+    left_n, right_n = lookup(splits), lookup(right_splits)
+    draw = (
         F.when(k.isNull(), (F.rand(seed) * F.lit(null_spread)).cast("int"))
-        .when(pieces.isNotNull(), (F.rand(seed) * pieces).cast("int"))
+        .when(left_n.isNotNull(), (F.rand(seed) * left_n).cast("int"))
         .otherwise(F.lit(0))
     )
-    right_pieces = F.when(pieces.isNotNull(), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(F.lit(0)))
-    salted_left = left.withColumn(piece, left_piece)
-    repeated_right = right.where(k.isNotNull()).withColumn(piece, F.explode(right_pieces))
+    if right_splits:
+        every = F.when(right_n.isNotNull(), F.sequence(F.lit(0), right_n - 1)).otherwise(F.array(draw))
+        salted_left = left.withColumn(piece, F.explode(every))
+        right_draw = F.when(right_n.isNotNull(), (F.rand(seed + 1) * right_n).cast("int"))
+    else:
+        salted_left = left.withColumn(piece, draw)
+        right_draw = None
+    repeat = F.when(left_n.isNotNull(), F.sequence(F.lit(0), left_n - 1)).otherwise(F.array(F.lit(0)))
+    if right_draw is not None:
+        repeat = F.when(right_draw.isNotNull(), F.array(right_draw)).otherwise(repeat)
+    repeated_right = right.where(k.isNotNull()).withColumn(piece, F.explode(repeat)).withColumn(matched, F.lit(True))
     joined = salted_left.join(repeated_right, [key, piece], "left")
+    if right_splits:
+        joined = joined.where(~(right_n.isNotNull() & F.col(matched).isNull()))
     return joined.select(*left.columns, *[c for c in right.columns if c != key])
 
 
-def left_enrich(base: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Chain of left equi-joins; unmatched rows stay and duplicate lookup keys multiply rows."""
-    out = base
-    for lookup, on in lookups:
-        out = out.join(lookup, on, "left")
-    return out
-
-
 def not_in_rows(child: DataFrame, child_key: Column, parent_keys: Column, parent: DataFrame) -> DataFrame:
     """Rows of ``child`` whose key is NOT IN the parent's keys, with SQL three-valued logic.
 

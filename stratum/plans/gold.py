@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
-from stratum.operators.joins import hot_key_splits_by_column, left_enrich, salted_left_join
+from stratum.operators.joins import hot_key_splits, hot_key_splits_by_column, salted_left_join
 from stratum.operators.keys import dense_key
 
 # Buckets of the gold views' key numbering: customer-id ranges of this width, and
@@ -35,8 +35,10 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     """Customers left-joined to ERP demographics and locations on the customer code.
 
     Codes are compared ignoring case and trailing spaces. Each matching ERP row
-    multiplies the customer; unmatched customers keep NULLs. Columns: the silver
-    customer columns plus ``erp_bdate``, ``erp_gen`` and ``erp_cntry``.
+    multiplies the customer; unmatched customers keep NULLs. A code repeated very
+    often in an ERP table is split over several tasks (its ERP rows are cut into
+    pieces and the customer row repeated per piece). Columns: the silver customer
+    columns plus ``erp_bdate``, ``erp_gen`` and ``erp_cntry``.
     """
     ci = customers.withColumn("__code", match_key("cst_key"))
     ca = demographics.select(
@@ -45,7 +47,11 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     la = locations.select(match_key("cid").alias("__code"), F.col("cntry").alias("erp_cntry")).where(
         F.col("__code").isNotNull()
     )
-    return left_enrich(ci, [(ca, "__code"), (la, "__code")]).drop("__code")
+    with_demographics = salted_left_join(ci, ca, "__code", splits={}, right_splits=hot_key_splits(ca, "__code"))
+    with_locations = salted_left_join(
+        with_demographics, la, "__code", splits={}, right_splits=hot_key_splits(la, "__code")
+    )
+    return with_locations.drop("__code")
 
 
 def gold_gender(crm: str = "cst_gndr", erp: str = "erp_gen"):

@@ -91,6 +91,13 @@ def test_salted_join_equals_plain_join(spark):
     assert "hot" in both["k"] and len(both["k"]) <= 2 and both["k"]["hot"] > 1 and set(both["k2"]) == {"0", "1"}
     via_map = salted_left_join(ldf, rdf, "k", splits=both["k"]).select("k", "v", "w")
     assert norm_rows(via_map.collect()) == norm_rows(plain.collect())
+    # Hot keys on the lookup side: one lookup key holds most lookup rows.
+    many = [("hot", 100 + i) for i in range(400)] + right
+    mdf = spark.createDataFrame(many, "k string, w int")
+    plain_many = ldf.join(mdf, "k", "left").select("k", "v", "w")
+    for lsplits in ({}, {"a": 3}):
+        both_sides = salted_left_join(ldf, mdf, "k", splits=lsplits, right_splits={"hot": 7, "b": 2})
+        assert norm_rows(both_sides.select("k", "v", "w").collect()) == norm_rows(plain_many.collect())
     # No hot key at all: the plain path with NULL keys spread.
     unsalted = salted_left_join(ldf, rdf, "k", splits={}).select("k", "v", "w")
     assert norm_rows(unsalted.collect()) == norm_rows(plain.collect())
