@@ -41,6 +41,36 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
     return spark
 
 
+# Target bytes per scan split and per shuffle partition on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of feeds on ``total_cores``.
+
+    Scan splits and shuffle partitions target about 256 MB, so each task's share of a
+    shuffle fits in executor memory without spilling much, with at least two
+    partitions per core. Adaptive execution merges small partitions, splits skewed
+    ones, and turns a join into a broadcast only after measuring the small side.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on an existing session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder: ``spark.checkpoint.dir`` of the session.
 

@@ -141,3 +141,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<cst_key:string>" in plan
     plan = _plan(q.check_sentinel_dates(spark, small_dir))
     assert "PushedFilters: [In(prd_end_dt" in plan
+
+
+def test_cluster_settings_scale_with_input():
+    from stratum.session import cluster_settings
+
+    small = cluster_settings(input_bytes=10 * 2**20, total_cores=8)
+    large = cluster_settings(input_bytes=100 * 2**40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
