@@ -137,16 +137,71 @@ def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
 # Gold -------------------------------------------------------------------------------
 
 
-def gold_view_sql(wh: Warehouse) -> dict[str, str]:
+# Most rows a gold view numbers in one task (one bucket).
+VIEW_BUCKET_ROWS = 2_000_000
+# Candidate bucket granularities, coarsest first.
+CUSTOMER_RANGE_WIDTHS = (1 << 14, 1 << 10, 1 << 6, 1)
+PRODUCT_PREFIXES = (4, 8, 12, 16, 24, 50)
+
+
+def view_buckets(wh: Warehouse, max_rows: int = VIEW_BUCKET_ROWS) -> tuple[int, int]:
+    """The customer-id range width and product-number prefix length for the gold views.
+
+    Rows are counted once per customer id (after the ERP joins) and once per
+    (start date, product number); for each candidate granularity, coarsest first,
+    the largest bucket is derived from those counts, and the first granularity
+    whose largest bucket holds at most ``max_rows`` rows is chosen (the finest one
+    otherwise). Coarse buckets keep the offset table small; fine ones keep each
+    numbering task small.
+    """
+    s = silver_tables(wh)
+    per_id = (
+        gold.enriched_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        .groupBy("cst_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist()
+    )
+    current = s["crm_prd_info"].where(F.col("prd_end_dt").isNull())
+    per_number = current.groupBy("prd_start_dt", "prd_key").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        width = CUSTOMER_RANGE_WIDTHS[-1]
+        for candidate in CUSTOMER_RANGE_WIDTHS:
+            biggest = (
+                per_id.groupBy(F.floor(F.col("cst_id") / F.lit(candidate)))
+                .agg(F.sum("n").alias("n"))
+                .agg(F.max("n"))
+                .first()[0]
+            )
+            if (biggest or 0) <= max_rows:
+                width = candidate
+                break
+        prefix = PRODUCT_PREFIXES[-1]
+        for candidate in PRODUCT_PREFIXES:
+            biggest = (
+                per_number.groupBy("prd_start_dt", F.substring("prd_key", 1, candidate))
+                .agg(F.sum("n").alias("n"))
+                .agg(F.max("n"))
+                .first()[0]
+            )
+            if (biggest or 0) <= max_rows:
+                prefix = candidate
+                break
+    finally:
+        per_id.unpersist()
+        per_number.unpersist()
+    return width, prefix
+
+
+def gold_view_sql(wh: Warehouse, width: int | None = None, prefix: int | None = None) -> dict[str, str]:
     """Spark SQL definitions of the three gold views over the silver layer.
 
-    Surrogate keys are numbered per bucket (customer-id range; start date and
-    product-number prefix) and offset by the rows of earlier buckets, so reading a
-    view never moves every row into a single task.
+    Surrogate keys are numbered per bucket (customer-id range of ``width``; start
+    date and a ``prefix``-character product-number prefix) and offset by the rows of
+    earlier buckets, so reading a view never moves every row into a single task.
     """
     s, g = wh.database("silver"), wh.database("gold")
-    width = gold.CUSTOMER_ID_RANGE
-    prefix = gold.PRODUCT_PREFIX
+    width = width or gold.CUSTOMER_ID_RANGE
+    prefix = prefix or gold.PRODUCT_PREFIX
     cust_order = ", ".join(f"r.{c} ASC NULLS FIRST" for c in gold.CUSTOMER_COLUMNS)
     prod_order = ", ".join(f"r.{c} ASC NULLS FIRST" for c in gold.PRODUCT_COLUMNS)
     customers = f"""
@@ -211,11 +266,13 @@ def _counts_of(frames: dict[str, DataFrame], label: str) -> DataFrame:
 def publish_gold(wh: Warehouse) -> DataFrame:
     """Publish the gold views over silver, replacing earlier definitions.
 
-    Returns object_name and row_count, the rows each view returns right after
-    publishing.
+    The views' numbering buckets are sized from the current silver data
+    (``view_buckets``). Returns object_name and row_count, the rows each view returns
+    right after publishing.
     """
     wh.create_layers()
-    for name, sql in gold_view_sql(wh).items():
+    width, prefix = view_buckets(wh)
+    for name, sql in gold_view_sql(wh, width, prefix).items():
         full = wh.name("gold", name)
         if wh.exists("gold", name) and not wh.is_view("gold", name):
             wh.spark.sql(f"DROP TABLE {full}")

@@ -172,3 +172,16 @@ def test_replace_switches_versions_and_columns(spark):
     widened = spark.createDataFrame([(3, "c", 1.5)], "id bigint, v string, w double")
     wh.replace("bronze", "t", widened)
     assert wh.read("bronze", "t").columns == ["id", "v", "w"]
+
+
+def test_view_buckets_shrink_until_buckets_fit(loaded):
+    wh, _, _, _, _ = loaded
+    assert jobs.view_buckets(wh) == (jobs.CUSTOMER_RANGE_WIDTHS[0], jobs.PRODUCT_PREFIXES[0])
+    width, prefix = jobs.view_buckets(wh, max_rows=1)
+    assert width < jobs.CUSTOMER_RANGE_WIDTHS[0] and prefix in jobs.PRODUCT_PREFIXES
+    # The views stay correct at any granularity.
+    for name, sql in jobs.gold_view_sql(wh, width, prefix).items():
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.name('gold', name)} AS {sql}")
+    frames = gold_frames(jobs.silver_tables(wh)).frames()
+    for name, frame in frames.items():
+        assert norm_rows(wh.read("gold", name).collect()) == norm_rows(frame.collect())
