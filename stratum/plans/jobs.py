@@ -21,7 +21,7 @@ from stratum.functions.dates import null_if_in
 from stratum.operators.keys import latest_per_key
 from stratum.plans import checks, gold, reports, silver
 from stratum.plans.layers import RunClock, silver_frames
-from stratum.plans.warehouse import LogEntry, TimedLoad, Warehouse, new_run_id
+from stratum.plans.warehouse import TimedLoad, Warehouse, new_run_id
 from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import BRONZE, FEED_NAMES, FEEDS, GOLD, SILVER
 from stratum.sources.staged import staged_sales
