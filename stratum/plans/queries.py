@@ -22,7 +22,7 @@ from stratum.streaming import feeds as feed_stream
 from stratum.streaming import sales as sales_stream
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.sources.schemas import FEED_NAMES
-from stratum.sources.staged import quarantined_sales, staged_sales
+from stratum.sources.staged import staged_sales
 
 
 def _silver(spark: SparkSession, feed_dir: str, clock: RunClock | None = None) -> dict[str, DataFrame]:
@@ -38,8 +38,8 @@ def staged_sales_load(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Delivered sales lines the staged load drops, with the reason."""
-    return quarantined_sales(read_feed(spark, feed_dir, "crm_sales_details"))
+    """Delivered sales lines the staged load drops, with the reason, stored in their own table."""
+    return jobs.store_quarantine(warehouse_for(spark, feed_dir), read_feed(spark, feed_dir, "crm_sales_details"))
 
 
 # Silver ---------------------------------------------------------------------------

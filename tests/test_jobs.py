@@ -185,3 +185,12 @@ def test_view_buckets_shrink_until_buckets_fit(loaded):
     frames = gold_frames(jobs.silver_tables(wh)).frames()
     for name, frame in frames.items():
         assert norm_rows(wh.read("gold", name).collect()) == norm_rows(frame.collect())
+
+
+def test_quarantine_and_bronze_sales_account_for_every_line(loaded):
+    wh, feeds, _, _, _ = loaded
+    stored = jobs.store_quarantine(wh, feeds["crm_sales_details"])
+    assert wh.exists("bronze", jobs.QUARANTINE_TABLE)
+    delivered = feeds["crm_sales_details"].count()
+    assert stored.count() + wh.read("bronze", "crm_sales_details").count() == delivered
+    assert {r["reason"] for r in stored.select("reason").distinct().collect()} <= {"missing", "format", "calendar"}
