@@ -78,7 +78,7 @@ def test_failed_table_keeps_previous_contents(spark, small_dir):
     broken["crm_cust_info"] = feeds["crm_cust_info"].where("cst_id IS NOT NULL")
     run = jobs.Run.start(CLOCK)
     with pytest.raises(Exception):
-        jobs.load_bronze(wh, broken, run)
+        jobs.load_bronze(wh, broken, run, concurrent=False)
     assert norm_rows(wh.read("bronze", "erp_cust_az12").collect()) == before
     assert wh.read("bronze", "crm_cust_info").count() == broken["crm_cust_info"].count()
     log = {r["table_name"]: r for r in wh.load_log().where(F.col("run_id") == run.run_id).collect()}
@@ -194,3 +194,20 @@ def test_quarantine_and_bronze_sales_account_for_every_line(loaded):
     delivered = feeds["crm_sales_details"].count()
     assert stored.count() + wh.read("bronze", "crm_sales_details").count() == delivered
     assert {r["reason"] for r in stored.select("reason").distinct().collect()} <= {"missing", "format", "calendar"}
+
+
+def test_concurrent_bronze_failure_keeps_previous_contents(spark, small_dir):
+    wh = _warehouse(spark, "concurrent")
+    feeds = read_feeds(spark, small_dir)
+    jobs.load_bronze(wh, feeds, jobs.Run.start(CLOCK))
+    before = norm_rows(wh.read("bronze", "crm_prd_info").collect())
+    # Made-up failure: the product feed raises while its table is written.
+    broken = dict(feeds)
+    broken["crm_prd_info"] = feeds["crm_prd_info"].withColumn("prd_nm", F.raise_error(F.lit("cut off")))
+    run = jobs.Run.start(CLOCK)
+    with pytest.raises(Exception):
+        jobs.load_bronze(wh, broken, run)
+    assert norm_rows(wh.read("bronze", "crm_prd_info").collect()) == before
+    log = {r["table_name"]: r["status"] for r in wh.load_log().where(F.col("run_id") == run.run_id).collect()}
+    assert log.pop("crm_prd_info") == "FAILED"
+    assert set(log.values()) == {"OK"} and len(log) == 5
