@@ -1,6 +1,8 @@
 """The six feeds as lazy layer frames: feeds -> bronze -> silver -> gold.
 
-These functions only compose plans; nothing runs until a frame is written or
+These functions compose plans. Silver tables are built on first access; the
+product build and the gold dimensions checkpoint their key ranges into the shared
+folder when they are built, everything else runs when a frame is written or
 collected. ``stratum.plans.jobs`` stores the same frames as tables.
 """
 
