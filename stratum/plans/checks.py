@@ -1,9 +1,9 @@
 """Warehouse quality checks: the generic checks of ``stratum.operators.quality``
 applied to the feeds and layers. Each returns offending rows; empty means pass.
 
-Checks that should come back empty after a clean load are marked in
-``SILVER_CHECKS``; dirty input may still leave findings, which are reported, not
-raised.
+The quality report (``stratum.plans.jobs.quality_report``) marks which checks
+should come back empty after a clean load; dirty input may still leave findings,
+which are reported, not raised.
 """
 
 from __future__ import annotations
@@ -86,6 +86,13 @@ def sales_date_order(sales: DataFrame) -> DataFrame:
     )
 
 
+def ship_after_due(sales: DataFrame) -> DataFrame:
+    """Sales lines shipped after they were due (missing dates never trigger)."""
+    return out_of_order(sales, [("sls_ship_dt", "sls_due_dt")]).select(
+        "sls_ord_num", "sls_prd_key", "sls_ship_dt", "sls_due_dt"
+    )
+
+
 def compact_dates(raw_sales: DataFrame) -> DataFrame:
     """Delivered compact date texts out of shape or out of range, by column and value."""
     return compact_date_offenders(

@@ -241,6 +241,10 @@ CHECK_SALES_DATE_ORDER_SQL = _with_silver(
     "WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
 )
 
+CHECK_SHIP_AFTER_DUE_SQL = _with_silver(
+    "SELECT sls_ord_num, sls_prd_key, sls_ship_dt, sls_due_dt FROM silver_sales WHERE sls_ship_dt > sls_due_dt"
+)
+
 CHECK_SALES_MEASURES_SQL = _with_silver(
     "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales "
     "WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "

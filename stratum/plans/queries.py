@@ -163,6 +163,11 @@ def check_sales_date_order(spark: SparkSession, feed_dir: str) -> DataFrame:
     return checks.sales_date_order(_silver(spark, feed_dir)["crm_sales_details"])
 
 
+def check_ship_after_due(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cleansed sales lines shipped after their due date."""
+    return checks.ship_after_due(_silver(spark, feed_dir)["crm_sales_details"])
+
+
 def check_sales_measures(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distinct sales, quantity and price triples still inconsistent after cleansing."""
     return checks.sales_measures(_silver(spark, feed_dir)["crm_sales_details"])

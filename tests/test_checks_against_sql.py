@@ -22,6 +22,7 @@ CASES = [
     (q.check_product_date_order, ref.CHECK_PRODUCT_DATE_ORDER_SQL),
     (q.check_sales_date_order, ref.CHECK_SALES_DATE_ORDER_SQL),
     (q.check_sales_measures, ref.CHECK_SALES_MEASURES_SQL),
+    (q.check_ship_after_due, ref.CHECK_SHIP_AFTER_DUE_SQL),
     (q.check_birthdates, ref.CHECK_BIRTHDATES_SQL),
     (q.check_category_orphans, ref.CHECK_CATEGORY_ORPHANS_SQL),
     (q.category_ids_not_in, ref.CATEGORY_IDS_NOT_IN_SQL),
