@@ -10,7 +10,9 @@ as files of gzip members, one per record, and can be read back.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -197,13 +199,19 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 def _members(archive: bytes) -> Iterator[tuple[bytes, bytes]]:
     """Header and block of each record of a WARC file, by the declared lengths."""
-    while archive.strip(b"\0"):
-        unpacker = zlib.decompressobj(31)
-        record = unpacker.decompress(archive) + unpacker.flush()
-        archive = unpacker.unused_data
-        end = record.index(b"\r\n\r\n") + 4
-        length = int(http_field(record[:end], "Content-Length"))
-        yield record[:end], record[end : end + length]
+    with gzip.GzipFile(fileobj=io.BytesIO(archive)) as records:
+        while first := records.readline():
+            lines = [first]
+            while lines[-1] != b"\r\n":
+                lines.append(records.readline())
+                if not lines[-1]:
+                    raise ValueError("a WARC file ends inside a header")
+            head = b"".join(lines)
+            length = int(http_field(head, "Content-Length"))
+            block = records.read(length)
+            if len(block) < length or records.read(4) != b"\r\n\r\n":
+                raise ValueError("a WARC record breaks its declared length")
+            yield head, block
 
 
 def _read(batches: Iterator[pa.RecordBatch], id_field: str, payloads: bool) -> Iterator[pa.RecordBatch]:

@@ -125,7 +125,7 @@ def converted_pages(legacy: DataFrame) -> DataFrame:
     spark = legacy.sparkSession
     folder = f"{shared_dir(spark)}/warc-{os.urandom(8).hex()}"
     archives.write_warc(archives.mark_revisits(archives.convert_arc(legacy)), folder)
-    read = archives.read_warc(spark, folder, payloads=False).drop("payload")
+    read = archives.read_warc(spark, folder, payloads=False).drop("payload").checkpoint()
     responses = read.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to_id"), F.col("source_id").alias("refers_to")
     ).distinct()
