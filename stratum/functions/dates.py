@@ -20,7 +20,8 @@ def compact_date(c: Column | str) -> Column:
     calendar date in year 1753 or later; anything else gives NULL.
     """
     s = col_of(c)
-    parsed = F.try_to_date(s, "yyyyMMdd")
+    parts = F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
+    parsed = parts.try_cast("date")
     ok = s.rlike(r"^[0-9]{8}\z") & (F.year(parsed) >= F.lit(MIN_COMPACT_YEAR))
     return F.when(ok, parsed)
 

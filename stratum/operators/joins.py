@@ -6,151 +6,65 @@ computed once per side as a join column so Spark shuffles on it directly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Lookups on keys with at least this many rows on the probe side get split.
-HOT_KEY_ROWS = 250_000
-# At most this many keys are split; the list is collected, so its size stays bounded.
-HOT_KEY_LIMIT = 32
-# Pieces over which probe rows with a NULL key (which match nothing) are spread.
+# Pieces over which rows with a NULL key (which match nothing) are spread.
 NULL_SPREAD = 64
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = HOT_KEY_ROWS,
-    limit: int = HOT_KEY_LIMIT,
-    rows_per_split: int | None = None,
-) -> DataFrame:
-    """The heaviest non-NULL values of ``key`` with at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """The non-NULL values of ``key`` that hold more than one shuffle partition's share of the rows.
 
-    Returns ``key`` and ``__splits`` (how many pieces a key's rows are cut into, so each
-    piece holds about ``rows_per_split`` rows). The count is a partial aggregation
-    over the key column alone, so a key holding a third of the table costs one
-    counter per map task. At most ``limit`` keys come back (a top-k); any key outside
-    the list holds fewer rows than the lightest key in it.
+    Returns ``key`` and ``__splits``, the number of pieces that bring a value's rows down
+    to such a share. Fewer values than partitions can exceed it, so the list is small at
+    any input size. Values and total are counted in one pass with partial sums.
     """
-    per_split = rows_per_split or min_rows
-    counts = df.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        counts.where(F.col("__n") >= F.lit(min_rows))
-        .orderBy(F.col("__n").desc(), F.col(key))
-        .limit(limit)
-        .select(key, F.ceil(F.col("__n") / F.lit(per_split)).cast("int").alias("__splits"))
-    )
-
-
-def hot_key_splits(
-    df: DataFrame,
-    key: str,
-    min_rows: int = HOT_KEY_ROWS,
-    limit: int = HOT_KEY_LIMIT,
-    rows_per_split: int | None = None,
-) -> dict:
-    """``hot_keys`` collected as ``{value: pieces}``; at most ``limit`` entries."""
-    return {r[key]: int(r["__splits"]) for r in hot_keys(df, key, min_rows, limit, rows_per_split).collect()}
-
-
-def hot_key_splits_by_column(
-    df: DataFrame,
-    keys: list[str],
-    min_rows: int = HOT_KEY_ROWS,
-    limit: int = HOT_KEY_LIMIT,
-    rows_per_split: int | None = None,
-) -> dict[str, dict]:
-    """``hot_key_splits`` for several key columns in one pass over ``df``.
-
-    The key columns are stacked as (column, value) pairs and counted together, so
-    a table probed on two keys is scanned once for both hot lists. Returns
-    ``{column: {value: pieces}}`` with at most ``limit`` values per column; values
-    come back as text and are cast to the column's type where they are used.
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.select(key).rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping(key).alias("all"))
+    # The total, maybe the NULLs, and all values that can be hot.
+    heaviest = counts.orderBy(F.col("all").desc(), F.col("n").desc()).limit(parts + 2).collect()
+    share = heaviest[0]["n"] / parts if heaviest else 0
+    hot = [(r[key], -int(-r["n"] // share)) for r in heaviest if not r["all"] and r[key] is not None and r["n"] > share]
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("__splits", T.IntegerType())])
+    return spark.createDataFrame(hot, schema)
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, hot_side: str = "left") -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING (``key``), with the rows of hot keys split.
+
+    ``hot`` lists the hot keys of one side, as ``hot_keys`` finds them. A row of that side
+    goes to the piece that a hash of its own columns gives, so a task that is run again
+    sends it to the same piece; the other side's rows of the key are repeated once per
+    piece. Left rows with a NULL key match nothing and are spread in the same way.
+
+    If the right side is hot, a repeated left row is dropped where its piece holds no row
+    of the key. Another piece does, since a hot key of the right side occurs there.
     """
-    per_split = rows_per_split or min_rows
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("string").alias("v")) for k in keys])
-    )
-    stacked = df.select(pairs.alias("__p")).select("__p.c", "__p.v").where(F.col("v").isNotNull())
-    counts = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= F.lit(min_rows))
-    rank = Window.partitionBy("c").orderBy(F.col("__n").desc(), F.col("v"))
-    top = counts.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") <= limit)
-    out: dict[str, dict] = {k: {} for k in keys}
-    for r in top.collect():
-        out[r["c"]][r["v"]] = int(-(-r["__n"] // per_split))
-    return out
-
-
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    splits: dict | None = None,
-    hot_from: DataFrame | None = None,
-    min_rows: int = HOT_KEY_ROWS,
-    limit: int = HOT_KEY_LIMIT,
-    rows_per_split: int | None = None,
-    null_spread: int = NULL_SPREAD,
-    seed: int = 17,
-    right_splits: dict | None = None,
-) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING (``key``), with hot keys split.
-
-    Rows of a hot key on the left get a random piece number in ``0..pieces-1``; the
-    right rows of that key are repeated once per piece, and the join runs on
-    (key, piece). A key holding a third of the left table is thereby spread over
-    many tasks instead of one. Every left row still meets every right row of its
-    key, so the result is exactly the plain left join whatever piece a row draws,
-    even when a lost task is recomputed. Left rows with a NULL key can match
-    nothing; they draw a piece in ``0..null_spread-1`` so that they do not all land
-    in one task either.
-
-    The hot keys (``splits``, value -> pieces) are counted on ``hot_from`` (a cheaper
-    frame with the same key column, such as the input of an earlier join) or on
-    ``left``; the list holds at most ``limit`` keys and is applied as a literal map,
-    so both sides are salted by plain projections, and ``left`` is read once.
-
-    ``right_splits`` does the same for keys that are hot on the right (lookup)
-    side, and must list only keys that occur there (as ``hot_key_splits(right,
-    key)`` does): their right rows draw a piece and the left rows are repeated once
-    per piece. A repeated left row whose piece received no right row is dropped; that
-    is exact because such a key has many right rows, so the left row is matched in
-    another piece. A key listed on both sides is split on the left.
-    """
-    if splits is None:
-        source = hot_from if hot_from is not None else left
-        splits = hot_key_splits(source, key, min_rows, limit, rows_per_split)
-    right_splits = {v: n for v, n in (right_splits or {}).items() if v not in splits}
-    piece, matched = "__piece", "__matched"
-    k = F.col(key)
-    key_type = left.schema[key].dataType
-
-    def lookup(table: dict) -> Column:
-        if not table:
-            return F.lit(None).cast("int")
-        pairs = [c for value, n in table.items() for c in (F.lit(value).cast(key_type), F.lit(n))]
-        return F.element_at(F.create_map(*pairs), k)
-
-    left_n, right_n = lookup(splits), lookup(right_splits)
-    draw = (
-        F.when(k.isNull(), (F.rand(seed) * F.lit(null_spread)).cast("int"))
-        .when(left_n.isNotNull(), (F.rand(seed) * left_n).cast("int"))
-        .otherwise(F.lit(0))
-    )
-    if right_splits:
-        every = F.when(right_n.isNotNull(), F.sequence(F.lit(0), right_n - 1)).otherwise(F.array(draw))
-        salted_left = left.withColumn(piece, F.explode(every))
-        right_draw = F.when(right_n.isNotNull(), (F.rand(seed + 1) * right_n).cast("int"))
+    piece, matched, n = "__piece", "__matched", F.col("__splits")
+    listed = F.broadcast(hot)  # fewer rows than shuffle partitions
+
+    def by_row(df: DataFrame, pieces: Column) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), pieces).cast("int")
+
+    def every() -> Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1))
+
+    looked_up = right.where(F.col(key).isNotNull()).join(listed, key, "left")
+    probing = left.join(listed, key, "left")
+    if hot_side == "left":
+        pieces = F.when(F.col(key).isNull(), F.lit(NULL_SPREAD)).otherwise(F.coalesce(n, F.lit(1)))
+        probing = probing.withColumn(piece, by_row(left, pieces)).drop("__splits")
+        looked_up = looked_up.withColumn(piece, every()).drop("__splits")
+        joined = probing.join(looked_up, [key, piece], "left")
     else:
-        salted_left = left.withColumn(piece, draw)
-        right_draw = None
-    repeat = F.when(left_n.isNotNull(), F.sequence(F.lit(0), left_n - 1)).otherwise(F.array(F.lit(0)))
-    if right_draw is not None:
-        repeat = F.when(right_draw.isNotNull(), F.array(right_draw)).otherwise(repeat)
-    repeated_right = right.where(k.isNotNull()).withColumn(piece, F.explode(repeat)).withColumn(matched, F.lit(True))
-    joined = salted_left.join(repeated_right, [key, piece], "left")
-    if right_splits:
-        joined = joined.where(~(right_n.isNotNull() & F.col(matched).isNull()))
+        probing = probing.withColumn(piece, every())
+        looked_up = looked_up.withColumn(piece, by_row(right, F.coalesce(n, F.lit(1)))).drop("__splits")
+        joined = probing.join(looked_up.withColumn(matched, F.lit(True)), [key, piece], "left").where(
+            n.isNull() | F.col(matched)
+        )
     return joined.select(*left.columns, *[c for c in right.columns if c != key])
 
 

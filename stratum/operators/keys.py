@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stratum.functions.text import col_of
 from stratum.session import shared_dir
 
 
@@ -27,6 +25,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return kept.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
+def _ranged(df: DataFrame, order: Sequence[Column], slots: int | None) -> DataFrame:
+    """The distinct rows with their number of copies, range-partitioned on ``order``.
+
+    Copies are counted first, so rows repeated very often cannot fill a range. Rows that
+    tie are told apart by a hash of their columns, so the same rows get the same ranges
+    whatever order they come in. The checkpoint fixes each row's ``__range``.
+    """
+    shared_dir(df.sparkSession)
+    n = slots or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return (
+        merged.withColumn("__tie", F.xxhash64(*df.columns))
+        .repartitionByRange(n, *order, F.col("__tie"))
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+
 def next_in_key(
     df: DataFrame,
     key: Column,
@@ -34,155 +50,56 @@ def next_in_key(
     value: str,
     name: str,
     slots: int | None = None,
-    seed: int = 31,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next row with the same ``key`` under ``order``.
 
     The last row of each key gets NULL; NULL keys form one key, as in SQL windows.
     A window partitioned by the key alone would put all versions of one key in one
-    task. Instead rows are range-partitioned on (key, order, random tie-break) and
-    checkpointed into the shared folder, which fixes each row's range. Within each
+    task. Instead distinct rows are range-partitioned on key and order. Within each
     (range, key) the next row is a plain ``lead``; the last row of a range takes the
     first value of the key's next range, looked up in a small table with one row per
-    (range, key). A key holding a third of all rows is thereby spread over many
-    ranges. Exactly tied rows are interchangeable, so the result does not depend on
-    the tie-breaks.
+    (range, key). Of repeated rows, all but the last are followed by their own copy.
     """
-    spark = df.sparkSession
-    n = slots or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    tie, rng = "__tie", "__range"
     kn, kv = "__key_null", "__key_value"
-    base = df.withColumn("__key", key)
-    ranged = (
-        base.select(
-            "*",
-            F.col("__key").isNull().alias(kn),
-            F.coalesce(F.col("__key").cast("string"), F.lit("")).alias(kv),
-            F.rand(seed).alias(tie),
-        )
-        .repartitionByRange(n, F.col(kn).desc(), F.col(kv), *order, F.col(tie))
-        .withColumn(rng, F.spark_partition_id())
-        .checkpoint(eager=True)
+    keyed = df.withColumn("__key", key).select(
+        *df.columns, F.col("__key").isNull().alias(kn), F.coalesce(F.col("__key").cast("string"), F.lit("")).alias(kv)
     )
-    group = [rng, kn, kv]
-    in_group = Window.partitionBy(*group).orderBy(*order, F.col(tie))
-    whole_group = Window.partitionBy(*group)
+    ranged = _ranged(keyed, [F.col(kn).desc(), F.col(kv), *order], slots)
+    group = ["__range", kn, kv]
+    in_group = Window.partitionBy(*group).orderBy(*order, F.col("__tie"))
     local = ranged.select(
         "*",
         F.lead(value).over(in_group).alias("__next_local"),
+        F.lead(F.lit(True)).over(in_group).isNull().alias("__last"),
         F.row_number().over(in_group).alias("__pos"),
-        F.count(F.lit(1)).over(whole_group).alias("__size"),
     )
     firsts = local.where(F.col("__pos") == 1).select(*group, F.col(value).alias("__first"))
     carry = firsts.select(
-        *group, F.lead("__first").over(Window.partitionBy(kn, kv).orderBy(rng)).alias("__carry")
+        *group, F.lead("__first").over(Window.partitionBy(kn, kv).orderBy("__range")).alias("__carry")
     )
-    joined = local.join(carry, group, "left")
-    nxt = F.when(F.col("__pos") == F.col("__size"), F.col("__carry")).otherwise(F.col("__next_local"))
-    return joined.select(*df.columns, nxt.alias(name))
+    copies = local.join(carry, group, "left").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    after = F.when(F.col("__copy") < F.col("__copies"), F.col(value)).when(F.col("__last"), F.col("__carry"))
+    return copies.select(*df.columns, after.otherwise(F.col("__next_local")).alias(name))
 
 
-def _null_safe_parts(df: DataFrame, name: str) -> tuple[Column, Column]:
-    """A NULL flag and a non-NULL stand-in, so buckets join with plain equality."""
-    data_type = df.schema[name].dataType
-    if isinstance(data_type, T.StringType):
-        fill = F.lit("")
-    elif isinstance(data_type, T.DateType):
-        fill = F.lit("1970-01-01").cast("date")
-    else:
-        fill = F.lit(0).cast(data_type)
-    c = F.col(name)
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.lit(1)), F.coalesce(c, fill)
-
-
-def dense_key(
-    df: DataFrame,
-    name: str,
-    order: Sequence[Column],
-    slots: int | None = None,
-    seed: int = 29,
-) -> DataFrame:
+def dense_key(df: DataFrame, name: str, order: Sequence[Column], slots: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N without gaps following ``order``, however skewed the keys.
 
-    A window with no partition would move every row to one task. Instead rows are
-    range-partitioned on the sort key plus a random tie-break, so that even a sort
-    key shared by a third of all rows (identical rows included) is cut into several
-    ranges. The partitioned rows are checkpointed into the shared folder, which fixes
-    each row's range and tie-break even if tasks are recomputed later. Rows are
-    counted per range, the counts turned into running offsets (one row per range, so
-    the table broadcast to every task has at most ``slots`` rows), and each row's key
-    is its range offset plus its position inside the range. Identical rows are
-    interchangeable, so the numbered table is the same whatever the tie-breaks.
+    A window with no partition would move every row to one task. Instead distinct rows
+    are range-partitioned on the sort key. The rows of each range are summed up and turned
+    into running offsets (one row per range, so the broadcast table has at most ``slots``
+    rows). A row's key is its range offset plus the rows before it in the range; repeated
+    rows get consecutive keys.
     """
-    spark = df.sparkSession
-    n = slots or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    tie = "__tie"
-    ranged = (
-        df.withColumn(tie, F.rand(seed))
-        .repartitionByRange(n, *order, F.col(tie))
-        .withColumn("__range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))
+    ranged = _ranged(df, order, slots)
+    counts = ranged.groupBy("__range").agg(F.sum("__copies").alias("__rows"))
     running = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__range", F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias("__offset"))
-    in_range = Window.partitionBy("__range").orderBy(*order, F.col(tie))
-    numbered = ranged.withColumn("__rn", F.row_number().over(in_range)).join(
-        F.broadcast(offsets), "__range", "inner"
-    )
-    return numbered.select((F.col("__offset") + F.col("__rn")).cast("bigint").alias(name), *df.columns)
-
-
-def dense_key_by_buckets(
-    df: DataFrame,
-    name: str,
-    order: Sequence[Column],
-    buckets: Sequence[Column],
-) -> DataFrame:
-    """Add ``name`` = 1..N following ``order`` with a lazy, materialisation-free plan.
-
-    The plan the gold views are written with. A window with no partition would move
-    every row to one task. Instead each row
-    gets a bucket, a coarsening of the sort key that is monotone in ``order`` (every
-    row of an earlier bucket sorts before every row of a later one): the leading
-    sort columns exactly and a prefix or range of the next one. Rows are counted per
-    bucket, the counts turned into running offsets (one row per bucket, a small
-    table), and each row's key is its bucket offset plus its row number inside the
-    bucket. The plan is deterministic, so the same input always gets the same keys,
-    however it is partitioned. All rows of one bucket are numbered by one task, so
-    buckets must stay small (``dense_key`` has no such limit).
-    """
-    bucket_names = [f"__bucket{i}" for i in range(len(buckets))]
-    with_bucket = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
-    part_cols: list[str] = []
-    parts: list[Column] = []
-    for n in bucket_names:
-        flag, value = _null_safe_parts(with_bucket, n)
-        part_cols += [f"{n}_set", f"{n}_val"]
-        parts += [flag.alias(f"{n}_set"), value.alias(f"{n}_val")]
-    keyed = with_bucket.select(*df.columns, *parts)
-
-    counts = keyed.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("__rows"))
-    running = Window.orderBy(*[F.col(c).asc() for c in part_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *part_cols, F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias("__offset")
-    )
-    in_bucket = Window.partitionBy(*part_cols).orderBy(*order)
-    numbered = keyed.withColumn("__rn", F.row_number().over(in_bucket)).join(offsets, part_cols, "inner")
-    return numbered.select(
-        (F.col("__offset") + F.col("__rn")).cast("bigint").alias(name), *df.columns
+    earlier = Window.partitionBy("__range").orderBy(*order, F.col("__tie")).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = (
+        ranged.withColumn("__before", F.coalesce(F.sum("__copies").over(earlier), F.lit(0)))
+        .join(F.broadcast(offsets), "__range")
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     )
-
-
-def prefix_bucket(c: Column | str, length: int) -> Column:
-    """Monotone coarsening of text: its first ``length`` characters."""
-    return F.substring(col_of(c), 1, length)
-
-
-def range_bucket(c: Column | str, width: int) -> Column:
-    """Monotone coarsening of a whole number: ``floor(x / width)``."""
-    return F.floor(col_of(c) / F.lit(width)).cast("bigint")
+    key = F.col("__offset") + F.col("__before") + F.col("__copy")
+    return numbered.select(key.cast("bigint").alias(name), *df.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Size of the HyperLogLog sketch per column: 2^14 buckets, about 0.8% relative error.
@@ -85,16 +85,13 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], k: int = 20) -> DataFra
 
     Counts are exact (a partial aggregation per value); each column's row total is
     the sum of its counts, one row per column, joined back on the column name by
-    broadcast. At most k - 1 values can exceed 1/k of the rows, and the report is
-    capped at 2k per column by a top-k.
+    broadcast. At most k - 1 values can exceed 1/k of the rows.
     """
     melted = _melt(df, columns)
     counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_rows"))
     totals = counts.groupBy("column_name").agg(F.sum("approx_rows").alias("__total"))
-    heavy = (
+    return (
         counts.join(F.broadcast(totals), "column_name")
         .where(F.col("approx_rows") * F.lit(k) > F.col("__total"))
         .select("column_name", "value", "approx_rows")
     )
-    rank = Window.partitionBy("column_name").orderBy(F.col("approx_rows").desc(), F.col("value"))
-    return heavy.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") <= 2 * k).drop("__r")

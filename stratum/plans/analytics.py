@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.operators.joins import salted_left_join
 
 
 def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines, distinct orders, quantity and amount per product category and order month.
 
-    Fact rows whose product found no dimension row form the NULL category. The
-    category lookup splits hot product keys (best sellers), and the totals are
-    partial aggregations, so no single product or month lands in one task.
+    Fact rows whose product found no dimension row form the NULL category. The fact is
+    summed up per product, month and order before the category is looked up, so best
+    sellers are combined where they are read.
     """
-    lookup = products.select("product_key", "category")
-    joined = salted_left_join(fact, lookup, "product_key")
-    return joined.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
+    orders = fact.groupBy("product_key", F.trunc("order_date", "month").alias("order_month"), "order_number").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("amount")
+    )
+    joined = orders.join(products.select("product_key", "category"), "product_key", "left")
+    return joined.groupBy("category", "order_month").agg(
+        F.sum("lines").alias("lines"),
         F.countDistinct("order_number").alias("orders"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("sales_amount").cast("bigint").alias("sales_amount"),
+        F.sum("amount").cast("bigint").alias("sales_amount"),
     )
 
 

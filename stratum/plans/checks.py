@@ -213,3 +213,18 @@ def product_fanout(dim_products: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
     )
+
+
+def customer_padding(raw_customers: DataFrame) -> DataFrame:
+    """Customer texts with leading or trailing spaces, by column and exact value."""
+    columns = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    values = raw_customers.select(pairs.alias("p")).select("p.*").where(F.col("value") != F.trim("value"))
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def sales_sentinel_dates(staged_sales: DataFrame, values=SENTINEL_DATES) -> DataFrame:
+    """Converted sales lines whose order date is a placeholder."""
+    return equals_any(staged_sales, "sls_order_dt", values).select(
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt"
+    )

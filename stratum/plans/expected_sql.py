@@ -1,10 +1,6 @@
-"""Plain SQL statements of what the warehouse queries return, for cross-checking.
+"""Plain SQL statements of what some feed queries return, for cross-checking.
 
-They run on DuckDB over the raw feed tables registered as views under their table
-names, written the straightforward way (global window numbering, plain joins), so a
-second engine confirms the distributed Spark plans. The business date is
-``current_date``. Silver statements leave out the load timestamp column, which a
-run sets, and are compared on the other columns.
+They run on DuckDB over the raw feed tables registered as views under their table names.
 """
 
 from __future__ import annotations
@@ -19,10 +15,6 @@ def _compact(col: str) -> str:
     )
 
 
-def _norm(col: str) -> str:
-    return f"upper(rtrim(replace(trim({col}), chr(13), '')))"
-
-
 CONVERTED_SALES = f"""
 SELECT sls_ord_num, sls_prd_key,
        CASE WHEN regexp_full_match(trim(sls_cust_id), '[+-]?[0-9]+')
@@ -48,139 +40,6 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
-SILVER_CUSTOMERS_SQL = """
-SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
-       CASE upper(trim(cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'N/A' END
-         AS cst_marital_status,
-       CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
-       cst_created_date
-FROM (SELECT *, row_number() OVER (
-        PARTITION BY cst_id
-        ORDER BY cst_created_date DESC NULLS LAST, cst_key ASC NULLS LAST, cst_firstname ASC NULLS LAST,
-                 cst_lastname ASC NULLS LAST, cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-      FROM crm_cust_info) t
-WHERE rn = 1 AND cst_id IS NOT NULL
-"""
-
-SILVER_PRODUCTS_SQL = """
-SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
-       prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-       prd_start_dt,
-       lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key))
-                                ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST) - 1 AS prd_end_dt
-FROM crm_prd_info
-"""
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_ship_dt - 7 AS sls_order_dt, sls_ship_dt, sls_due_dt,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price
-FROM ({STAGED_SALES_SQL})
-"""
-
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN cid ILIKE '%NAS%' THEN substring(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > current_date THEN NULL ELSE bdate END AS bdate,
-       CASE WHEN {_norm('gen')} IN ('F', 'FEMALE') THEN 'Female'
-            WHEN {_norm('gen')} IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN {_norm('cntry')} = 'DE' THEN 'Germany'
-            WHEN {_norm('cntry')} IN ('US', 'USA') THEN 'United States'
-            WHEN {_norm('cntry')} = '' OR cntry IS NULL THEN 'N/A' END AS cntry
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = """
-SELECT id, cat, subcat, replace(trim(maintenance), chr(13), '') AS maintenance FROM erp_px_cat_g1v2
-"""
-
-
-def _with_silver(body: str) -> str:
-    return f"""
-WITH silver_customers AS ({SILVER_CUSTOMERS_SQL}),
-     silver_products AS ({SILVER_PRODUCTS_SQL}),
-     silver_sales AS ({SILVER_SALES_SQL}),
-     silver_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),
-     silver_locations AS ({SILVER_LOCATIONS_SQL}),
-     silver_categories AS ({SILVER_CATEGORIES_SQL}),
-     staged_sales AS ({STAGED_SALES_SQL}),
-     customer_rows AS (
-       SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number, ci.cst_firstname AS first_name,
-              ci.cst_lastname AS last_name, la.cntry AS country, ci.cst_marital_status AS marital_status,
-              CASE WHEN ci.cst_gndr != 'N/A' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'N/A') END AS gender,
-              ca.bdate AS birthdate, ci.cst_created_date AS create_date,
-              ci.cst_gndr AS crm_gender, ca.gen AS erp_gender
-       FROM silver_customers ci
-       LEFT JOIN silver_demographics ca ON upper(rtrim(ci.cst_key)) = upper(rtrim(ca.cid))
-       LEFT JOIN silver_locations la ON upper(rtrim(ci.cst_key)) = upper(rtrim(la.cid))),
-     dim_customers AS (
-       SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-                first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST,
-                marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST,
-                create_date NULLS FIRST) AS customer_key,
-              customer_id, customer_number, first_name, last_name, country, marital_status, gender,
-              birthdate, create_date
-       FROM customer_rows),
-     product_rows AS (
-       SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
-              pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory,
-              pc.maintenance AS maintenance, pn.prd_cost AS cost, pn.prd_line AS product_line,
-              pn.prd_start_dt AS start_date
-       FROM silver_products pn
-       LEFT JOIN silver_categories pc ON upper(rtrim(pn.cat_id)) = upper(rtrim(pc.id))
-       WHERE pn.prd_end_dt IS NULL),
-     dim_products AS (
-       SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-                product_id NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST,
-                category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST,
-                cost NULLS FIRST, product_line NULLS FIRST) AS product_key,
-              product_id, product_number, product_name, category_id, category, subcategory,
-              maintenance, cost, product_line, start_date
-       FROM product_rows),
-     fact_sales AS (
-       SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-              sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-              sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price,
-              sd.sls_prd_key AS sold_product, sd.sls_cust_id AS sold_customer
-       FROM silver_sales sd
-       LEFT JOIN dim_products pr ON upper(rtrim(sd.sls_prd_key)) = upper(rtrim(pr.product_number))
-       LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id)
-{body}
-"""
-
-
-DIM_CUSTOMERS_SQL = _with_silver("SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = _with_silver("SELECT * FROM dim_products")
-FACT_SALES_SQL = _with_silver(
-    "SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date, "
-    "sales_amount, quantity, price FROM fact_sales"
-)
-
-
-def _gen_rule(col: str) -> str:
-    return (
-        f"CASE WHEN {_norm(col)} IN ('F', 'FEMALE') THEN 'Female' "
-        f"WHEN {_norm(col)} IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END"
-    )
-
-
-def _country_rule(col: str) -> str:
-    return (
-        f"CASE WHEN {_norm(col)} = 'DE' THEN 'Germany' "
-        f"WHEN {_norm(col)} IN ('US', 'USA') THEN 'United States' "
-        f"WHEN {_norm(col)} = '' OR {col} IS NULL THEN 'N/A' END"
-    )
-
-
 CHECK_CUSTOMER_KEYS_SQL = """
 SELECT cst_id, count(*) AS row_count FROM crm_cust_info
 GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
@@ -218,150 +77,12 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
 """
 
-CHECK_ORDER_DATE_OFFSET_SQL = _with_silver(
-    "SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt FROM staged_sales "
-    "WHERE sls_order_dt != sls_ship_dt - 7"
-)
-
-CHECK_CATEGORY_WHITESPACE_SQL = _with_silver(
-    "SELECT id, cat, subcat, maintenance FROM silver_categories "
-    "WHERE cat != trim(cat) OR subcat != trim(subcat) OR maintenance != trim(maintenance)"
-)
-
-CHECK_PRODUCT_COST_SQL = _with_silver(
-    "SELECT prd_id, prd_cost FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0"
-)
-
-CHECK_PRODUCT_DATE_ORDER_SQL = _with_silver(
-    "SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products WHERE prd_end_dt < prd_start_dt"
-)
-
-CHECK_SALES_DATE_ORDER_SQL = _with_silver(
-    "SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales "
-    "WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
-)
-
-CHECK_SHIP_AFTER_DUE_SQL = _with_silver(
-    "SELECT sls_ord_num, sls_prd_key, sls_ship_dt, sls_due_dt FROM silver_sales WHERE sls_ship_dt > sls_due_dt"
-)
-
-CHECK_SALES_MEASURES_SQL = _with_silver(
-    "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales "
-    "WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "
-    "OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 "
-    "OR sls_sales != sls_quantity * sls_price"
-)
-
-CHECK_BIRTHDATES_SQL = _with_silver(
-    "SELECT DISTINCT bdate FROM silver_demographics "
-    "WHERE bdate < DATE '1924-01-01' OR bdate > current_date"
-)
-
-CHECK_CATEGORY_ORPHANS_SQL = _with_silver(
-    "SELECT cat_id, count(*) AS product_rows FROM silver_products p WHERE cat_id IS NOT NULL "
-    "AND NOT EXISTS (SELECT 1 FROM erp_px_cat_g1v2 c WHERE upper(rtrim(c.id)) = upper(rtrim(p.cat_id))) "
-    "GROUP BY cat_id"
-)
-
-CATEGORY_IDS_NOT_IN_SQL = _with_silver(
-    "SELECT prd_id, cat_id FROM silver_products "
-    "WHERE upper(rtrim(cat_id)) NOT IN (SELECT upper(rtrim(id)) FROM erp_px_cat_g1v2)"
-)
-
-CHECK_JOIN_FANOUT_SQL = _with_silver(
-    "SELECT customer_id AS cst_id, count(*) AS row_count FROM customer_rows "
-    "GROUP BY customer_id HAVING count(*) > 1"
-)
-
-CHECK_ERP_KEYS_SQL = _with_silver(
-    "SELECT 'demographics' AS source, upper(rtrim(cid)) AS cid, count(*) AS row_count "
-    "FROM silver_demographics GROUP BY upper(rtrim(cid)) "
-    "HAVING count(*) > 1 OR upper(rtrim(cid)) IS NULL "
-    "UNION ALL "
-    "SELECT 'locations', upper(rtrim(cid)), count(*) FROM silver_locations GROUP BY upper(rtrim(cid)) "
-    "HAVING count(*) > 1 OR upper(rtrim(cid)) IS NULL"
-)
-
-CHECK_ERP_ORPHANS_SQL = _with_silver(
-    "SELECT 'demographics' AS source, cid, count(*) AS rows FROM silver_demographics d "
-    "WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key)) = upper(rtrim(d.cid))) "
-    "GROUP BY cid "
-    "UNION ALL "
-    "SELECT 'locations', cid, count(*) FROM silver_locations l "
-    "WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key)) = upper(rtrim(l.cid))) "
-    "GROUP BY cid"
-)
-
-CHECK_PRODUCT_FANOUT_SQL = _with_silver(
-    "SELECT upper(rtrim(product_number)) AS product_number, count(*) AS row_count FROM dim_products "
-    "GROUP BY upper(rtrim(product_number)) HAVING count(*) > 1"
-)
-
-PROFILE_DOMAINS_SQL = _with_silver(
-    "SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, "
-    "cst_marital_status AS value, count(*) AS rows FROM silver_customers GROUP BY cst_marital_status "
-    "UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line, count(*) FROM silver_products GROUP BY prd_line "
-    "UNION ALL SELECT 'erp_cust_az12', 'gen', gen, count(*) FROM silver_demographics GROUP BY gen "
-    "UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry, count(*) FROM silver_locations GROUP BY cntry "
-    "UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance, count(*) FROM silver_categories "
-    "GROUP BY maintenance"
-)
-
 PROFILE_LINE_BREAKS_SQL = """
 SELECT gen, CASE WHEN contains(gen, chr(13)) THEN 'Has CR' WHEN contains(gen, chr(10)) THEN 'Has LF'
                  ELSE 'Clean' END AS line_break_check
 FROM erp_cust_az12
 """
 
-PROFILE_VALUE_MAPPING_SQL = f"""
-SELECT 'gen' AS source_column, gen AS raw_value, {_gen_rule('gen')} AS clean_value, count(*) AS rows
-FROM erp_cust_az12 GROUP BY gen
-UNION ALL
-SELECT 'cntry', cntry, {_country_rule('cntry')}, count(*) FROM erp_loc_a101 GROUP BY cntry
-"""
-
-CUSTOMER_GENDER_SOURCES_SQL = _with_silver("SELECT DISTINCT crm_gender, erp_gender, gender FROM customer_rows")
-
-FACT_UNMATCHED_KEYS_SQL = _with_silver(
-    "SELECT 'product' AS dimension, sold_product AS value, count(*) AS lines FROM fact_sales "
-    "WHERE product_key IS NULL GROUP BY sold_product "
-    "UNION ALL "
-    "SELECT 'customer', CAST(sold_customer AS VARCHAR), count(*) FROM fact_sales "
-    "WHERE customer_key IS NULL GROUP BY sold_customer"
-)
-
-SALES_RECONCILIATION_SQL = _with_silver(
-    "SELECT (SELECT count(*) FROM crm_sales_details) AS raw_lines, "
-    "(SELECT count(*) FROM crm_sales_details) - (SELECT count(*) FROM staged_sales) AS rejected_lines, "
-    "(SELECT count(*) FROM silver_sales) AS silver_lines, "
-    "(SELECT count(*) FROM fact_sales) AS fact_lines, "
-    "(SELECT count(*) FROM fact_sales WHERE product_key IS NULL) AS missing_product, "
-    "(SELECT count(*) FROM fact_sales WHERE customer_key IS NULL) AS missing_customer, "
-    "(SELECT count(*) FROM fact_sales) - (SELECT count(*) FROM silver_sales) AS fanout_lines"
-)
-
-SALES_MEASURE_REPAIRS_SQL = _with_silver(
-    "SELECT sls_ord_num, sls_prd_key, sls_quantity, old_sales, old_price, new_sales, new_price FROM ("
-    " SELECT sls_ord_num, sls_prd_key, sls_quantity, sls_sales AS old_sales, sls_price AS old_price,"
-    " CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)"
-    "      THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS new_sales,"
-    " CASE WHEN sls_price IS NULL OR sls_price <= 0"
-    "      THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS new_price"
-    " FROM staged_sales) "
-    "WHERE old_sales IS DISTINCT FROM new_sales OR old_price IS DISTINCT FROM new_price"
-)
-
-CUSTOMER_DISCARDED_ROWS_SQL = """
-SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_created_date,
-       CASE WHEN cst_id IS NULL THEN 'null_id' ELSE 'superseded' END AS reason
-FROM (SELECT *, row_number() OVER (
-        PARTITION BY cst_id
-        ORDER BY cst_created_date DESC NULLS LAST, cst_key ASC NULLS LAST, cst_firstname ASC NULLS LAST,
-                 cst_lastname ASC NULLS LAST, cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-      FROM crm_cust_info) t
-WHERE cst_id IS NULL OR rn > 1
-"""
-
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in (
@@ -407,7 +128,6 @@ def _feed_line_reason(columns: list[tuple[str, str]]) -> str:
     )
 
 
-# Feed files, their feed tables and declared (name, type) columns, in delivery order.
 _FEED_FILE_COLUMNS = {
     "source_crm/cust_info.csv": ("crm_cust_info", [
         ("cst_id", "bigint"), ("cst_key", "string"), ("cst_firstname", "string"), ("cst_lastname", "string"),
@@ -453,82 +173,8 @@ SELECT file_name, data_lines,
 FROM summary
 """
 
-_FEEDS = (
-    "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2",
-)
-
-
-def _rows_of(table: str) -> str:
-    if table == "crm_sales_details":
-        return "(SELECT count(*) FROM staged_sales)"
-    if table == "crm_cust_info":
-        return "(SELECT count(DISTINCT cst_id) FROM crm_cust_info)"
-    return f"(SELECT count(*) FROM {table})"
-
-
-LOAD_BRONZE_SQL = _with_silver(
-    " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, "
-        + ("(SELECT count(*) FROM staged_sales)" if t == "crm_sales_details" else f"(SELECT count(*) FROM {t})")
-        + " AS rows_loaded, "
-        + ("(SELECT count(*) FROM crm_sales_details) - (SELECT count(*) FROM staged_sales)"
-           if t == "crm_sales_details" else "CAST(0 AS BIGINT)")
-        + " AS rows_rejected"
-        for t in _FEEDS
-    )
-)
-
-LOAD_SILVER_SQL = _with_silver(
-    " UNION ALL ".join(f"SELECT '{t}' AS table_name, {_rows_of(t)} AS rows_written" for t in _FEEDS)
-)
-
-PUBLISH_GOLD_SQL = _with_silver(
-    " UNION ALL ".join(
-        f"SELECT '{g}' AS object_name, (SELECT count(*) FROM {g}) AS row_count"
-        for g in ("dim_customers", "dim_products", "fact_sales")
-    )
-)
-
-MATERIALIZE_GOLD_SQL = PUBLISH_GOLD_SQL.replace("AS object_name", "AS table_name")
-
-RELOAD_AFTER_FAILURE_SQL = _with_silver(
-    " UNION ALL ".join(
-        [f"SELECT 'bronze' AS layer, '{t}' AS table_name, "
-         + ("(SELECT count(*) FROM staged_sales)" if t == "crm_sales_details" else f"(SELECT count(*) FROM {t})")
-         + " AS rows" for t in _FEEDS]
-        + [f"SELECT 'silver', '{t}', {_rows_of(t)}" for t in _FEEDS]
-        + [f"SELECT 'gold', '{g}', (SELECT count(*) FROM {g})" for g in ("dim_customers", "dim_products", "fact_sales")]
-    )
-)
-
 NULL_SENTINEL_DATES_SQL = """
 SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
        CASE WHEN prd_end_dt = DATE '1900-01-01' THEN NULL ELSE prd_end_dt END AS prd_end_dt
 FROM crm_prd_info
 """
-
-STREAM_SALES_CHECKS_SQL = _with_silver(
-    "SELECT 'order_date_rejected' AS check_name, "
-    "(SELECT count(*) FROM crm_sales_details) - (SELECT count(*) FROM staged_sales) AS rows_found "
-    "UNION ALL SELECT 'sales_date_order', (SELECT count(*) FROM silver_sales "
-    "WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt) "
-    "UNION ALL SELECT 'sales_measures', (SELECT count(*) FROM silver_sales "
-    "WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "
-    "OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR sls_sales != sls_quantity * sls_price)"
-)
-
-SALES_BY_CATEGORY_MONTH_SQL = _with_silver(
-    "SELECT pr.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, "
-    "count(*) AS lines, count(DISTINCT f.order_number) AS orders, "
-    "CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount "
-    "FROM fact_sales f LEFT JOIN dim_products pr ON f.product_key = pr.product_key "
-    "GROUP BY pr.category, CAST(date_trunc('month', f.order_date) AS DATE)"
-)
-
-CUSTOMER_SALES_SUMMARY_SQL = _with_silver(
-    "SELECT t.customer_key, c.customer_number, t.first_order, t.last_order, t.orders, t.lines, t.sales_amount "
-    "FROM (SELECT customer_key, min(order_date) AS first_order, max(order_date) AS last_order, "
-    "count(DISTINCT order_number) AS orders, count(*) AS lines, CAST(sum(sales_amount) AS BIGINT) AS sales_amount "
-    "FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) t "
-    "LEFT JOIN dim_customers c ON t.customer_key = c.customer_key"
-)

@@ -13,14 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
-from stratum.operators.joins import hot_key_splits, hot_key_splits_by_column, salted_left_join
+from stratum.operators.joins import hot_keys, salted_left_join
 from stratum.operators.keys import dense_key
 
-# Buckets of the gold views' key numbering: customer-id ranges of this width, and
-# the start date with this many leading characters of the product number.
-CUSTOMER_ID_RANGE = 1 << 14
-PRODUCT_PREFIX = 4
-
 CUSTOMER_COLUMNS = [
     "customer_id", "customer_number", "first_name", "last_name", "country",
     "marital_status", "gender", "birthdate", "create_date",
@@ -47,10 +42,8 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     la = locations.select(match_key("cid").alias("__code"), F.col("cntry").alias("erp_cntry")).where(
         F.col("__code").isNotNull()
     )
-    with_demographics = salted_left_join(ci, ca, "__code", splits={}, right_splits=hot_key_splits(ca, "__code"))
-    with_locations = salted_left_join(
-        with_demographics, la, "__code", splits={}, right_splits=hot_key_splits(la, "__code")
-    )
+    with_demographics = salted_left_join(ci, ca, "__code", hot_keys(ca, "__code"), "right")
+    with_locations = salted_left_join(with_demographics, la, "__code", hot_keys(la, "__code"), "right")
     return with_locations.drop("__code")
 
 
@@ -110,19 +103,17 @@ def sales_with_keys(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """Silver sales with ``product_key`` and ``customer_key`` looked up (NULL on a miss).
 
     The sale's date plays no part: every sale maps to the current product version.
-    Several matching dimension rows multiply the sale. Both lookups split hot keys,
-    counted for both key columns in one pass over the sales lines.
+    Several matching dimension rows multiply the sale. Both lookups split hot keys.
     """
     probe = sales.withColumn("__prd", match_key("sls_prd_key"))
-    hot = hot_key_splits_by_column(probe, ["__prd", "sls_cust_id"])
     product_lookup = products.select(match_key("product_number").alias("__prd"), "product_key").where(
         F.col("__prd").isNotNull()
     )
-    with_product = salted_left_join(probe, product_lookup, "__prd", splits=hot["__prd"]).drop("__prd")
+    with_product = salted_left_join(probe, product_lookup, "__prd", hot_keys(probe, "__prd")).drop("__prd")
     customer_lookup = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key").where(
         F.col("sls_cust_id").isNotNull()
     )
-    return salted_left_join(with_product, customer_lookup, "sls_cust_id", splits=hot["sls_cust_id"])
+    return salted_left_join(with_product, customer_lookup, "sls_cust_id", hot_keys(sales, "sls_cust_id"))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

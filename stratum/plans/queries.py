@@ -22,7 +22,7 @@ from stratum.session import folder_tag, work_dir
 from stratum.sources.feed_files import classify_lines, rejected_lines
 from stratum.streaming import feeds as feed_stream
 from stratum.streaming import sales as sales_stream
-from stratum.sources.feeds import read_feed, read_feeds, read_table
+from stratum.sources.feeds import read_feed, read_feeds, read_table, stream_path
 from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import staged_sales
 
@@ -140,6 +140,21 @@ def check_sales_repeats(spark: SparkSession, feed_dir: str) -> DataFrame:
     return checks.sales_repeats(read_feed(spark, feed_dir, "crm_sales_details"))
 
 
+def check_customer_padding(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer codes, names, marital status and gender delivered with padding."""
+    return checks.customer_padding(read_feed(spark, feed_dir, "crm_cust_info"))
+
+
+def check_bronze_measures(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct inconsistent sales, quantity and price triples before the silver repair."""
+    return checks.sales_measures(staged_sales(read_feed(spark, feed_dir, "crm_sales_details")))
+
+
+def check_sales_sentinel_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Converted sales lines whose order date is a placeholder."""
+    return checks.sales_sentinel_dates(staged_sales(read_feed(spark, feed_dir, "crm_sales_details")))
+
+
 # Checks on the cleansed layer ---------------------------------------------------------
 
 
@@ -234,6 +249,11 @@ def profile_value_mapping(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.spelling_map(read_feed(spark, feed_dir, "erp_cust_az12"), read_feed(spark, feed_dir, "erp_loc_a101"))
 
 
+def profile_crm_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw CRM marital status, gender and product line codes beside their silver labels."""
+    return reports.crm_code_spellings(read_feed(spark, feed_dir, "crm_cust_info"), read_feed(spark, feed_dir, "crm_prd_info"))
+
+
 def customer_gender_sources(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How CRM and ERP gender values combine into the gold gender."""
     s = _silver(spark, feed_dir)
@@ -243,8 +263,9 @@ def customer_gender_sources(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_unmatched_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fact lines whose product or customer found no dimension row, by delivered value."""
     s = _silver(spark, feed_dir)
-    g = gold_frames(s)
-    return reports.unmatched_keys(gold.sales_with_keys(s["crm_sales_details"], g.dim_products, g.dim_customers))
+    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return reports.unmatched_keys(gold.sales_with_keys(s["crm_sales_details"], products, customers))
 
 
 def sales_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -357,6 +378,15 @@ def load_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     return wh.load_log().where(F.col("run_id") == F.lit(run.run_id))
 
 
+def load_durations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load bronze and silver and report how long each layer took in total."""
+    wh = warehouse_for(spark, feed_dir)
+    run = jobs.Run.start()
+    jobs.load_bronze(wh, read_feeds(spark, feed_dir), run)
+    jobs.load_silver(wh, run)
+    return jobs.load_durations(wh, run)
+
+
 def silver_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load bronze and silver, then run the sixteen silver quality checks."""
     wh = warehouse_for(spark, feed_dir)
@@ -399,11 +429,17 @@ def silver_customers_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def csv_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Parse the delivered feed files into typed landing tables; one result row per file."""
+    """Parse the delivered feed files into the bronze tables; one result row per file."""
     wh = warehouse_for(spark, feed_dir, "files")
     return jobs.load_feed_files(wh, read_table(spark, feed_dir, "feed_lines"))
 
 
+def warehouse_from_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build the whole warehouse from the delivered feed files; return the gold sales fact."""
+    wh = warehouse_for(spark, feed_dir, "from_files")
+    return jobs.warehouse_from_files(wh, read_table(spark, feed_dir, "feed_lines"))
+
+
 def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every delivered feed line the file loader rejects, with the reason."""
     return rejected_lines(classify_lines(read_table(spark, feed_dir, "feed_lines")))
@@ -414,7 +450,7 @@ def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # Layout version of the streaming outputs. Progress and outputs of a streaming job
 # belong together; a changed layout gets a new folder instead of resuming old state.
-STREAM_LAYOUT = "layout-3"
+STREAM_LAYOUT = "layout-5"
 
 
 def _stream_root(spark: SparkSession, feed_dir: str) -> str:
@@ -426,7 +462,7 @@ def _stream_root(spark: SparkSession, feed_dir: str) -> str:
 def stream_sales_to_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream delivered sales lines into an append-only silver sales folder; return its rows."""
     root = _stream_root(spark, feed_dir)
-    lines = sales_stream.sales_lines(spark, feed_dir, "crm_sales_details.parquet")
+    lines = sales_stream.sales_lines(spark, stream_path(feed_dir, "crm_sales_details"))
     sales_stream.stream_to_silver(lines, f"{root}/silver_sales/rows", f"{root}/silver_sales/progress")
     return spark.read.parquet(f"{root}/silver_sales/rows")
 
@@ -435,7 +471,7 @@ def stream_sales_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Running counts of sales quality problems over streamed sales lines."""
     root = _stream_root(spark, feed_dir)
     counts = sales_stream.CountsFolder(spark, f"{root}/sales_checks/counts")
-    lines = sales_stream.sales_lines(spark, feed_dir, "crm_sales_details.parquet")
+    lines = sales_stream.sales_lines(spark, stream_path(feed_dir, "crm_sales_details"))
     sales_stream.stream_checks(lines, counts.publish, f"{root}/sales_checks/progress")
     return counts.latest()
 
@@ -443,6 +479,9 @@ def stream_sales_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load delivered feed files as they arrive; one result row per file."""
     root = _stream_root(spark, feed_dir)
-    ingest = feed_stream.FeedIngest(spark, f"{root}/feed_ingest")
-    ingest.run(feed_stream.feed_line_stream(spark, feed_dir, "feed_lines.parquet"), f"{root}/feed_ingest/progress")
+    # The parts of a stored table come in no order: any of them may still add to a file.
+    any_order = _dt.timedelta(days=36_500)
+    ingest = feed_stream.FeedIngest(spark, f"{root}/feed_ingest", allowed_lateness=any_order)
+    ingest.run(feed_stream.feed_line_stream(spark, stream_path(feed_dir, "feed_lines")), f"{root}/feed_ingest/progress")
+    ingest.drain()  # the table is all there is
     return ingest.results()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.measures import repaired_price, repaired_sales
-from stratum.functions.text import decode_synonyms, line_break_label, match_key, standardize_country
+from stratum.functions.text import decode_codes, decode_synonyms, line_break_label, match_key, standardize_country
 from stratum.operators.keys import latest_per_key
 from stratum.operators.profiling import column_profile, heavy_hitters, value_counts, value_mapping
 from stratum.plans import silver as silver_rules
@@ -77,19 +77,31 @@ def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
 
 def unmatched_keys(sales_with_keys: DataFrame) -> DataFrame:
     """Fact rows whose product or customer found no dimension row, by delivered value."""
-    product = (
-        sales_with_keys.where(F.col("product_key").isNull())
-        .groupBy(F.col("sls_prd_key").alias("value"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.lit("product").alias("dimension"), "value", "lines")
+    misses = F.array(
+        F.when(F.col("product_key").isNull(), F.struct(F.lit("product").alias("dimension"), F.col("sls_prd_key").alias("value"))),
+        F.when(
+            F.col("customer_key").isNull(),
+            F.struct(F.lit("customer").alias("dimension"), F.col("sls_cust_id").cast("string").alias("value")),
+        ),
     )
-    customer = (
-        sales_with_keys.where(F.col("customer_key").isNull())
-        .groupBy(F.col("sls_cust_id").cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.lit("customer").alias("dimension"), "value", "lines")
-    )
-    return product.unionByName(customer)
+    missed = sales_with_keys.select(F.explode(F.array_compact(misses)).alias("miss")).select("miss.*")
+    return missed.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def crm_code_spellings(raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Each raw marital status, gender and product line code beside its silver label."""
+    codes = [
+        (raw_customers, "cst_marital_status", silver_rules.MARITAL_STATUS),
+        (raw_customers, "cst_gndr", silver_rules.CRM_GENDER),
+        (raw_products, "prd_line", silver_rules.PRODUCT_LINE),
+    ]
+    parts = [
+        value_mapping(df, column, decode_codes("raw_value", labels)).select(
+            F.lit(column).alias("source_column"), "raw_value", "clean_value", "rows"
+        )
+        for df, column, labels in codes
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def reconciliation(raw_sales: DataFrame, staged: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Warehouse storage: layers as catalog namespaces, tables replaced all at once.
 
-Each layer (landing, bronze, silver, gold, audit) is a catalog database whose files
+Each layer (bronze, silver, star, gold, audit) is a catalog database whose files
 live under the warehouse root, a folder every executor can reach. A table is
 replaced by writing the new rows to a fresh version folder and then pointing the
 catalog entry at it in one metadata step. Until that step, readers see the complete
@@ -15,6 +15,7 @@ receive new files with ``INSERT INTO``.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from stratum.sources.schemas import LOAD_LOG, ddl
 
-LAYERS = ("landing", "bronze", "silver", "gold", "audit")
+LAYERS = ("bronze", "silver", "star", "gold", "audit")
 
 
 def new_run_id(now: _dt.datetime | None = None) -> str:
@@ -56,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.logging = threading.Lock()
 
     # Layers and names ---------------------------------------------------------------
 
@@ -108,8 +110,6 @@ class Warehouse:
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         rows = int(seen.get["rows"])
         full = self.name(layer, table)
-        if self.is_view(layer, table):
-            self.spark.sql(f"DROP VIEW {full}")
         if self.exists(layer, table) and self.read(layer, table).schema.simpleString() != schema.simpleString():
             # A changed column list cannot be switched in place; the new table replaces the old.
             self.spark.sql(f"DROP TABLE {full}")
@@ -139,7 +139,8 @@ class Warehouse:
             (e.run_id, e.layer, e.table_name, e.rows, e.status, e.error, e.started_at, float(e.seconds))
             for e in entries
         ]
-        self.append("audit", "load_log", self.spark.createDataFrame(rows, LOAD_LOG), LOAD_LOG)
+        with self.logging:  # loads that run side by side end one by one
+            self.append("audit", "load_log", self.spark.createDataFrame(rows, LOAD_LOG), LOAD_LOG)
 
     def load_log(self) -> DataFrame:
         return self.read("audit", "load_log")
@@ -159,5 +160,5 @@ class TimedLoad:
 
     def failed(self, error: BaseException) -> LogEntry:
         text = f"{type(error).__name__}: {error}"
-        return LogEntry(self.run_id, self.layer, self.table, None, "FAILED", text[:4000], self.started_at,
+        return LogEntry(self.run_id, self.layer, self.table, None, "FAILED", text, self.started_at,
                         time.monotonic() - self._t0)

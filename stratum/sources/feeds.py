@@ -11,25 +11,10 @@ def feed_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    A feed delivered as one file with one row group is read by a single task, and
-    every per-row rule fused into that scan would then run on one core. Such a
-    small input is redistributed round-robin over the default parallelism (a
-    shuffle of a few megabytes); an input with enough splits is left as it is, so
-    large deliveries never pay for an extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """One raw feed, read with its declared schema (columns outside it are not read)."""
     schema = FEEDS[name]
-    return spread(spark.read.schema(schema).parquet(feed_path(feed_dir, name)))
+    return spark.read.schema(schema).parquet(feed_path(feed_dir, name))
 
 
 def read_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
@@ -39,4 +24,12 @@ def read_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
 
 def read_table(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """Any delivered table of the folder as stored (e.g. the raw feed lines)."""
-    return spread(spark.read.parquet(feed_path(feed_dir, name)))
+    return spark.read.parquet(feed_path(feed_dir, name))
+
+
+def stream_path(feed_dir: str, name: str) -> str:
+    """A path under which a stream finds a table stored as one file or as a folder of parts.
+
+    A pattern that only the table's own name matches: streams take plain paths for folders.
+    """
+    return f"{feed_dir.rstrip('/')}/{name}.parque[t]"

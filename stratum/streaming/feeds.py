@@ -9,7 +9,7 @@ is complete:
 1. each micro-batch classifies its lines with the batch rules of
    ``stratum.sources.feed_files`` and stages them (``staged/seq=N``);
 2. a staged file is complete once a later arrival time has been seen (minus an
-   allowed lateness), or when the input is drained at the end of a run;
+   allowed lateness), or when ``drain`` says that no more input will come;
 3. complete files are finished in one step: their typed rows go to ``landing/<feed>``,
    rejected lines to ``rejects`` and one result row per file to ``files``.
 
@@ -90,7 +90,7 @@ class FeedIngest:
         self._finish(seq, attempt, drain=False)
 
     def drain(self) -> None:
-        """Finish every staged file, complete or not (end of input)."""
+        """Finish every staged file: call this only when no more input will come."""
         opened = self.steps.read("opened")
         if opened is None:
             return
@@ -134,7 +134,7 @@ class FeedIngest:
             pending.unpersist()
 
     def run(self, stream: DataFrame, progress: str) -> None:
-        """Process everything available, then finish the files still open."""
+        """Process everything available. Files that may still grow stay open; see ``drain``."""
         query = (
             stream.writeStream.option("checkpointLocation", progress)
             .foreachBatch(self.process)
@@ -142,7 +142,6 @@ class FeedIngest:
             .start()
         )
         query.awaitTermination()
-        self.drain()
 
     # Outputs ----------------------------------------------------------------------------
 

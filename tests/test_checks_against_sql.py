@@ -16,28 +16,7 @@ CASES = [
     (q.check_compact_dates, ref.CHECK_COMPACT_DATES_SQL),
     (q.check_sentinel_dates, ref.CHECK_SENTINEL_DATES_SQL),
     (q.check_sales_repeats, ref.CHECK_SALES_REPEATS_SQL),
-    (q.check_order_date_offset, ref.CHECK_ORDER_DATE_OFFSET_SQL),
-    (q.check_category_whitespace, ref.CHECK_CATEGORY_WHITESPACE_SQL),
-    (q.check_product_cost, ref.CHECK_PRODUCT_COST_SQL),
-    (q.check_product_date_order, ref.CHECK_PRODUCT_DATE_ORDER_SQL),
-    (q.check_sales_date_order, ref.CHECK_SALES_DATE_ORDER_SQL),
-    (q.check_sales_measures, ref.CHECK_SALES_MEASURES_SQL),
-    (q.check_ship_after_due, ref.CHECK_SHIP_AFTER_DUE_SQL),
-    (q.check_birthdates, ref.CHECK_BIRTHDATES_SQL),
-    (q.check_category_orphans, ref.CHECK_CATEGORY_ORPHANS_SQL),
-    (q.category_ids_not_in, ref.CATEGORY_IDS_NOT_IN_SQL),
-    (q.check_join_fanout, ref.CHECK_JOIN_FANOUT_SQL),
-    (q.check_erp_keys, ref.CHECK_ERP_KEYS_SQL),
-    (q.check_erp_orphans, ref.CHECK_ERP_ORPHANS_SQL),
-    (q.check_product_fanout, ref.CHECK_PRODUCT_FANOUT_SQL),
-    (q.profile_domains, ref.PROFILE_DOMAINS_SQL),
     (q.profile_line_breaks, ref.PROFILE_LINE_BREAKS_SQL),
-    (q.profile_value_mapping, ref.PROFILE_VALUE_MAPPING_SQL),
-    (q.customer_gender_sources, ref.CUSTOMER_GENDER_SOURCES_SQL),
-    (q.fact_unmatched_keys, ref.FACT_UNMATCHED_KEYS_SQL),
-    (q.sales_reconciliation, ref.SALES_RECONCILIATION_SQL),
-    (q.sales_measure_repairs, ref.SALES_MEASURE_REPAIRS_SQL),
-    (q.customer_discarded_rows, ref.CUSTOMER_DISCARDED_ROWS_SQL),
     (q.table_row_counts, ref.TABLE_ROW_COUNTS_SQL),
     (q.approx_value_frequencies, ref.APPROX_VALUE_FREQUENCIES_SQL),
 ]

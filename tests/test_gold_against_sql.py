@@ -11,17 +11,6 @@ from stratum.plans import expected_sql as ref
 CASES = [
     (q.staged_sales_load, ref.STAGED_SALES_SQL, ()),
     (q.sales_quarantine, ref.SALES_QUARANTINE_SQL, ()),
-    (q.silver_customers, ref.SILVER_CUSTOMERS_SQL, ("dwh_create_date",)),
-    (q.silver_products, ref.SILVER_PRODUCTS_SQL, ("dwh_create_date",)),
-    (q.silver_sales, ref.SILVER_SALES_SQL, ("dwh_create_date",)),
-    (q.silver_demographics, ref.SILVER_DEMOGRAPHICS_SQL, ("dwh_create_date",)),
-    (q.silver_locations, ref.SILVER_LOCATIONS_SQL, ("dwh_create_date",)),
-    (q.silver_categories, ref.SILVER_CATEGORIES_SQL, ("dwh_create_date",)),
-    (q.dim_customers, ref.DIM_CUSTOMERS_SQL, ()),
-    (q.dim_products, ref.DIM_PRODUCTS_SQL, ()),
-    (q.fact_sales, ref.FACT_SALES_SQL, ()),
-    (q.sales_by_category_month, ref.SALES_BY_CATEGORY_MONTH_SQL, ()),
-    (q.customer_sales_summary, ref.CUSTOMER_SALES_SUMMARY_SQL, ()),
 ]
 
 

@@ -112,11 +112,52 @@ def test_materialized_fact_keys_exist_in_stored_dimensions(loaded):
         assert missing == 0
         n = keys.count()
         assert keys.agg(F.min(key), F.max(key), F.countDistinct(key)).first() == (1, n, n)
-    # Publishing again turns the stored tables back into views.
-    jobs.publish_gold(wh)
+    # The published names are views at all times; only what they show is replaced.
     assert wh.is_view("gold", "fact_sales")
 
 
+def test_a_long_error_is_logged_whole(spark):
+    wh = _warehouse(spark, "long_error")
+    wh.create_layers()
+    # Made-up failure with a text of 6,000 characters.
+    def fail():
+        raise ValueError("x" * 6000)
+    run = jobs.Run.start(CLOCK)
+    with pytest.raises(ValueError):
+        jobs._load_tables(wh, run, "bronze", [("t", fail)])
+    assert wh.load_log().first()["error"] == "ValueError: " + "x" * 6000
+
+
+def test_files_on_disk_reach_the_gold_fact(spark):
+    """Made-up delivery: one customer, one product, two good sales lines and two bad ones."""
+    from pathlib import Path
+
+    from stratum.sources.text_files import read_delivered_files
+
+    root = Path(tempfile.mkdtemp(prefix="delivery-"))
+    files = {
+        "source_crm/cust_info.csv": ["id,key,first,last,marital,gender,created", "7,CU7, Ann ,Li,M,F,2020-01-02"],
+        "source_crm/prd_info.csv": ["id,key,name,cost,line,start,end", "1,AA-BB-P1,Bike,5,M ,2019-01-01,"],
+        "source_crm/sales_details.csv": [
+            "ord,prd,cust,order,ship,due,sales,qty,price", "SO1,P1,7,20200105,20200112,20200120,10,2,5",
+            "SO2,P9,8,20200105,20200112,20200120,,3,4", "SO3,P1,7,0,20200112,20200120,10,2,5", "SO4,P1",
+        ],
+        "source_erp/px_cat_g1v2.csv": ["id,cat,subcat,maintenance", "AA_BB,Bikes,Road,Yes"],
+    }
+    for name, lines in files.items():
+        (root / "drop_1" / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / "drop_1" / name).write_text("\r\n".join(lines) + "\r\n")
+    wh = _warehouse(spark, "files")
+    fact = jobs.warehouse_from_files(wh, read_delivered_files(spark, str(root)), jobs.Run.start(CLOCK))
+    order, ship, due = dt.date(2020, 1, 5), dt.date(2020, 1, 12), dt.date(2020, 1, 20)
+    assert sorted(tuple(r) for r in fact.collect()) == [
+        ("SO1", 1, 1, order, ship, due, 10, 2, 5), ("SO2", None, None, order, ship, due, 12, 3, 4),
+    ]
+    assert [r["sls_ord_num"] for r in wh.read("bronze", jobs.QUARANTINE_TABLE).collect()] == ["SO3"]
+    assert [r["reason"] for r in wh.read("audit", "feed_rejects").collect()] == ["field_count"]
+    assert wh.read("bronze", "erp_loc_a101").count() == 0
+
+
 def test_null_sentinel_dates_is_idempotent(loaded):
     wh, feeds, _, _, _ = loaded
     first = jobs.null_sentinel_dates(wh).collect()
@@ -174,19 +215,6 @@ def test_replace_switches_versions_and_columns(spark):
     assert wh.read("bronze", "t").columns == ["id", "v", "w"]
 
 
-def test_view_buckets_shrink_until_buckets_fit(loaded):
-    wh, _, _, _, _ = loaded
-    assert jobs.view_buckets(wh) == (jobs.CUSTOMER_RANGE_WIDTHS[0], jobs.PRODUCT_PREFIXES[0])
-    width, prefix = jobs.view_buckets(wh, max_rows=1)
-    assert width < jobs.CUSTOMER_RANGE_WIDTHS[0] and prefix in jobs.PRODUCT_PREFIXES
-    # The views stay correct at any granularity.
-    for name, sql in jobs.gold_view_sql(wh, width, prefix).items():
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.name('gold', name)} AS {sql}")
-    frames = gold_frames(jobs.silver_tables(wh)).frames()
-    for name, frame in frames.items():
-        assert norm_rows(wh.read("gold", name).collect()) == norm_rows(frame.collect())
-
-
 def test_quarantine_and_bronze_sales_account_for_every_line(loaded):
     wh, feeds, _, _, _ = loaded
     stored = jobs.store_quarantine(wh, feeds["crm_sales_details"])

@@ -9,10 +9,10 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import norm_rows
-from stratum.operators.joins import hot_key_splits_by_column, hot_keys, salted_left_join
+from stratum.operators.joins import hot_keys, salted_left_join
 from pyspark.sql import Window
 
-from stratum.operators.keys import dense_key, dense_key_by_buckets, next_in_key, prefix_bucket, range_bucket
+from stratum.operators.keys import dense_key, next_in_key
 from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows
 from stratum.plans import queries as q
 
@@ -40,8 +40,6 @@ def test_dense_key_matches_global_numbering_under_any_partitioning(spark):
     for parts in (1, 3, 17):
         df = base.repartition(parts)
         variants = [dense_key(df, "k", order), dense_key(df, "k", order, slots=5)]
-        variants += [dense_key_by_buckets(df, "k", order, b) for b in
-                     ([range_bucket("a", 64)], [F.col("a"), prefix_bucket("b", 1)])]
         for keyed in variants:
             got = keyed.collect()
             assert sorted(r["k"] for r in got) == list(range(1, len(rows) + 1))
@@ -81,30 +79,36 @@ def test_salted_join_equals_plain_join(spark):
     right = [("hot", 1), ("hot", 2), ("a", 3), ("b", 4), ("b", 5), (None, 6), ("zz", 7)]
     ldf = spark.createDataFrame(left, "k string, v int")
     rdf = spark.createDataFrame(right, "k string, w int")
-    plain = ldf.join(rdf, "k", "left").select("k", "v", "w")
-    hot = hot_keys(ldf, "k", min_rows=100, limit=2, rows_per_split=50)
-    assert hot.count() <= 2 and hot.where("k = 'hot'").first()["__splits"] > 1
-    salted = salted_left_join(ldf, rdf, "k", min_rows=100, limit=2, rows_per_split=50).select("k", "v", "w")
-    assert norm_rows(salted.collect()) == norm_rows(plain.collect())
-    both = hot_key_splits_by_column(ldf.withColumn("k2", F.col("v") % 2), ["k", "k2"], min_rows=100, limit=2,
-                                    rows_per_split=50)
-    assert "hot" in both["k"] and len(both["k"]) <= 2 and both["k"]["hot"] > 1 and set(both["k2"]) == {"0", "1"}
-    via_map = salted_left_join(ldf, rdf, "k", splits=both["k"]).select("k", "v", "w")
-    assert norm_rows(via_map.collect()) == norm_rows(plain.collect())
-    # Hot keys on the lookup side: one lookup key holds most lookup rows.
-    many = [("hot", 100 + i) for i in range(400)] + right
-    mdf = spark.createDataFrame(many, "k string, w int")
-    plain_many = ldf.join(mdf, "k", "left").select("k", "v", "w")
-    for lsplits in ({}, {"a": 3}):
-        both_sides = salted_left_join(ldf, mdf, "k", splits=lsplits, right_splits={"hot": 7, "b": 2})
-        assert norm_rows(both_sides.select("k", "v", "w").collect()) == norm_rows(plain_many.collect())
-    # No hot key at all: the plain path with NULL keys spread.
-    unsalted = salted_left_join(ldf, rdf, "k", splits={}).select("k", "v", "w")
-    assert norm_rows(unsalted.collect()) == norm_rows(plain.collect())
-    ids = spark.createDataFrame([(i % 3 if i % 7 else None, i) for i in range(500)], "k bigint, v int")
-    lookup = spark.createDataFrame([(0, 10), (1, 11), (1, 12)], "k bigint, w int")
-    salted_ids = salted_left_join(ids, lookup, "k", min_rows=50, rows_per_split=20).select("k", "v", "w")
-    assert norm_rows(salted_ids.collect()) == norm_rows(ids.join(lookup, "k", "left").select("k", "v", "w").collect())
+    many = spark.createDataFrame([("hot", 100 + i) for i in range(400)] + right, "k string, w int")
+    nothing = hot_keys(ldf.limit(0), "k")
+    assert nothing.count() == 0
+    for looked_up in (rdf, many):
+        plain = norm_rows(ldf.join(looked_up, "k", "left").select("k", "v", "w").collect())
+        for hot, side in (
+            (hot_keys(ldf, "k", 10), "left"), (hot_keys(looked_up, "k", 10), "right"), (nothing, "left"), (nothing, "right"),
+        ):
+            salted = salted_left_join(ldf, looked_up, "k", hot, side)
+            assert norm_rows(salted.select("k", "v", "w").collect()) == plain
+
+
+def test_every_hot_key_is_split(spark):
+    """Forty keys exceed a partition's share; the small ones do not."""
+    rows = spark.range(40 * 100).selectExpr("id % 40 k").union(spark.range(1000, 1100).toDF("k"))
+    hot = {r["k"]: r["__splits"] for r in hot_keys(rows, "k", 50).collect()}
+    assert hot == {k: 2 for k in range(40)}
+
+
+def test_pieces_and_keys_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(i % 7, f"v{i % 50}") for i in range(600)]
+    lookup = spark.createDataFrame([(i, i) for i in range(7)], "k bigint, w int")
+    seen = []
+    for turned in (rows, rows[::-1]):
+        df = spark.createDataFrame(turned, "k bigint, v string").repartition(3)
+        joined = salted_left_join(df, lookup, "k", hot_keys(df, "k", 20))
+        assert "rand(" not in joined._jdf.queryExecution().toString()
+        keyed = dense_key(df, "n", [F.col("k")], slots=4)
+        seen.append((norm_rows(joined.collect()), norm_rows(keyed.collect())))
+    assert seen[0] == seen[1]
 
 
 def test_checks_fire_on_violations(spark):

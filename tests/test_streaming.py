@@ -62,6 +62,7 @@ def test_feed_ingest_stream_equals_batch_and_skips_seen_files(spark, mid_dir):
     # The first file delivered again, as a new arrival: it must not load twice.
     lines.where(F.col("file_name") == files[0]).write.parquet(f"{work}/in/arrival_zz")
     ingest.run(feed_stream.feed_line_stream(spark, f"{work}/in/*", files_per_batch=1), f"{work}/progress")
+    ingest.drain()
     expected = file_results(lines, classify_lines(lines))
     assert norm_rows(ingest.results().collect()) == norm_rows(expected.collect())
     loaded = ingest.landing("crm_cust_info").count()
@@ -88,3 +89,26 @@ def test_step_store_shows_one_committed_attempt_per_step(spark):
     assert store.read("out").count() == 1
     assert store.read("out", current=(1, "b1")).count() == 3
     assert store.is_committed(0) and not store.is_committed(1)
+
+
+def test_a_file_may_arrive_over_two_runs(spark, mid_dir):
+    work = tempfile.mkdtemp(prefix="stream-two-runs-")
+    lines = read_table(spark, mid_dir, "feed_lines").where(F.col("file_name").contains("loc_a101"))
+    for half in (0, 1):
+        lines.where(F.col("line_no") % 2 == half).write.parquet(f"{work}/in/part_{half}")
+        ingest = feed_stream.FeedIngest(spark, f"{work}/out")
+        ingest.run(feed_stream.feed_line_stream(spark, f"{work}/in/*"), f"{work}/progress")
+    ingest.drain()
+    expected = file_results(lines, classify_lines(lines))
+    assert norm_rows(ingest.results().collect()) == norm_rows(expected.collect())
+
+
+def test_tables_stored_as_folders_of_parts(spark, small_dir):
+    from stratum.plans import queries as q
+
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("crm_sales_details", "feed_lines"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for query in (q.stream_sales_to_silver, q.stream_sales_checks, q.stream_feed_ingest):
+        whole, parts = (query(spark, d).drop("dwh_create_date").collect() for d in (small_dir, folder))
+        assert whole and norm_rows(whole) == norm_rows(parts)
