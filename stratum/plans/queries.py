@@ -450,7 +450,7 @@ def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # Layout version of the streaming outputs. Progress and outputs of a streaming job
 # belong together; a changed layout gets a new folder instead of resuming old state.
-STREAM_LAYOUT = "layout-5"
+STREAM_LAYOUT = "layout-6"
 
 
 def _stream_root(spark: SparkSession, feed_dir: str) -> str:

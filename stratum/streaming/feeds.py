@@ -10,7 +10,7 @@ is complete:
    ``stratum.sources.feed_files`` and stages them (``staged/seq=N``);
 2. a staged file is complete once a later arrival time has been seen (minus an
    allowed lateness), or when ``drain`` says that no more input will come;
-3. complete files are finished in one step: their typed rows go to ``landing/<feed>``,
+3. complete files are finished in one step: their typed rows go to ``bronze/<feed>``,
    rejected lines to ``rejects`` and one result row per file to ``files``.
 
 Outputs are kept per step attempt and become visible only when the step commits
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import FEED_NAMES
+from stratum.sources.staged import quarantined_sales, staged_sales
 from stratum.streaming.steps import StepStore
 
 LINE_SCHEMA = T.StructType(
@@ -126,7 +127,11 @@ class FeedIngest:
         try:
             results = file_results(files.select("file_name"), pending, self.max_errors).persist()
             for feed in FEED_NAMES:
-                self.steps.write(f"landing/{feed}", typed_rows(pending, results, feed), seq, attempt)
+                rows = typed_rows(pending, results, feed)
+                if feed == "crm_sales_details":
+                    self.steps.write("quarantine", quarantined_sales(rows), seq, attempt)
+                    rows = staged_sales(rows)
+                self.steps.write(f"bronze/{feed}", rows, seq, attempt)
             self.steps.write("rejects", rejected_lines(pending), seq, attempt)
             self.steps.write("files", results, seq, attempt)
             results.unpersist()
@@ -154,8 +159,12 @@ class FeedIngest:
     def results(self) -> DataFrame:
         return self._output("files")
 
-    def landing(self, feed: str) -> DataFrame:
-        return self._output(f"landing/{feed}")
+    def bronze(self, feed: str) -> DataFrame:
+        return self._output(f"bronze/{feed}")
+
+    def quarantine(self) -> DataFrame:
+        """Sales lines with an invalid order date, with the reason."""
+        return self._output("quarantine")
 
     def rejects(self) -> DataFrame:
         return self._output("rejects")

@@ -65,7 +65,9 @@ def test_feed_ingest_stream_equals_batch_and_skips_seen_files(spark, mid_dir):
     ingest.drain()
     expected = file_results(lines, classify_lines(lines))
     assert norm_rows(ingest.results().collect()) == norm_rows(expected.collect())
-    loaded = ingest.landing("crm_cust_info").count()
+    loaded = ingest.bronze("crm_cust_info").count()
+    sales = expected.where(F.col("file_name").contains("sales_details")).agg(F.sum("loaded_rows")).first()[0]
+    assert ingest.bronze("crm_sales_details").count() + ingest.quarantine().count() == sales
     expected_cust = expected.where(F.col("file_name").contains("cust_info")).agg(F.sum("loaded_rows")).first()[0]
     assert loaded == expected_cust
 
