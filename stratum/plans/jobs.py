@@ -304,29 +304,30 @@ def null_sentinel_dates(wh: Warehouse, values=DEFAULT_SENTINELS, run: Run | None
     return wh.read("bronze", "crm_prd_info")
 
 
+# Parts in which the merged customer table is stored; fixed when a table is created.
+CUSTOMER_BUCKETS = 16
+
+
 def upsert_customers(wh: Warehouse, delivery: DataFrame, load_ts: _dt.datetime, table: str = "customers_current") -> int:
     """Merge one customer delivery into ``silver.<table>`` by customer id.
 
     The stored table keeps the winning delivered row per id plus the load time of
     the delivery that wrote it. Within the delivery the best row per id is chosen;
     it replaces the stored row only when it ranks higher (newer date, then the
-    tie-break), and new ids are inserted. Stored rows of ids absent from the delivery
-    are carried over unchanged. Returns the number of stored rows.
+    tie-break), and new ids are inserted. The table is stored in buckets of the id, and
+    only buckets with delivered ids are read and written anew. Returns the rows written.
     """
     order = silver.customer_order()
-    best = latest_per_key(delivery, ["cst_id"], order).select(
-        *delivery.columns, F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date"), F.lit(1).alias("__new")
+    bucket = F.pmod(F.xxhash64("cst_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+    merged = latest_per_key(delivery, ["cst_id"], order).select(
+        *FEEDS["crm_cust_info"].names, F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date"), bucket.alias("bucket")
     )
     if wh.exists("silver", table):
-        stored = wh.read("silver", table).withColumn("__new", F.lit(0))
-        touched = stored.join(best.select("cst_id"), "cst_id", "left_semi")
-        untouched = stored.join(best.select("cst_id"), "cst_id", "left_anti")
-        resolved = latest_per_key(touched.unionByName(best), ["cst_id"], order + [F.col("__new").asc()])
-        merged = untouched.unionByName(resolved)
-    else:
-        merged = best
-    schema = T.StructType([*FEEDS["crm_cust_info"].fields, T.StructField("dwh_create_date", T.TimestampNTZType())])
-    return wh.replace("silver", table, merged.drop("__new"), schema)
+        touched = [r["bucket"] for r in merged.select("bucket").distinct().collect()]
+        stored = wh.read("silver", table).where(F.col("bucket").isin(touched)).withColumn("__new", F.lit(0))
+        both = stored.unionByName(merged.withColumn("__new", F.lit(1)))
+        merged = latest_per_key(both, ["cst_id"], order + [F.col("__new").asc()]).drop("__new")
+    return wh.replace_parts("silver", table, merged, "bucket")
 
 
 def cleansed_current_customers(wh: Warehouse, table: str = "customers_current") -> DataFrame:

@@ -11,11 +11,13 @@ once per call with ``RunClock.now()``; the underlying builders take them explici
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.plans import analytics, checks, gold, jobs, reports
+from stratum.plans import analytics, checks, gold, jobs, reports, sales_insights
+from stratum.plans.customer_keys import add_customer_keys, yearly_deliveries
 from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
@@ -322,6 +324,25 @@ def customer_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.customer_sales_summary(g.fact_sales, g.dim_customers)
 
 
+# Reports over the cleansed sales ---------------------------------------------------------
+
+
+def product_margins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Yearly product margins, each sale costed with the version in force on its order date."""
+    s = _silver(spark, feed_dir)
+    return sales_insights.product_margins(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return sales_insights.bought_together(_silver(spark, feed_dir)["crm_sales_details"])
+
+
+def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers in five segments by how recently, how often and for how much they buy."""
+    return sales_insights.customer_segments(_silver(spark, feed_dir)["crm_sales_details"])
+
+
 # Warehouse jobs ---------------------------------------------------------------------------
 
 
@@ -413,18 +434,25 @@ def silver_customers_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """
     wh = warehouse_for(spark, feed_dir, "upsert")
     wh.create_layers()
-    customers = read_feed(spark, feed_dir, "crm_cust_info")
-    year = F.year("cst_created_date")
-    years = sorted(r[0] for r in customers.select(year.alias("y")).where(F.col("y").isNotNull()).distinct().collect())
-    table = "customers_current"
-    if wh.exists("silver", table):
-        spark.sql(f"DROP TABLE {wh.name('silver', table)}")
-    for y in years:
-        jobs.upsert_customers(wh, customers.where(year == F.lit(y)), _dt.datetime.now(), table)
-    jobs.upsert_customers(wh, customers.where(F.col("cst_created_date").isNull()), _dt.datetime.now(), table)
+    table = f"customers_{uuid.uuid4().hex[:12]}"  # the history is merged from its start
+    for _, delivery in yearly_deliveries(read_feed(spark, feed_dir, "crm_cust_info")):
+        jobs.upsert_customers(wh, delivery, _dt.datetime.now(), table)
     return jobs.cleansed_current_customers(wh, table)
 
 
+def persistent_customer_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer keys that later deliveries never change, given delivery by delivery.
+
+    The deliveries are those of ``silver_customers_upsert``. Returns the stored keys.
+    """
+    wh = warehouse_for(spark, feed_dir, "keys")
+    wh.create_layers()
+    table = f"customer_keys_{uuid.uuid4().hex[:12]}"  # the history is numbered from its start
+    for year, delivery in yearly_deliveries(read_feed(spark, feed_dir, "crm_cust_info")):
+        add_customer_keys(wh, delivery, year, table)
+    return wh.read("star", table)
+
+
 # Delivered feed files ------------------------------------------------------------------
 
 

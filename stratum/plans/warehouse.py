@@ -120,6 +120,35 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {full} ({ddl(schema)}) USING parquet LOCATION '{version}'")
         return rows
 
+    def replace_parts(self, layer: str, table: str, df: DataFrame, part: str) -> int:
+        """Replace the parts of ``layer.table`` that ``df`` has rows of; returns the rows written.
+
+        ``part`` is the int column by which the table is stored. The rows go to a fresh
+        version folder, to which the catalog entry of each written part is then switched.
+        Other parts keep their files. A stop between two switches leaves every part either
+        old or new; running the same write again completes it.
+        """
+        full = self.name(layer, table)
+        version = f"{self.root}/{layer}/{table}/v={new_run_id()}"
+        seen = Observation(f"rows_{uuid.uuid4().hex}")
+        counted = df.select(*[c for c in df.columns if c != part], part).observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(version)
+        if not self.exists(layer, table):
+            self.spark.sql(
+                f"CREATE TABLE {full} ({ddl(counted.schema)}) USING parquet PARTITIONED BY ({part})"
+                f" LOCATION '{self.root}/{layer}/{table}'"
+            )
+        rows = int(seen.get["rows"])
+        if rows:
+            written = self.spark.read.parquet(version).select(part).distinct().collect()
+            known = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {full}").collect()}
+            for value in sorted(r[part] for r in written):
+                one, place = f"PARTITION ({part}={value})", f"LOCATION '{version}/{part}={value}'"
+                change = f"{one} SET {place}" if f"{part}={value}" in known else f"ADD {one} {place}"
+                self.spark.sql(f"ALTER TABLE {full} {change}")
+            self.spark.sql(f"REFRESH TABLE {full}")
+        return rows
+
     def append(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> None:
         """Append rows to an append-only table, creating it on first use."""
         full = self.name(layer, table)

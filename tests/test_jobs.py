@@ -188,6 +188,24 @@ def test_upsert_by_year_equals_full_build(spark, small_dir):
         assert r["dwh_create_date"] == stamps[created.year if created else None]
 
 
+def test_upsert_leaves_other_buckets_alone(spark, small_dir):
+    wh = _warehouse(spark, "buckets")
+    wh.create_layers()
+    customers = read_feeds(spark, small_dir)["crm_cust_info"]
+    jobs.upsert_customers(wh, customers, dt.datetime(2027, 1, 1))
+
+    def files():
+        rows = wh.read("silver", "customers_current").select("bucket", F.input_file_name()).distinct().collect()
+        return {(r[0], r[1]) for r in rows}
+
+    before = files()
+    one = customers.where("cst_id is not null").limit(1).withColumn("cst_created_date", F.lit(dt.date(2030, 1, 1)))
+    assert jobs.upsert_customers(wh, one, dt.datetime(2027, 1, 2)) < wh.read("silver", "customers_current").count()
+    assert len({bucket for bucket, _ in before - files()}) == 1
+    newest = wh.read("silver", "customers_current").where("cst_created_date = DATE'2030-01-01'")
+    assert newest.count() == 1
+
+
 def test_quality_report(loaded):
     wh, feeds, run, _, _ = loaded
     report = {r["check_name"]: r for r in jobs.quality_report(wh, feeds["crm_sales_details"], run).collect()}

@@ -94,6 +94,16 @@ EXPECTED = {
     "check_bronze_measures": [(None, 3, 4), (LOW, -1, None), (1, 1, LOW), (5, 50000, 50000), (9, 2, 0)],
     "check_sales_sentinel_dates": [("SO5", "P2", D(1900, 1, 1), D(1900, 1, 8), D(2020, 1, 20))],
     "check_category_orphans": [("CC_DD", 1)],
+    # P1 costs nothing since 2020; nothing was sold at a cost in 1900.
+    "product_margins": [
+        (2020, "P1", 2, 2, 20, 0, 20), (2020, "P2", 3, 1, 12, -3, 15), (2020, "P9", 1, 0, 0, 0, 0), (1900, "P2", 1, 0, 0, 0, 0),
+    ],
+    "products_bought_together": [],
+    # Three customers are fewer than the five segments.
+    "customer_segments": [
+        (1, D(2020, 1, 5), 1, 20, 1), (2, D(2020, 1, 5), 2, 12, 2), (3, D(2020, 1, 5), 2, 0, 3),
+    ],
+    "persistent_customer_keys": [(1, 1, 2019), (2, 2, 2020), (3, 3, 2021)],
 }
 
 
