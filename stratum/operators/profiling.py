@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SKETCH_LG_K = 14
 # Columns whose sketch estimate stays below this are recounted exactly.
 EXACT_DISTINCT_BELOW = 2_000
+# Values a frequent-items sketch tracks: estimates are off by at most about 0.05% of the rows.
+TRACKED_VALUES = 10_000
 
 
 def _melt(df: DataFrame, columns: Sequence[str], name: str = "column_name", value: str = "value") -> DataFrame:
@@ -81,17 +83,20 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], k: int = 20) -> DataFrame:
-    """Values holding more than 1/k of the rows, per column, with their row counts.
+    """Values holding more than 1/k of the rows, per column, with their estimated row counts.
 
-    Counts are exact (a partial aggregation per value); each column's row total is
-    the sum of its counts, one row per column, joined back on the column name by
-    broadcast. At most k - 1 values can exceed 1/k of the rows.
+    Values are compared as text, NULL being one value. One pass keeps a frequent-items
+    sketch per column, so nothing grows with the number of distinct values. An estimate is
+    never below the true count, so no such value is missed, and above it by far less than
+    0.5% of the rows; it is exact for columns with fewer distinct values than are tracked.
     """
-    melted = _melt(df, columns)
-    counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_rows"))
-    totals = counts.groupBy("column_name").agg(F.sum("approx_rows").alias("__total"))
-    return (
-        counts.join(F.broadcast(totals), "column_name")
-        .where(F.col("approx_rows") * F.lit(k) > F.col("__total"))
-        .select("column_name", "value", "approx_rows")
-    )
+    def top(column: str) -> Column:
+        return F.expr(f"approx_top_k(cast(`{column}` AS string), {2 * k}, {TRACKED_VALUES})").alias(column)
+
+    def rows_of(column: str) -> Column:
+        name = F.lit(column).alias("column_name")
+        return F.transform(column, lambda x: F.struct(name, x["item"].alias("value"), x["count"].alias("approx_rows")))
+
+    found = df.agg(F.count(F.lit(1)).alias("__rows"), *map(top, columns))
+    values = found.select("__rows", F.inline(F.flatten(F.array(*map(rows_of, columns)))))
+    return values.where(F.col("approx_rows") * F.lit(k) > F.col("__rows")).drop("__rows")

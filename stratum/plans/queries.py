@@ -275,7 +275,7 @@ def sales_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     raw = read_feed(spark, feed_dir, "crm_sales_details")
     s = _silver(spark, feed_dir)
     g = gold_frames(s)
-    return reports.reconciliation(raw, staged_sales(raw), s["crm_sales_details"], g.fact_sales)
+    return reports.reconciliation(raw, s["crm_sales_details"], g.fact_sales)
 
 
 def sales_measure_repairs(spark: SparkSession, feed_dir: str) -> DataFrame:

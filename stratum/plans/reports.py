@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import compact_date
 from stratum.functions.measures import repaired_price, repaired_sales
 from stratum.functions.text import decode_codes, decode_synonyms, line_break_label, match_key, standardize_country
 from stratum.operators.keys import latest_per_key
@@ -104,10 +105,10 @@ def crm_code_spellings(raw_customers: DataFrame, raw_products: DataFrame) -> Dat
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def reconciliation(raw_sales: DataFrame, staged: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
+def reconciliation(raw_sales: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """One row of sales line counts through the layers, with each difference explained.
 
-    Each layer contributes (name, count) rows; one aggregation folds them into a
+    Delivered and rejected lines are counted in one pass. Each layer contributes (name, count) rows; one aggregation folds them into a
     single row, so the counts run as one job without joining anything.
     """
     def counted(df: DataFrame, **conditions) -> DataFrame:
@@ -117,8 +118,7 @@ def reconciliation(raw_sales: DataFrame, staged: DataFrame, silver_sales: DataFr
 
     everything = F.lit(True)
     metrics = (
-        counted(raw_sales, raw_lines=everything)
-        .unionByName(counted(staged, staged_lines=everything))
+        counted(raw_sales, raw_lines=everything, rejected_lines=compact_date("sls_order_dt").isNull())
         .unionByName(counted(silver_sales, silver_lines=everything))
         .unionByName(
             counted(
@@ -129,11 +129,11 @@ def reconciliation(raw_sales: DataFrame, staged: DataFrame, silver_sales: DataFr
             )
         )
     )
-    names = ["raw_lines", "staged_lines", "silver_lines", "fact_lines", "missing_product", "missing_customer"]
+    names = ["raw_lines", "rejected_lines", "silver_lines", "fact_lines", "missing_product", "missing_customer"]
     row = metrics.agg(*[F.max(F.when(F.col("metric") == name, F.col("n"))).alias(name) for name in names])
     return row.select(
         "raw_lines",
-        (F.col("raw_lines") - F.col("staged_lines")).alias("rejected_lines"),
+        "rejected_lines",
         "silver_lines",
         "fact_lines",
         "missing_product",
