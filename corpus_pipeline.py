@@ -46,10 +46,16 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """Keep one document of each group of near-duplicates, that with the smallest id.
+
+    Of rows that repeat this id with an equal fingerprint one stays. Documents without an
+    id are grouped like any other; one of them stays if no document of its group has an id.
+    """
+    kept = simhash.near_duplicates(docs).where("kept").select(F.struct("doc_id", "value").alias("key")).distinct()
+    key = "near_duplicate_key_of_row"
+    value = simhash.fingerprints(docs["text"])
+    marked = docs.withColumn(key, F.struct(docs["doc_id"].cast("long").alias("doc_id"), value.alias("value")))
+    return marked.join(kept, marked[key] == kept["key"], "left_semi").dropDuplicates([key]).drop(key)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

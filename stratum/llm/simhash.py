@@ -180,21 +180,29 @@ def near_duplicates(
 ) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    Returns one row per input row: ``doc_id``, ``value`` (the fingerprint as a long) and
-    ``component_id``, the smallest id reachable, the row's own included. A null or blank
-    text has fingerprint zero and is linked like any other; rows that repeat an id are
-    kept; a row without an id gets the component of its fingerprint. Other columns are
-    not read. An empty table gives an empty result.
+    Returns one row per input row: ``doc_id``, ``value`` (the fingerprint as a long),
+    ``component_id``, the smallest id in the row's group, and ``kept``, whether the row
+    stands for its group: it has that id and, of the fingerprints that come with it there,
+    the smallest. Rows that repeat an id and fingerprint are all returned alike.
+
+    A null or blank text has fingerprint zero and is linked like any other. A row without
+    an id gets the smallest id of its group, or null if no row there has one. A repeated id
+    links nothing by itself. Other columns are not read. An empty table gives an empty
+    result.
     """
     shared_dir(docs.sparkSession)
     own = docs.select(
         docs[id_col].cast("long").alias("doc_id"), fingerprints(docs[text_col], shingle_words).alias("value")
     ).checkpoint()
-    firsts = own.groupBy("value").agg(F.min("doc_id").alias("node"))
-    # An id that repeats may stand for several fingerprints; those then belong together.
-    links = fingerprint_links(firsts.where("node is not null"), max_bits)
-    found = components(links)
-    classes = firsts.join(found, "node", "left").select(
-        "value", F.coalesce("component", "node").alias("component_id")
+    firsts = own.groupBy("value").agg(F.min("doc_id").alias("first_id"))
+    found = components(fingerprint_links(firsts.select("value", F.col("value").alias("node")), max_bits))
+    grouped = firsts.join(found, F.col("value") == F.col("node"), "left").select(
+        "value", "first_id", F.coalesce("component", "value").alias("group")
     )
-    return own.join(classes, "value").select("doc_id", "value", "component_id")
+    groups = grouped.groupBy("group").agg(
+        F.min("first_id").alias("component_id"),
+        F.min(F.struct(F.isnull("first_id"), "first_id", "value"))["value"].alias("kept_value"),
+    )
+    classes = grouped.join(groups, "group").select("value", "component_id", "kept_value")
+    kept = (F.col("value") == F.col("kept_value")) & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return own.join(classes, "value").select("doc_id", "value", "component_id", kept.alias("kept"))

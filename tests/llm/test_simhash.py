@@ -48,6 +48,18 @@ def test_documents(documents, nothing):
     assert s.near_duplicates(nothing).count() == 0
 
 
+def test_groups_with_missing_and_repeated_ids(spark):
+    """One row, or its repeats, stands for each group; a repeated id links no other texts."""
+    one, two, three = ("stone bridge over the river", "an old mill by the lake", "seven ships at sea")
+    rows = [(5, one), (5, two), (3, one), (None, two), (None, three), (None, three), (9, None), (9, " ")]
+    found = s.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = {plain_fingerprint(t): t for t in (one, two, three, None)}
+    assert sorted(((r.doc_id, names[r.value % 2**64], r.component_id, r.kept) for r in found), key=str) == sorted([
+        (5, one, 3, False), (3, one, 3, True), (5, two, 5, True), (None, two, 5, False),
+        (None, three, None, True), (None, three, None, True), (9, None, 9, True), (9, None, 9, True),
+    ], key=str)
+
+
 @pytest.mark.parametrize("split_above", [20_000, 20])
 def test_close_fingerprints(spark, monkeypatch, split_above):
     """Chains of near fingerprints, joined over whole blocks and over split ones."""
