@@ -163,16 +163,16 @@ def train_language_model(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     sample_docs: int = SAMPLE_DOCS, steps: int = TRAIN_STEPS,
 ) -> ByteGru:
-    """Train the network on about ``sample_docs`` labelled documents, chosen by a hash of the id.
+    """Train the network on about ``sample_docs`` labelled documents, chosen by a hash of id and text.
 
     Rows without a text or language are left out. At most ``SAMPLE_WORDS`` words of a
     document come to the driver. Without any labelled words the model knows no language.
     """
     rows = labelled.select(
         labelled[text_col].alias("text"), labelled[lang_col].alias("lang"),
-        F.pmod(F.xxhash64(labelled[id_col]), F.lit(1_000_000)).alias("draw"),
+        F.pmod(F.xxhash64(labelled[id_col], labelled[text_col]), F.lit(1_000_000)).alias("draw"),
     ).where("text is not null and lang is not null")
-    cut = 1_000_000 * sample_docs // max(1, labelled.select(lang_col).count())
+    cut = 1_000_000 * sample_docs // max(1, labelled.where(labelled[lang_col].isNotNull()).count())
     found = rows.where(F.col("draw") < cut).select("text", "lang").mapInArrow(
         _sample_words, "word binary, lang string"
     ).toArrow()
