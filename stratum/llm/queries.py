@@ -109,8 +109,9 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in each document: how many lines, which licences and where."""
     docs = read_table(spark, folder, "documents")
+    lines = F.flatten(F.transform("notices", lambda x: F.sequence(x["line"], x["last_line"])))
     return docs.select("doc_id", license_scan.license_notices(docs["text"]).alias("notices")).select(
-        "doc_id", F.size(F.array_distinct("notices.line")).cast("long").alias("n_lines"),
+        "doc_id", F.size(F.array_distinct(lines)).cast("long").alias("n_lines"),
         F.array_sort(F.array_distinct("notices.licence")).alias("licences"), "notices",
     )
 
