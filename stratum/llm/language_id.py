@@ -26,9 +26,11 @@ UNKNOWN = "und"
 UNITS = 16
 #: Longer runs of letters are read in parts of this many bytes.
 WORD_BYTES = 24
-#: Labelled documents, and distinct words of each, that training may see.
-SAMPLE_DOCS = 2000
+#: Labelled documents of each language, and distinct words of each document, that training
+#: may see. With many languages it sees fewer words of each document, about ALL_WORDS in total.
+SAMPLE_DOCS = 500
 SAMPLE_WORDS = 100
+ALL_WORDS = 1_000_000
 TRAIN_STEPS = 1500
 BATCH_WORDS = 256
 REMEMBERED_WORDS = 1_000_000
@@ -146,12 +148,12 @@ class ByteGru:
                 ).astype(np.float32)
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_words(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     """Some distinct words of each document, chosen by their hash, with its language."""
     for batch in batches:
         words, languages = [], []
         for text, language in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-            chosen = sorted(set(letter_runs(text)), key=xxhash.xxh32_intdigest)[:SAMPLE_WORDS]
+            chosen = sorted(set(letter_runs(text)), key=xxhash.xxh32_intdigest)[:n_words]
             words += chosen
             languages += [language] * len(chosen)
         yield pa.RecordBatch.from_arrays(
@@ -159,22 +161,33 @@ def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def draw_limit(n_docs: int, sample_docs: int) -> int:
+    """The signed 64-bit hash up to which about ``sample_docs`` of ``n_docs`` documents lie."""
+    return min(2**63 - 1, 2**64 * sample_docs // n_docs - 2**63)
+
+
 def train_language_model(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     sample_docs: int = SAMPLE_DOCS, steps: int = TRAIN_STEPS,
 ) -> ByteGru:
-    """Train the network on about ``sample_docs`` labelled documents, chosen by a hash of id and text.
+    """Train the network on about ``sample_docs`` documents of each language, or all if it has fewer.
+
+    They are chosen by a hash of id and text, so a rare language is learned in any table.
 
     Rows without a text or language are left out. At most ``SAMPLE_WORDS`` words of a
     document come to the driver. Without any labelled words the model knows no language.
     """
     rows = labelled.select(
         labelled[text_col].alias("text"), labelled[lang_col].alias("lang"),
-        F.pmod(F.xxhash64(labelled[id_col], labelled[text_col]), F.lit(1_000_000)).alias("draw"),
+        F.xxhash64(labelled[id_col], labelled[text_col]).alias("draw"),
     ).where("text is not null and lang is not null")
-    cut = 1_000_000 * sample_docs // max(1, labelled.where(labelled[lang_col].isNotNull()).count())
-    found = rows.where(F.col("draw") < cut).select("text", "lang").mapInArrow(
-        _sample_words, "word binary, lang string"
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    limits = [(r["lang"], draw_limit(r["n"], sample_docs)) for r in counts]
+    n_words = max(1, min(SAMPLE_WORDS, ALL_WORDS // (sample_docs * max(1, len(limits)))))
+    last = labelled.sparkSession.createDataFrame(limits, "lang string, last long")
+    drawn = rows.join(F.broadcast(last), "lang")
+    found = drawn.where("draw <= last").select("text", "lang").mapInArrow(
+        lambda batches: _sample_words(batches, n_words), "word binary, lang string"
     ).toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
     model = ByteGru(languages)

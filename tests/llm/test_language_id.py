@@ -43,3 +43,15 @@ def test_nothing_to_learn_from(documents, nothing):
     model = g.train_language_model(nothing)
     rows = documents.select(g.language(documents["text"], model).alias("l")).collect()
     assert {r.l.lang_pred for r in rows} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"made up {i}", "rare" if i < 3 else "common") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert g.train_language_model(docs, sample_docs=10, steps=1).languages == ["common", "rare"]
+
+
+def test_draw_limit_leaves_documents_of_any_table():
+    assert g.draw_limit(3, 500) == 2**63 - 1
+    for n in (10**4, 10**10, 10**15):
+        assert abs((g.draw_limit(n, 500) + 2**63) * n / 2**64 - 500) < 1
