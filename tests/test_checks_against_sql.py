@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from stratum.plans import queries as q
 from stratum.plans import expected_sql as ref
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows, rows_of
+from comparing import assert_same_rows, rows_of
 from stratum.plans import queries as q
 from stratum.plans import expected_sql as ref
 from stratum.sources.feed_files import classify_lines, file_results, typed_rows
@@ -73,7 +73,7 @@ def test_delivered_files_round_trip(spark, mid_dir):
     import os
     import tempfile
 
-    from conftest import norm_rows
+    from comparing import norm_rows
     from stratum.sources.feeds import read_table
     from stratum.sources.text_files import read_delivered_files
 

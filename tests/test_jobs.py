@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from comparing import norm_rows
 from stratum.plans import jobs
 from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse

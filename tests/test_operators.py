@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from comparing import norm_rows
 from stratum.operators.joins import hot_keys, salted_left_join
 from pyspark.sql import Window
 

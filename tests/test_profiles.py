@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import duck_rows
+from comparing import duck_rows
 from stratum.plans import queries as q
 
 FEEDS = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of
+from comparing import rows_of
 from stratum.functions.dates import compact_date, compact_date_problem, null_if_after, whole_number
 from stratum.functions.measures import measures_inconsistent, repaired_price, repaired_sales
 from stratum.functions.text import (

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from conftest import rows_of
+from comparing import rows_of
 from stratum.functions.dates import compact_date, whole_number
 from stratum.functions.measures import repaired_price, repaired_sales
 from stratum.functions.text import decode_synonyms, match_key, strip_key_prefix

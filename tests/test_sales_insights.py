@@ -6,7 +6,7 @@ import datetime as dt
 
 import numpy as np
 
-from conftest import norm_rows
+from comparing import norm_rows
 from stratum.plans import queries as q
 from stratum.plans import sales_insights
 from stratum.plans.customer_keys import add_customer_keys, yearly_deliveries

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from comparing import norm_rows
 from stratum.plans import checks
 from stratum.plans.layers import RunClock, silver_frames, bronze_frames
 from stratum.sources.feed_files import classify_lines, file_results

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import norm_rows
+from comparing import norm_rows
 from stratum.plans import queries as q
 from stratum.sources.schemas import FEEDS
 
