@@ -33,7 +33,11 @@ SAMPLE_WORDS = 100
 ALL_WORDS = 1_000_000
 TRAIN_STEPS = 1500
 BATCH_WORDS = 256
-REMEMBERED_WORDS = 1_000_000
+#: Words that a task looks up at a time, and bytes that its remembered words may take.
+WORDS_AT_ONCE = 100_000
+REMEMBERED_BYTES = 48 << 20
+#: Long texts are read in parts of this many bytes, a multiple of WORD_BYTES.
+PART_BYTES = WORD_BYTES << 15
 
 #: Keeps a-z and all non-ASCII bytes, lower-cases A-Z and blanks the rest.
 LETTER_BYTES = bytes(
@@ -49,6 +53,19 @@ def letter_runs(text: bytes) -> list[bytes]:
     return words
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text as ``letter_runs`` gives them, in lists of bounded size."""
+    if len(text) > PART_BYTES:
+        text = text.translate(LETTER_BYTES)
+    start = 0
+    while start < len(text):
+        end = start + PART_BYTES
+        if end < len(text):
+            end = text.rfind(b" ", start, end) + 1 or end
+        yield letter_runs(text[start:end])
+        start = end
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -200,27 +217,67 @@ def train_language_model(
 class _Labelled(dict):
     """Words seen by this process, each with its row of summed probabilities and positions."""
 
+    #: Bytes that Python takes for a remembered word besides its letters and sums, roughly.
+    OVERHEAD = 150
+
     def __init__(self, model: ByteGru):
         super().__init__()
-        self.model = model
+        self.model, self.size = model, 0
         self.sums = np.zeros((0, len(model.languages) + 1))
+        self.uses = np.zeros(0, np.int64)  # texts that hold each word, as far as counted
+
+    def forget(self) -> None:
+        """Keep the half of the words that most texts hold."""
+        words, best = list(self), np.sort(np.argsort(-self.uses, kind="stable")[: len(self) // 2])
+        self.clear()
+        self.update((words[i], row) for row, i in enumerate(best.tolist()))
+        self.sums, self.uses, self.size = self.sums[best], self.uses[best], self.size // 2
 
     def learn(self, words: set[bytes]) -> None:
         """Label the words that are new."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.sums = self.sums[:0]
+        if self.size > REMEMBERED_BYTES:
+            self.forget()
         by_length = defaultdict(list)
         for word in words - self.keys():
             by_length[len(word)].append(word)
         parts = [self.sums]
         for length, new in by_length.items():
+            self.size += len(new) * (self.OVERHEAD + length + self.sums.itemsize * self.sums.shape[1])
             for at in range(0, len(new), 4096):
                 some = new[at : at + 4096]
                 raw = np.frombuffer(b"".join(some), np.uint8).reshape(len(some), length)
                 self.update(zip(some, range(len(self), len(self) + len(some))))
                 parts.append(np.column_stack([self.model.label(raw).sum(0), np.full(len(some), length)]))
         self.sums = np.concatenate(parts)
+        self.uses = np.concatenate([self.uses, np.zeros(len(self) - len(self.uses), np.int64)])
+
+    def totals(self, texts: list[bytes]) -> np.ndarray:
+        """The summed probabilities and the number of positions of each text.
+
+        Words are looked up some at a time, so that memory depends on neither the number
+        nor the length of the texts.
+        """
+        totals = np.zeros((len(texts), self.sums.shape[1]))
+        waiting: list[tuple[int, list[bytes]]] = []
+
+        def settle() -> None:
+            self.learn(set().union(*(words for _, words in waiting)))
+            for row, words in waiting:
+                places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+                totals[row] += self.sums[places].sum(axis=0)
+                self.uses[places] += 1
+            waiting.clear()
+
+        n_waiting = 0
+        for row, text in enumerate(texts):
+            for words in word_lists(text):
+                waiting.append((row, words))
+                n_waiting += len(words)
+                if n_waiting >= WORDS_AT_ONCE:
+                    settle()
+                    n_waiting = 0
+        settle()
+        return totals
 
 
 _labelled: dict[str, _Labelled] = {}
@@ -242,17 +299,15 @@ def language(text: Column, model: ByteGru) -> Column:
         if name not in _labelled:
             _labelled.clear()
             _labelled[name] = _Labelled(model)
-        known, raw = _labelled[name], utf8(texts)
-        known.learn(set().union(*map(letter_runs, raw)) if model.languages else set())
+        raw = utf8(texts)
+        if not model.languages:
+            raw = [b""] * len(raw)
         languages, scores = [], []
-        for x in raw:
-            words = letter_runs(x) if model.languages else []
-            if not words or not _has_letter(x):
+        for text, sums in zip(raw, _labelled[name].totals(raw)):
+            if not sums[-1] or not _has_letter(text):
                 languages.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            sums = known.sums[rows].sum(axis=0)
             best = int(sums[:-1].argmax())
             languages.append(model.languages[best])
             scores.append(min(1.0, float(sums[best] / sums[-1])))

@@ -55,3 +55,17 @@ def test_draw_limit_leaves_documents_of_any_table():
     assert g.draw_limit(3, 500) == 2**63 - 1
     for n in (10**4, 10**10, 10**15):
         assert abs((g.draw_limit(n, 500) + 2**63) * n / 2**64 - 500) < 1
+
+
+def test_long_texts_and_forgotten_words_change_nothing(monkeypatch):
+    """Reading in parts and forgetting words leaves every sum as it was."""
+    rng = np.random.default_rng(2)
+    words = ["".join(map(chr, rng.integers(97, 123, n))) for n in rng.integers(1, 60, 400)]
+    texts = [" ".join(rng.choice(words, n)).encode() for n in (5, 900, 0, 40, 300)] + [b"x" * 5000]
+    whole = g._Labelled(g.ByteGru(["a", "b"])).totals(texts)
+    monkeypatch.setattr(g, "PART_BYTES", 2 * g.WORD_BYTES)
+    monkeypatch.setattr(g, "WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(g, "REMEMBERED_BYTES", 20_000)
+    parts = g._Labelled(g.ByteGru(["a", "b"]))
+    assert np.allclose(parts.totals(texts), whole) and len(parts) < 300
+    assert [w for x in texts for part in g.word_lists(x) for w in part] == [w for x in texts for w in g.letter_runs(x)]
