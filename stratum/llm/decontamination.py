@@ -19,29 +19,17 @@ import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stratum.llm.texts import utf8
+from stratum.llm.texts import utf8, words_of
 
 WINDOW_WORDS = 10
 #: Benchmark text that one search holds at a time.
 BLOCK_BYTES = 4 << 20
 
-#: Keeps digits, a-z and all non-ASCII bytes, lower-cases A-Z and blanks the rest.
-WORD_BYTES = bytes(
-    b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b >= 128
-    else b + 32 if 65 <= b <= 90 else 32
-    for b in range(256)
-)
-
 MATCHES = (
     "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 )
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """The lower-cased words of a UTF-8 text: runs of digits, letters and non-ASCII."""
-    return text.translate(WORD_BYTES).split()
-
-
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes in the order of their first ``depth`` words or more.
 

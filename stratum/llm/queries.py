@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratum.llm import (
-    archives, decontamination, language_id, license_scan, line_dedup, packing, secret_scan,
-    simhash, token_counts, vector_dups,
+    archives, decontamination, exact_dups, language_id, lexical_search, license_scan, line_dedup,
+    manifest, packing, secret_scan, simhash, token_counts, vector_dups,
 )
 from stratum.llm.texts import joined_sha256, read_table
 from stratum.session import shared_dir
@@ -133,3 +133,29 @@ def converted_pages(legacy: DataFrame) -> DataFrame:
     return read.join(responses, "refers_to_id", "left").select(
         F.col("source_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return lexical_search.best_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the manifest of all documents, tried on partly altered texts.
+
+    A fifth of the documents, by the CRC-32 of the id, are presented with A-Z lower-cased.
+    """
+    docs = read_table(spark, folder, "documents")
+    known = [docs[c] for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.coalesce(F.crc32(docs["doc_id"].cast("string")) % 5 == 0, F.lit(False))
+    leaf = manifest.row_digest(*known, docs["text"])
+    claimed = manifest.row_digest(*known, F.translate(docs["text"], capitals, capitals.lower()))
+    return manifest.proved_rows(docs, leaf, F.when(altered, claimed).otherwise(leaf))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by equal texts; of each group the one with the largest id stays."""
+    return exact_dups.exact_duplicates(read_table(spark, folder, "documents"))
