@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.plans import analytics, checks, gold, jobs, reports, sales_insights
+from stratum.plans import analytics, checks, customer_records, gold, jobs, reports, sales_insights
 from stratum.plans.customer_keys import add_customer_keys, yearly_deliveries
 from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
@@ -343,6 +343,14 @@ def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales_insights.customer_segments(_silver(spark, feed_dir)["crm_sales_details"])
 
 
+# Customers over time ---------------------------------------------------------------------
+
+
+def customer_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which name, marital status and gender each customer had from when to when."""
+    return customer_records.customer_history(read_feed(spark, feed_dir, "crm_cust_info"))
+
+
 # Warehouse jobs ---------------------------------------------------------------------------
 
 
