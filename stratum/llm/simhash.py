@@ -20,8 +20,9 @@ import xxhash
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stratum.llm.components import components, local_roots
+from stratum.llm.components import local_roots
 from stratum.llm.texts import utf8
+from stratum.operators.components import components
 from stratum.session import shared_dir
 
 BITS = 64

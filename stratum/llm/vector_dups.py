@@ -21,7 +21,8 @@ import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stratum.llm.components import components, local_roots
+from stratum.llm.components import local_roots
+from stratum.operators.components import components
 from stratum.session import shared_dir
 
 MIN_COSINE = 0.95
