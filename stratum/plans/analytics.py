@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.functions.text import match_key
 
 
 def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,3 +48,30 @@ def customer_sales_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return totals.join(numbers, "customer_key", "left").select(
         "customer_key", "customer_number", "first_order", "last_order", "orders", "lines", "sales_amount"
     )
+
+
+def sales_subtotals(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales by product category, customer country and month, with subtotals of every level.
+
+    ``by_category``, ``by_country`` and ``by_month`` say what a row's level separates, so the
+    NULL of a subtotal differs from that of a missing value. The fact is summed up per order
+    and keys before the attributes are looked up, and then per order and group, so only such
+    sums are repeated for the eight levels.
+    """
+    levels = ["category", "country", "order_month"]
+    sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "sales_amount")]
+    orders = fact.groupBy(
+        "product_key", "customer_key", F.trunc("order_date", "month").alias("order_month"),
+        match_key("order_number").alias("order_number"),
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"))
+    placed = (
+        orders.join(products.select("product_key", "category"), "product_key", "left")
+        .join(customers.select("customer_key", "country"), "customer_key", "left")
+        .groupBy(*levels, "order_number").agg(*sums)
+    )
+    separated = [(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in levels]
+    totals = placed.cube(*levels).agg(*separated, *sums, F.countDistinct("order_number").alias("orders"))
+    return totals.where("lines > 0").select(
+        "by_category", "by_country", "by_month", *levels, "lines", "orders",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("quantity", "sales_amount")],
+    )

@@ -9,7 +9,7 @@ hold a large share of all sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
@@ -54,10 +54,9 @@ def gold_gender(crm: str = "cst_gndr", erp: str = "erp_gen"):
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per customer and matching ERP pair, numbered by customer id."""
-    joined = enriched_customers(customers, demographics, locations)
-    rows = joined.select(
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per customer and matching ERP pair, not numbered yet."""
+    return enriched_customers(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -68,11 +67,16 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("erp_bdate").alias("birthdate"),
         F.col("cst_created_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per customer and matching ERP pair, numbered by customer id."""
+    rows = customer_rows(customers, demographics, locations)
     return dense_key(rows, "customer_key", order=[F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS])
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with category attributes, numbered by start date and number."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with category attributes, not numbered yet."""
     current = products.where(F.col("prd_end_dt").isNull()).withColumn("__cat", match_key("cat_id"))
     cats = categories.select(
         match_key("id").alias("__cat"),
@@ -80,7 +84,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("subcat").alias("subcategory"),
         F.col("maintenance"),
     ).where(F.col("__cat").isNotNull())
-    rows = current.join(cats, "__cat", "left").select(
+    return current.join(cats, "__cat", "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -92,6 +96,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with category attributes, numbered by start date and number."""
+    rows = product_rows(products, categories)
     keyed = dense_key(rows, "product_key", order=[F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS])
     return keyed.select(
         "product_key", "product_id", "product_number", "product_name", "category_id",
@@ -116,16 +125,21 @@ def sales_with_keys(sales: DataFrame, products: DataFrame, customers: DataFrame)
     return salted_left_join(with_product, customer_lookup, "sls_cust_id", hot_keys(sales, "sls_cust_id"))
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per silver sales line and matching pair of dimension rows."""
-    return sales_with_keys(sales, products, customers).select(
+def fact_columns() -> list[Column]:
+    """The columns of the sales fact, from silver sales with their keys."""
+    return [
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        F.col("product_key"),
+        F.col("customer_key"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-    )
+    ]
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per silver sales line and matching pair of dimension rows."""
+    return sales_with_keys(sales, products, customers).select(*fact_columns())

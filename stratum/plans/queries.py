@@ -324,6 +324,12 @@ def customer_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.customer_sales_summary(g.fact_sales, g.dim_customers)
 
 
+def sales_subtotals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales by product category, customer country and month, with all subtotals."""
+    g = gold_frames(_silver(spark, feed_dir))
+    return analytics.sales_subtotals(g.fact_sales, g.dim_products, g.dim_customers)
+
+
 # Reports over the cleansed sales ---------------------------------------------------------
 
 
@@ -343,6 +349,16 @@ def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales_insights.customer_segments(_silver(spark, feed_dir)["crm_sales_details"])
 
 
+def repurchase_chances(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The chance that a new customer buys again within so many days."""
+    return sales_insights.repurchase_chances(_silver(spark, feed_dir)["crm_sales_details"])
+
+
+def price_outliers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales lines whose price lies far outside what their product usually sells for."""
+    return sales_insights.price_outliers(_silver(spark, feed_dir)["crm_sales_details"])
+
+
 # Customers over time ---------------------------------------------------------------------
 
 

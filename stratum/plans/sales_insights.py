@@ -1,4 +1,4 @@
-"""Reports on the cleansed sales lines: product margins, products bought together, customer segments."""
+"""Reports on the cleansed sales lines: margins, companions, segments, repurchases and odd prices."""
 
 from __future__ import annotations
 
@@ -92,6 +92,61 @@ def bought_together(sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def repurchase_chances(sales: DataFrame) -> DataFrame:
+    """The chance that a new customer buys again within so many days (Kaplan-Meier estimate).
+
+    A customer returns with the first order date after the very first. Those who have not
+    returned are watched until the latest date of all sales and count as long as they are
+    watched. One row per number of days on which customers returned.
+
+    Only the first two dates of each customer move on, so frequent buyers cost no more than
+    others, and what follows has at most one row per number of days.
+    """
+    bought = sales.select("sls_cust_id", F.col("sls_order_dt").alias("day")).where("sls_cust_id is not null and day is not null")
+    nth = F.row_number().over(Window.partitionBy("sls_cust_id").orderBy("day"))
+    starts = bought.distinct().withColumn("nth", nth).where("nth <= 2")
+    customers = starts.groupBy("sls_cust_id").agg(F.min("day").alias("first"), F.max("day").alias("second"))
+    latest = bought.agg(F.max("day")).first()[0]
+    back = F.col("second") > F.col("first")
+    watched = F.datediff(F.when(back, F.col("second")).otherwise(F.lit(latest).cast("date")), "first")
+    days = customers.groupBy(watched.alias("days")).agg(
+        F.count(F.lit(1)).alias("watched"), F.count_if(back).alias("returned")
+    )
+    # The rows are as few as the days between the first and the last sale.
+    still = days.withColumn("at_risk", F.sum("watched").over(Window.orderBy(F.desc("days"))))
+    stayed_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return still.where("returned > 0").select("days", "at_risk", "returned", (1 - stayed_away).alias("chance"))
+
+
+def price_outliers(sales: DataFrame, k: float = 1.5) -> DataFrame:
+    """Sales lines priced more than ``k`` quartile ranges outside the quartiles of their product.
+
+    Lines are counted per product and price before they move. The quartiles come from these
+    counts, so a best seller takes as many rows as it has prices. The same counts tell which
+    prices lie outside, and only lines with such a price are looked up again.
+    """
+    priced = sales.withColumn("product_number", match_key("sls_prd_key")).where(
+        "product_number is not null and sls_price is not null"
+    )
+    counts = priced.groupBy("product_number", "sls_price").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("product_number")
+    up_to = F.sum("n").over(product.orderBy("sls_price"))
+    placed = counts.withColumns({"up_to": up_to, "lines": F.sum("n").over(product)})
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 4 >= F.col("lines") * quarters, F.col("sls_price"))).over(product)
+
+    spread = (F.col("q3").cast("double") - F.col("q1")) * F.lit(float(k))
+    bounds = placed.withColumns({"q1": quartile(1), "q3": quartile(3)}).withColumns(
+        {"low": F.col("q1") - spread, "high": F.col("q3") + spread}
+    )
+    outside = bounds.where("sls_price < low or sls_price > high").select("product_number", "sls_price", "low", "high")
+    return priced.join(outside, ["product_number", "sls_price"]).select(
+        F.col("sls_ord_num").alias("order_number"), "product_number", F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_price").alias("price"), "low", "high",
+    )
+
+
 def customer_segments(sales: DataFrame, segments: int = 5, starts: int = 10) -> DataFrame:
     """Customers grouped by how recently, how often and for how much they buy.
 

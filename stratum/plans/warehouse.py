@@ -131,8 +131,10 @@ class Warehouse:
         full = self.name(layer, table)
         version = f"{self.root}/{layer}/{table}/v={new_run_id()}"
         seen = Observation(f"rows_{uuid.uuid4().hex}")
-        counted = df.select(*[c for c in df.columns if c != part], part).observe(seen, F.count(F.lit(1)).alias("rows"))
-        counted.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(version)
+        # Counted above the exchange: without rows, adaptive execution drops what lies below it.
+        dealt = df.select(*[c for c in df.columns if c != part], part).hint("rebalance", part)
+        counted = dealt.observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("errorifexists").partitionBy(part).parquet(version)
         if not self.exists(layer, table):
             self.spark.sql(
                 f"CREATE TABLE {full} ({ddl(counted.schema)}) USING parquet PARTITIONED BY ({part})"
