@@ -1,9 +1,9 @@
 """Legacy web archives converted to WARC: ARC records parsed, deduplicated and rewritten.
 
 An ARC file starts with a version block that names the fields of its header lines; each
-record then has one such line and as many bytes as the line declares. Every record becomes
-a WARC response with an identifier, timestamp, type and digests made from what the ARC
-holds. Records with equal payloads become revisits of one response. Archives are written
+record then has one such line and as many bytes as the line declares. An HTTP response
+becomes a WARC response and anything else a resource of its media type, with an identifier,
+timestamp, address and digests made from what the ARC holds. Records with equal payloads become revisits of one response. Archives are written
 as files of gzip members, one per record, and can be read back.
 """
 
@@ -16,7 +16,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pyarrow as pa
 
@@ -29,12 +29,14 @@ ARC_FIELDS = {
 }
 #: Payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 1000
+#: The header field that keeps the size of the whole payload, which a revisit leaves out.
+PAYLOAD_BYTES = "X-Payload-Bytes"
 #: An archive file is closed when its records exceed this size.
 ARCHIVE_BYTES = 16 << 20
 
 RECORDS = (
     "record_id string, uri string, date string, source_id long, payload_digest string, "
-    "payload_bytes long, http binary, payload binary"
+    "payload_bytes long, ip string, mime string, http binary, payload binary"
 )
 READ_BACK = (
     "record_id string, record_type string, uri string, date string, source_id long, "
@@ -43,7 +45,12 @@ READ_BACK = (
 
 
 def arc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and content of each record of an ARC file, version block left out."""
+    """The header fields and content of each record of an ARC file, version block left out.
+
+    The file may be gzipped, as a whole or record by record.
+    """
+    if archive.startswith(b"\x1f\x8b"):
+        archive = gzip.decompress(archive)
     if not archive:
         return
     line_end = archive.index(b"\n")
@@ -68,6 +75,12 @@ def arc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = line_end + 1 + length
 
 
+def arc_time(date: str) -> str:
+    """An ARC date as WARC writes it; parts that a short date lacks are the earliest ones."""
+    full = date + "19700101000000"[len(date) :]
+    return datetime.strptime(full, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def http_parts(content: bytes) -> tuple[bytes, bytes]:
     """The header, with its empty line, and the payload of an HTTP response."""
     end = content.find(b"\r\n\r\n")
@@ -90,7 +103,7 @@ def _number(text: str | None) -> int | None:
 def _converted(batches: Iterator[pa.RecordBatch], id_field: str) -> Iterator[pa.RecordBatch]:
     """WARC fields of every record of the ARC files."""
     names = [c.split()[0] for c in RECORDS.split(", ")]
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary()]
+    types = [*[pa.string()] * 3, pa.int64(), pa.string(), pa.int64(), *[pa.string()] * 2, *[pa.binary()] * 2]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -99,14 +112,13 @@ def _converted(batches: Iterator[pa.RecordBatch], id_field: str) -> Iterator[pa.
         for archive in batch.column(0):
             rows, size = [], 0
             for header, content in arc_records(archive.as_py() or b""):
-                http, payload = http_parts(content)
-                when = datetime.strptime(header["date"], "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
+                http, payload = http_parts(content) if content.startswith(b"HTTP/") else (b"", content)
                 digest = hashlib.sha1(payload).hexdigest()
                 source = http_field(http, id_field)
                 name = uuid.uuid5(uuid.NAMESPACE_URL, f"{header['url']} {header['date']} {source} {digest}")
                 rows.append((
-                    f"<urn:uuid:{name}>", header["url"], when.strftime("%Y-%m-%dT%H:%M:%SZ"),
-                    _number(source), digest, len(payload), http, payload,
+                    f"<urn:uuid:{name}>", header["url"], arc_time(header["date"]),
+                    _number(source), digest, len(payload), header["ip"], header["mime"], http, payload,
                 ))
                 size += len(content)
                 if size >= ARCHIVE_BYTES:
@@ -151,17 +163,21 @@ def _warc_record(row: dict) -> bytes:
     revisit = row["refers_to_id"] is not None
     block = row["http"] + (b"" if revisit else row["payload"])
     base32 = base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
+    kind = "revisit" if revisit else "response" if row["http"] else "resource"
     lines = [
         "WARC/1.1",
-        f"WARC-Type: {'revisit' if revisit else 'response'}",
+        f"WARC-Type: {kind}",
         f"WARC-Record-ID: {row['record_id']}",
         f"WARC-Date: {row['date']}",
         f"WARC-Target-URI: {row['uri']}",
         f"WARC-Payload-Digest: sha1:{base32}",
         f"WARC-Block-Digest: sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}",
-        "Content-Type: application/http;msgtype=response",
+        f"Content-Type: {'application/http;msgtype=response' if row['http'] else row['mime']}",
         f"Content-Length: {len(block)}",
+        f"{PAYLOAD_BYTES}: {row['payload_bytes']}",
     ]
+    if row["ip"] not in ("", "-", "0.0.0.0"):
+        lines.append(f"WARC-IP-Address: {row['ip']}")
     if revisit:
         lines += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -221,12 +237,13 @@ def _read(batches: Iterator[pa.RecordBatch], id_field: str, payloads: bool) -> I
         for archive in batch.column(0):
             rows = []
             for head, block in _members(archive.as_py()):
-                http, payload = http_parts(block)
+                is_http = (http_field(head, "Content-Type") or "").startswith("application/http")
+                http, payload = http_parts(block) if is_http else (b"", block)
                 revisit = http_field(head, "WARC-Type") == "revisit"
                 digest = base64.b32decode(http_field(head, "WARC-Payload-Digest").removeprefix("sha1:")).hex()
                 if not revisit and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError("a WARC payload does not match its digest")
-                size = _number(http_field(http, "Content-Length")) if revisit else len(payload)
+                size = _number(http_field(head, PAYLOAD_BYTES)) if revisit else len(payload)
                 rows.append((
                     http_field(head, "WARC-Record-ID"), http_field(head, "WARC-Type"),
                     http_field(head, "WARC-Target-URI"), http_field(head, "WARC-Date"),

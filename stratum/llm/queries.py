@@ -107,13 +107,14 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence notices in each document: how many lines, which licences and where."""
+    """The licences that each document states, and at how many places."""
     docs = read_table(spark, folder, "documents")
-    lines = F.flatten(F.transform("notices", lambda x: F.sequence(x["line"], x["last_line"])))
-    return docs.select("doc_id", license_scan.license_notices(docs["text"]).alias("notices")).select(
-        "doc_id", F.size(F.array_distinct(lines)).cast("long").alias("n_lines"),
-        F.array_sort(F.array_distinct("notices.licence")).alias("licences"), "notices",
+    found = docs.select("doc_id", license_scan.license_notices(docs["text"]).alias("found")).where(F.size("found") > 0)
+    named = F.transform(
+        F.array_distinct("found.licence"),
+        lambda name: F.struct(name.alias("license"), F.size(F.filter("found", lambda x: x["licence"] == name)).cast("long").alias("notices")),
     )
+    return found.select("doc_id", F.inline(named))
 
 
 def converted_pages(legacy: DataFrame) -> DataFrame:
@@ -121,13 +122,13 @@ def converted_pages(legacy: DataFrame) -> DataFrame:
 
     Returns one row per record: ``page_id`` (the id it came with), ``payload_bytes``,
     ``payload_digest``, ``record_type`` and for revisits ``refers_to``, the id of the
-    response that has the payload.
+    record that has the payload.
     """
     spark = legacy.sparkSession
     folder = f"{shared_dir(spark)}/warc-{os.urandom(8).hex()}"
     archives.write_warc(archives.mark_revisits(archives.convert_arc(legacy)), folder)
     read = archives.read_warc(spark, folder, payloads=False).drop("payload").checkpoint()
-    responses = read.where("record_type = 'response'").select(
+    responses = read.where("record_type != 'revisit'").select(
         F.col("record_id").alias("refers_to_id"), F.col("source_id").alias("refers_to")
     ).distinct()
     return read.join(responses, "refers_to_id", "left").select(

@@ -91,7 +91,7 @@ class PrefixCounts(dict):
             last, counts = [0] * (len(raw) + 1), [0] * (len(raw) + 1)
             number, apart = self.ids.get, self.apart
             for end in range(1, len(raw) + 1):
-                token = number(raw[:end])
+                token = number(raw[:end]) if end <= self.longest else None
                 start = 0 if token is not None else end
                 while start:  # the last token is mostly short
                     start -= 1

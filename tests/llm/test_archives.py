@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -56,3 +57,28 @@ def test_broken_lengths_are_refused():
         list(a.arc_records(good[:-1]))
     with pytest.raises(ValueError, match="version"):
         list(a.arc_records(good.replace(b"\n1 0 Example", b"\n7 0 Example")))
+
+
+def test_gzipped_files_short_dates_and_other_records(spark):
+    """Made-up records that are no HTTP responses keep their media type and address."""
+    lookup = b"20200102030405\r\n\r\na.example 192.0.2.7"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + b"x" * 2000
+    head = arc(1, [])
+    records = [
+        f"\n{url} 192.0.2.7 {date} {mime} {len(content)}\n".encode() + content
+        for url, date, mime, content in (
+            ("dns:a.example", "20200102", "text/dns", lookup), ("http://a", "202001020304", "text/html", chunked),
+            ("http://b", "2020", "text/html", chunked),
+        )
+    ]
+    files = [(gzip.compress(head) + b"".join(map(gzip.compress, records)),)]
+    folder = f"{shared_dir(spark)}/test-warc-{os.urandom(4).hex()}"
+    found = a.convert_arc(spark.createDataFrame(files, "content binary"))
+    assert {(r.ip, r.mime) for r in found.collect()} == {("192.0.2.7", "text/dns"), ("192.0.2.7", "text/html")}
+    a.write_warc(a.mark_revisits(found.withColumn("source_id", (found["uri"] == "http://a").cast("long"))), folder)
+    got = {r.uri: (r.record_type, r.date, r.payload_bytes, r.payload) for r in a.read_warc(spark, folder).collect()}
+    assert got == {
+        "dns:a.example": ("resource", "2020-01-02T00:00:00Z", len(lookup), lookup),
+        "http://a": ("response", "2020-01-02T03:04:00Z", 2000, b"x" * 2000),
+        "http://b": ("revisit", "2020-01-01T00:00:00Z", 2000, None),
+    }
