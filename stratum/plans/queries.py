@@ -502,7 +502,7 @@ def csv_reject_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # Layout version of the streaming outputs. Progress and outputs of a streaming job
 # belong together; a changed layout gets a new folder instead of resuming old state.
-STREAM_LAYOUT = "layout-6"
+STREAM_LAYOUT = "layout-7"
 
 
 def _stream_root(spark: SparkSession, feed_dir: str) -> str:
@@ -535,5 +535,5 @@ def stream_feed_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     any_order = _dt.timedelta(days=36_500)
     ingest = feed_stream.FeedIngest(spark, f"{root}/feed_ingest", allowed_lateness=any_order)
     ingest.run(feed_stream.feed_line_stream(spark, stream_path(feed_dir, "feed_lines")), f"{root}/feed_ingest/progress")
-    ingest.drain()  # the table is all there is
+    ingest.drain()  # a file that gets more lines later is loaded anew
     return ingest.results()

@@ -143,11 +143,11 @@ def file_results(lines: DataFrame, classified: DataFrame, max_errors: int = MAX_
     )
 
 
-def typed_rows(classified: DataFrame, results: DataFrame, feed: str) -> DataFrame:
-    """Good lines of loaded files of one feed, typed with the feed's declared schema."""
+def typed_rows(classified: DataFrame, results: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Good lines of loaded files of one feed, typed with its declared schema, and the ``keep`` columns."""
     schema = FEEDS[feed]
     loaded = results.where(F.col("status") == F.lit("loaded")).select("file_name")
     good = classified.where((F.col("feed") == F.lit(feed)) & F.col("reason").isNull()).join(
         loaded, "file_name", "left_semi"
     )
-    return good.select(*[_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+    return good.select(*keep, *[_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])

@@ -19,9 +19,10 @@ SALES_TEXT_COLUMNS = (
 )
 
 
-def convert_sales(raw: DataFrame) -> DataFrame:
-    """Typed view of every delivered line, without dropping any (used for counting)."""
+def convert_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed view of every delivered line, without dropping any, and the ``keep`` columns."""
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         whole_number("sls_cust_id").alias("sls_cust_id"),
@@ -34,14 +35,14 @@ def convert_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def staged_sales(raw: DataFrame) -> DataFrame:
+def staged_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines whose order date is valid, converted; the others are dropped."""
-    return convert_sales(raw).where(F.col("sls_order_dt").isNotNull())
+    return convert_sales(raw, keep).where(F.col("sls_order_dt").isNotNull())
 
 
-def quarantined_sales(raw: DataFrame) -> DataFrame:
+def quarantined_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Delivered lines the staged load drops, unchanged, with 'missing', 'format' or 'calendar'."""
     reason = compact_date_problem("sls_order_dt")
-    return raw.select(*SALES_TEXT_COLUMNS, reason.alias("reason")).where(
+    return raw.select(*keep, *SALES_TEXT_COLUMNS, reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

@@ -1,23 +1,24 @@
 """Streaming feed-file ingestion: load delivered files as they arrive.
 
-Lines of delivered files arrive as Parquet files in a landing folder, files in order
-of their arrival time (``received_at``, shared by all lines of a file). A file's
-lines may be spread over several micro-batches, and whether a file loads at all
-depends on all of its lines (the error budget), so a file is finished only once it
-is complete:
+Lines of delivered files arrive as Parquet files in a landing folder. A file's lines may come
+in any order, spread over several micro-batches and runs, and whether a file loads at all
+depends on all of its lines (the error budget):
 
 1. each micro-batch classifies its lines with the batch rules of
    ``stratum.sources.feed_files`` and stages them (``staged/seq=N``);
-2. a staged file is complete once a later arrival time has been seen (minus an
-   allowed lateness), or when ``drain`` says that no more input will come;
-3. complete files are finished in one step: their typed rows go to ``bronze/<feed>``,
-   rejected lines to ``rejects`` and one result row per file to ``files``.
+2. a file with new lines is due once a later arrival time has been seen (minus an allowed
+   lateness), or when ``drain`` says that the input is used up for now;
+3. all staged lines of the files due are loaded in one step: their typed rows go to
+   ``bronze/<feed>``, rejected lines to ``rejects`` and one result row per file to ``files``.
+
+No file is ever closed. If more of its lines come later, it is loaded anew from all of them,
+and readers take each file from the last step that loaded it. A line that comes again under
+the same file name and line number counts once.
 
 Outputs are kept per step attempt and become visible only when the step commits
 (``stratum.streaming.steps``), so a restart that replays a step neither loses nor
-duplicates a file, and nothing is overwritten. Lines of a file that an earlier step
-already finished are ignored, so a file delivered again under the same name is not
-loaded twice. Micro-batch N is step 2N; the drain after micro-batch N is step 2N + 1.
+duplicates a file, and nothing is overwritten. Micro-batch N is step 2N; the drain after
+micro-batch N is step 2N + 1.
 """
 
 from __future__ import annotations
@@ -66,51 +67,49 @@ class FeedIngest:
         self.max_errors = max_errors
         self.lateness_seconds = int(allowed_lateness.total_seconds())
 
-    def _finished_before(self, seq: int) -> DataFrame | None:
-        done = self.steps.read("files")
-        if done is None:
-            return None
-        return done.where(F.col("seq") < F.lit(seq)).select("file_name").distinct()
-
     # Steps ------------------------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the lines of one micro-batch, then finish the files now complete."""
+        """Stage the lines of one micro-batch, then load the files that are due."""
         seq, attempt = 2 * batch_id, StepStore.new_attempt()
-        finished = self._finished_before(seq)
-        lines = batch if finished is None else batch.join(finished, "file_name", "left_anti")
-        lines = lines.persist()
+        lines = batch.persist()
         try:
             self.steps.write("staged", classify_lines(lines, keep=("received_at",)), seq, attempt)
-            # A small index of the files each step saw, so later steps find open files
+            # A small index of the files each step saw, so later steps find a file's lines
             # without scanning every staged line.
             opened = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
             self.steps.write("opened", opened, seq, attempt)
         finally:
             lines.unpersist()
-        self._finish(seq, attempt, drain=False)
+        self._load(seq, attempt, drain=False)
 
     def drain(self) -> None:
-        """Finish every staged file: call this only when no more input will come."""
+        """Load every file with new lines, complete or not."""
         opened = self.steps.read("opened")
         if opened is None:
             return
         seq = opened.agg(F.max("seq")).first()[0] + 1
         if not self.steps.is_committed(seq):
-            self._finish(seq, StepStore.new_attempt(), drain=True)
+            self._load(seq, StepStore.new_attempt(), drain=True)
 
-    def _finish(self, seq: int, attempt: str, drain: bool) -> None:
-        """Finish the complete files, then commit the step (also when nothing finished)."""
+    def _load(self, seq: int, attempt: str, drain: bool) -> None:
+        """Load the files that are due, then commit the step (also when there are none)."""
         opened = self.steps.read("opened", current=(seq, attempt))
         if opened is not None:
-            self._finish_files(opened.where(F.col("seq") <= F.lit(seq)), seq, attempt, drain)
+            self._load_files(opened.where(F.col("seq") <= F.lit(seq)), seq, attempt, drain)
         self.steps.commit(seq, attempt)
 
-    def _finish_files(self, opened: DataFrame, seq: int, attempt: str, drain: bool) -> None:
-        finished = self._finished_before(seq)
-        files = opened.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-        if finished is not None:
-            files = files.join(finished, "file_name", "left_anti")
+    def _loaded(self) -> DataFrame | None:
+        """Each loaded file with the last step that loaded it."""
+        done = self.steps.read("files")
+        return None if done is None else done.groupBy("file_name").agg(F.max("seq").alias("seq"))
+
+    def _load_files(self, opened: DataFrame, seq: int, attempt: str, drain: bool) -> None:
+        files = opened.groupBy("file_name").agg(F.max("received_at").alias("received_at"), F.max("seq").alias("last_lines"))
+        loaded = self._loaded()
+        if loaded is not None:
+            before = loaded.where(F.col("seq") < seq).withColumnRenamed("seq", "loaded")
+            files = files.join(before, "file_name", "left").where("loaded is null or loaded < last_lines")
         if not drain:
             horizon = opened.agg(F.max("received_at")).first()[0]
             limit = horizon - _dt.timedelta(seconds=self.lateness_seconds)
@@ -120,17 +119,17 @@ class FeedIngest:
         if not steps:
             return
         staged = self.steps.read("staged", current=(seq, attempt)).where(F.col("seq").isin(steps)).drop("seq")
-        # A line delivered twice before its file was finished counts once.
         pending = staged.join(files.select("file_name"), "file_name", "left_semi").dropDuplicates(
             ["file_name", "line_no"]
         ).persist()
         try:
             results = file_results(files.select("file_name"), pending, self.max_errors).persist()
+            source = ("file_name",)
             for feed in FEED_NAMES:
-                rows = typed_rows(pending, results, feed)
+                rows = typed_rows(pending, results, feed, source)
                 if feed == "crm_sales_details":
-                    self.steps.write("quarantine", quarantined_sales(rows), seq, attempt)
-                    rows = staged_sales(rows)
+                    self.steps.write("quarantine", quarantined_sales(rows, source), seq, attempt)
+                    rows = staged_sales(rows, source)
                 self.steps.write(f"bronze/{feed}", rows, seq, attempt)
             self.steps.write("rejects", rejected_lines(pending), seq, attempt)
             self.steps.write("files", results, seq, attempt)
@@ -139,7 +138,7 @@ class FeedIngest:
             pending.unpersist()
 
     def run(self, stream: DataFrame, progress: str) -> None:
-        """Process everything available. Files that may still grow stay open; see ``drain``."""
+        """Process everything available. Files that may still grow wait; see ``drain``."""
         query = (
             stream.writeStream.option("checkpointLocation", progress)
             .foreachBatch(self.process)
@@ -151,20 +150,21 @@ class FeedIngest:
     # Outputs ----------------------------------------------------------------------------
 
     def _output(self, part: str) -> DataFrame:
+        """The rows of every file from the last step that loaded it."""
         rows = self.steps.read(part)
         if rows is None:
             raise FileNotFoundError(f"no committed output in {part}")
-        return rows.drop("seq")
+        return rows.join(self._loaded(), ["file_name", "seq"], "left_semi").drop("seq")
 
     def results(self) -> DataFrame:
         return self._output("files")
 
     def bronze(self, feed: str) -> DataFrame:
-        return self._output(f"bronze/{feed}")
+        return self._output(f"bronze/{feed}").drop("file_name")
 
     def quarantine(self) -> DataFrame:
         """Sales lines with an invalid order date, with the reason."""
-        return self._output("quarantine")
+        return self._output("quarantine").drop("file_name")
 
     def rejects(self) -> DataFrame:
         return self._output("rejects")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from comparing import norm_rows
 from stratum.plans import checks
 from stratum.plans.layers import RunClock, silver_frames, bronze_frames
-from stratum.sources.feed_files import classify_lines, file_results
+from stratum.sources.feed_files import classify_lines, file_results, typed_rows
 from stratum.sources.feeds import read_feed, read_feeds, read_table
 from stratum.streaming import feeds as feed_stream
 from stratum.streaming import sales as sales_stream
@@ -114,3 +114,27 @@ def test_tables_stored_as_folders_of_parts(spark, small_dir):
     for query in (q.stream_sales_to_silver, q.stream_sales_checks, q.stream_feed_ingest):
         whole, parts = (query(spark, d).drop("dwh_create_date").collect() for d in (small_dir, folder))
         assert whole and norm_rows(whole) == norm_rows(parts)
+
+
+def test_lines_that_come_after_a_run_still_count(spark, small_dir):
+    """The query over half of a file's lines, and again when the others and repeats have come."""
+    from stratum.plans import queries as q
+    from stratum.sources.schemas import FEED_NAMES
+    from stratum.sources.staged import quarantined_sales, staged_sales
+
+    folder = tempfile.mkdtemp(prefix="late-lines-")
+    lines = read_table(spark, small_dir, "feed_lines")
+    expected = file_results(lines, classify_lines(lines))
+    for part in (F.col("line_no") % 2 == 0, F.col("line_no") % 4 != 2):
+        lines.where(part).write.mode("append").parquet(f"{folder}/feed_lines.parquet")
+        found = q.stream_feed_ingest(spark, folder).collect()
+    assert norm_rows(found) == norm_rows(expected.collect())
+    assert norm_rows(q.stream_feed_ingest(spark, folder).collect()) == norm_rows(found)
+    ingest = feed_stream.FeedIngest(spark, f"{q._stream_root(spark, folder)}/feed_ingest")
+    classified = classify_lines(lines)
+    for feed in FEED_NAMES:
+        rows = typed_rows(classified, expected, feed)
+        if feed == "crm_sales_details":
+            assert norm_rows(ingest.quarantine().collect()) == norm_rows(quarantined_sales(rows).collect())
+            rows = staged_sales(rows)
+        assert norm_rows(ingest.bronze(feed).collect()) == norm_rows(rows.collect())
