@@ -202,6 +202,11 @@ def run_warehouse(wh: Warehouse, feeds: dict[str, DataFrame], run: Run | None =
     return wh.read("gold", "fact_sales")
 
 
+def reset_warehouse(wh: Warehouse) -> DataFrame:
+    """Empty the bronze, silver and gold layers on explicit request; layer and objects left."""
+    return _summary(wh.spark, wh.reset(), "layer string, objects bigint")
+
+
 def layer_counts(wh: Warehouse) -> DataFrame:
     """Rows of every bronze and silver table and every gold object: fifteen rows."""
     frames = {}

@@ -414,6 +414,13 @@ def run_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return jobs.run_warehouse(wh, read_feeds(spark, feed_dir), jobs.Run.start())
 
 
+def reset_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build the whole warehouse, then reset it; the objects left in each layer."""
+    wh = warehouse_for(spark, feed_dir, "reset")
+    jobs.run_warehouse(wh, read_feeds(spark, feed_dir), jobs.Run.start())
+    return jobs.reset_warehouse(wh)
+
+
 def load_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load bronze and silver and return the load-log rows of that run."""
     wh = warehouse_for(spark, feed_dir)

@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from stratum.sources.schemas import LOAD_LOG, ddl
 
 LAYERS = ("bronze", "silver", "star", "gold", "audit")
+# Layers that a reset empties, views before the tables they read.
+RESET_LAYERS = ("gold", "star", "silver", "bronze")
 
 
 def new_run_id(now: _dt.datetime | None = None) -> str:
@@ -58,6 +60,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.logging = threading.Lock()
+        self.versions: list[tuple[str, str]] = []  # layer and folder of each version written here
 
     # Layers and names ---------------------------------------------------------------
 
@@ -74,6 +77,34 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'"
             )
 
+    def objects(self, layer: str) -> list:
+        """The tables and views of a layer, none if it does not exist."""
+        database = self.database(layer)
+        if not self.spark.catalog.databaseExists(database):
+            return []
+        return [t for t in self.spark.catalog.listTables(database) if not t.isTemporary]
+
+    def reset(self) -> list[tuple[str, int]]:
+        """Drop everything in the bronze, silver and gold layers; (layer, objects left) for each.
+
+        The stored star goes too, since it holds the rows of the gold views. The load log and
+        quality reports stay. Missing layers are created. Stored rows are deleted where this
+        object wrote them; those of earlier runs belong to nothing any more and are left to the
+        retention policy of the storage, like old table versions.
+        """
+        for layer in RESET_LAYERS:
+            for found in self.objects(layer):
+                kind = "VIEW" if found.tableType == "VIEW" else "TABLE"
+                self.spark.sql(f"DROP {kind} IF EXISTS {self.database(layer)}.`{found.name}`")
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        for layer, version in self.versions:
+            if layer in RESET_LAYERS:
+                path = jvm.org.apache.hadoop.fs.Path(version)
+                path.getFileSystem(conf).delete(path, True)
+        self.versions = [v for v in self.versions if v[0] not in RESET_LAYERS]
+        self.create_layers()
+        return [(layer, len(self.objects(layer))) for layer in ("bronze", "silver", "gold")]
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
@@ -106,6 +137,7 @@ class Warehouse:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         schema = df.schema
         version = f"{self.root}/{layer}/{table}/v={new_run_id()}"
+        self.versions.append((layer, version))
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         rows = int(seen.get["rows"])
@@ -130,6 +162,7 @@ class Warehouse:
         """
         full = self.name(layer, table)
         version = f"{self.root}/{layer}/{table}/v={new_run_id()}"
+        self.versions.append((layer, version))
         seen = Observation(f"rows_{uuid.uuid4().hex}")
         # Counted above the exchange: without rows, adaptive execution drops what lies below it.
         dealt = df.select(*[c for c in df.columns if c != part], part).hint("rebalance", part)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comparing import norm_rows
 from stratum.plans import jobs
+from stratum.plans import queries as q
 from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.sources.feeds import read_feeds
@@ -257,3 +258,19 @@ def test_concurrent_bronze_failure_keeps_previous_contents(spark, small_dir):
     log = {r["table_name"]: r["status"] for r in wh.load_log().where(F.col("run_id") == run.run_id).collect()}
     assert log.pop("crm_prd_info") == "FAILED"
     assert set(log.values()) == {"OK"} and len(log) == 5
+
+
+def test_reset_empties_the_layers_and_nothing_else(spark, small_dir):
+    wh = q.warehouse_for(spark, small_dir, "resettest")
+    assert [tuple(r) for r in jobs.reset_warehouse(wh).collect()] == [("bronze", 0), ("silver", 0), ("gold", 0)]
+    fact = norm_rows(jobs.run_warehouse(wh, read_feeds(spark, small_dir)).collect())
+    spark.sql(f"CREATE TABLE {wh.name('silver', 'left_over')} USING parquet AS SELECT 1 AS x")
+    spark.sql(f"CREATE VIEW {wh.name('bronze', 'a_view')} AS SELECT 1 AS x")
+    stored, logged = wh.location("star", "fact_sales"), wh.load_log().count()
+    assert spark.read.parquet(stored).count() > 0
+    for _ in range(2):
+        assert [tuple(r) for r in jobs.reset_warehouse(wh).collect()] == [("bronze", 0), ("silver", 0), ("gold", 0)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(stored)
+    assert wh.load_log().count() == logged
+    assert norm_rows(jobs.run_warehouse(wh, read_feeds(spark, small_dir)).collect()) == fact
