@@ -2,6 +2,7 @@
 
 Each module holds one operator over Spark DataFrames: benchmark decontamination, secret
 scanning, sequence packing, near-duplicate embeddings, token counts, repeated lines,
-language identification, near-duplicate texts, licence notices and legacy web archives.
+language identification, near-duplicate texts, licence notices, legacy web archives, equal
+texts, manifests and ranked search.
 ``queries`` applies them to the tables of a folder.
 """
