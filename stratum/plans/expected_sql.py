@@ -178,3 +178,17 @@ SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
        CASE WHEN prd_end_dt = DATE '1900-01-01' THEN NULL ELSE prd_end_dt END AS prd_end_dt
 FROM crm_prd_info
 """
+
+OVERDUE_FEEDS_SQL = f"""
+WITH files AS (
+    SELECT split_part(file_name, '/', 1) AS delivery, min(received_at) AS arrived_at,
+           lower(regexp_extract(file_name, '^[^/]*/(.*)$', 1)) AS feed
+    FROM feed_lines GROUP BY ALL),
+expected AS (SELECT unnest({list(_FEED_FILE_COLUMNS)}) AS feed),
+deliveries AS (
+    SELECT delivery, min(arrived_at) + INTERVAL 30 MINUTE AS due_at
+    FROM files JOIN expected USING (feed) GROUP BY delivery)
+SELECT delivery, feed, due_at, arrived_at
+FROM deliveries CROSS JOIN expected LEFT JOIN files USING (delivery, feed)
+WHERE coalesce(arrived_at, (SELECT max(received_at) FROM feed_lines)) > due_at
+"""

@@ -16,13 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.plans import analytics, checks, customer_records, gold, jobs, reports, sales_insights
+from stratum.plans import analytics, checks, customer_records, erasure, gold, jobs, reports, sales_insights
 from stratum.plans.customer_keys import add_customer_keys, yearly_deliveries
 from stratum.plans.layers import RunClock, bronze_frames, gold_frames, silver_frames
 from stratum.plans.warehouse import Warehouse
 from stratum.session import folder_tag, work_dir
 from stratum.sources.feed_files import classify_lines, rejected_lines
 from stratum.streaming import feeds as feed_stream
+from stratum.streaming.deliveries import DeliveryWatch
 from stratum.streaming import sales as sales_stream
 from stratum.sources.feeds import read_feed, read_feeds, read_table, stream_path
 from stratum.sources.schemas import FEED_NAMES
@@ -421,6 +422,13 @@ def reset_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return jobs.reset_warehouse(wh)
 
 
+def erase_inactive_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build the warehouse, then erase who has not bought for three years; the customer dimension."""
+    wh = warehouse_for(spark, feed_dir, "erasure")
+    jobs.run_warehouse(wh, read_feeds(spark, feed_dir), jobs.Run.start())
+    return erasure.erase_inactive_customers(wh)
+
+
 def load_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load bronze and silver and return the load-log rows of that run."""
     wh = warehouse_for(spark, feed_dir)
@@ -544,3 +552,10 @@ def stream_feed_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     ingest.run(feed_stream.feed_line_stream(spark, stream_path(feed_dir, "feed_lines")), f"{root}/feed_ingest/progress")
     ingest.drain()  # a file that gets more lines later is loaded anew
     return ingest.results()
+
+
+def overdue_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Feeds whose file came late or is missing, from the feed lines watched as a stream."""
+    watch = DeliveryWatch(spark, f"{_stream_root(spark, feed_dir)}/deliveries")
+    watch.run(feed_stream.feed_line_stream(spark, stream_path(feed_dir, "feed_lines")))
+    return watch.overdue()

@@ -96,15 +96,27 @@ class Warehouse:
             for found in self.objects(layer):
                 kind = "VIEW" if found.tableType == "VIEW" else "TABLE"
                 self.spark.sql(f"DROP {kind} IF EXISTS {self.database(layer)}.`{found.name}`")
-        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
-        for layer, version in self.versions:
-            if layer in RESET_LAYERS:
-                path = jvm.org.apache.hadoop.fs.Path(version)
-                path.getFileSystem(conf).delete(path, True)
-        self.versions = [v for v in self.versions if v[0] not in RESET_LAYERS]
+        self._delete_versions([v for v in self.versions if v[0] in RESET_LAYERS])
         self.create_layers()
         return [(layer, len(self.objects(layer))) for layer in ("bronze", "silver", "gold")]
 
+    def _delete_versions(self, written: list[tuple[str, str]]) -> None:
+        """Delete the files of table versions that this object wrote."""
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        for _, version in written:
+            path = jvm.org.apache.hadoop.fs.Path(version)
+            path.getFileSystem(conf).delete(path, True)
+        self.versions = [v for v in self.versions if v not in written]
+
+    def delete_replaced(self, layer: str, table: str) -> None:
+        """Delete the versions of a table that this object wrote and has replaced since.
+
+        Frames that still read such a version fail from then on. Versions of earlier runs are
+        left to the retention policy of the storage.
+        """
+        mine = [v for v in self.versions if v[1].startswith(f"{self.root}/{layer}/{table}/")]
+        self._delete_versions(mine[:-1])
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
