@@ -2,8 +2,8 @@
 
 Each batch of training texts is a shard with a suffix array over its words. Every
 benchmark suffix is binary-searched in it, cut to the window length, which gives all
-places of the shard where the passage stands word for word. Overlapping places merge
-into the longest verbatim stretches.
+places of the shard where the passage stands word for word. Places that go on side by side
+in the text and in one item are one match, so each item gets its longest match with its place.
 
 A passage can only stand where enough consecutive words occur in the benchmark at all, so
 the suffix array holds just those stretches of the shard. The benchmark is the query set:
@@ -17,17 +17,20 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from stratum.llm.texts import utf8, words_of
+from stratum.llm.texts import query_blocks, utf8, words_of
 
 WINDOW_WORDS = 10
 #: Benchmark text that one search holds at a time.
 BLOCK_BYTES = 4 << 20
 
 MATCHES = (
-    "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+    "struct<n_words:long,spans:array<struct<start:long,end:long>>,"
+    "items:array<struct<item:string,item_start:long,start:long,words:long>>>"
 )
+#: Place in the item, place in the text and words of a match.
+Match = tuple[int, int, int]
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -57,17 +60,24 @@ class Benchmark:
         return {"items": self.items, "window": self.window, "numbers": None}
 
     def _prepare(self) -> None:
-        """Number the benchmark's words from 1 and list its distinct windows."""
+        """Number the benchmark's words from 1 and list its distinct windows.
+
+        A window keeps its places in the items laid end to end, with a gap before each.
+        """
         self.numbers = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in self.items:
+        places: dict[tuple[int, ...], list[int]] = {}
+        firsts, end = [], 1
+        for _, text in self.items:
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             for at in range(max(min(len(ids), 1), len(ids) - self.window + 1)):
-                owners.setdefault(tuple(ids[at : at + self.window]), set()).add(item)
-        self.owners = list(owners.values())
-        self.lengths = np.array([len(w) for w in owners], np.int64)
-        self.windows = np.zeros((len(owners), self.window), np.int64)
-        for row, window in enumerate(owners):
+                places.setdefault(tuple(ids[at : at + self.window]), []).append(end + at)
+            firsts.append(end)
+            end += len(ids) + 1
+        self.firsts, self.end = np.array(firsts, np.int64), end
+        self.places = [np.array(p, np.int64) for p in places.values()]
+        self.lengths = np.array([len(w) for w in places], np.int64)
+        self.windows = np.zeros((len(places), self.window), np.int64)
+        for row, window in enumerate(places):
             self.windows[row, : len(window)] = window
 
     def _bound(self, text: np.ndarray, order: np.ndarray, past: bool) -> np.ndarray:
@@ -88,8 +98,8 @@ class Benchmark:
             hi = np.where(open_ & ~below, mid, hi)
         return lo
 
-    def find(self, texts: list[bytes]) -> tuple[np.ndarray, dict[int, tuple[list, set]]]:
-        """Word counts of a shard's texts, and by row of each hit text its spans and items."""
+    def find(self, texts: list[bytes]) -> tuple[np.ndarray, dict[int, tuple[list, dict[str, Match]]]]:
+        """Word counts of a shard's texts, and by row of each hit text its spans and each item's match."""
         if self.numbers is None:
             self._prepare()
         parts, sizes = [], np.zeros(len(texts), np.int64)
@@ -118,7 +128,7 @@ class Benchmark:
         return sizes, self._by_text(sizes, start, window)
 
     def _by_text(self, sizes: np.ndarray, start: np.ndarray, window: np.ndarray) -> dict:
-        """Merge the occurrences into spans and item sets of their texts."""
+        """Merge the occurrences into the spans of their texts and the longest match per item."""
         if not len(start):
             return {}
         by_start = np.argsort(start, kind="stable")
@@ -128,14 +138,44 @@ class Benchmark:
         reach = np.maximum.accumulate(start + self.lengths[window])
         opens = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]]))
         closes = np.append(opens[1:], len(start)) - 1
-        found: dict[int, tuple[list, set]] = {}
+        found: dict[int, tuple[list, dict[str, Match]]] = {}
         for r, a, b in zip(row[opens].tolist(), start[opens].tolist(), reach[closes].tolist()):
             base = int(firsts[r])
-            found.setdefault(r, ([], set()))[0].append((a - base, b - base))
-        for r, w in np.unique(np.stack([row, window]), axis=1).T.tolist():
-            found[r][1].update(self.owners[w])
+            found.setdefault(r, ([], {}))[0].append((a - base, b - base))
+        ends = np.append(np.flatnonzero(np.diff(row)) + 1, len(row))
+        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            r = int(row[a])
+            self._longest(start[a:b] - firsts[r], window[a:b], found[r][1])
         return found
 
+    def _longest(self, start: np.ndarray, window: np.ndarray, best: dict[str, Match]) -> None:
+        """Put each item's longest match with one text into ``best``.
+
+        A window at some place of an item goes on the match that ended with the window one
+        word before, in the text and in the item. One number per place is remembered, so
+        passages repeated in both need no more memory.
+        """
+        size, seen = np.zeros(self.end, np.int64), np.full(self.end, -2)
+        top = np.zeros((3, len(self.items)), np.int64)
+        for at, w in zip(start.tolist(), window.tolist()):
+            place = self.places[w]
+            runs = np.where(seen[place - 1] == at - 1, size[place - 1], 0) + 1
+            size[place], seen[place] = runs, at
+            words, item = runs - 1 + self.lengths[w], np.searchsorted(self.firsts, place, side="right") - 1
+            # The longest comes first for each item, of equal ones that earlier in the item.
+            order = np.lexsort((place, -words, item))
+            order = order[np.diff(item[order], prepend=-1) > 0]
+            order = order[words[order] > top[2, item[order]]]
+            behind = runs[order] - 1
+            top[:, item[order]] = place[order] - behind - self.firsts[item[order]], at - behind, words[order]
+        for i in np.flatnonzero(top[2]).tolist():
+            _keep_longer(best, self.items[i][0], tuple(top[:, i].tolist()))
+
+
+def _keep_longer(best: dict[str, Match], item: str, match: Match) -> None:
+    """Keep an item's longest match, of equal ones the first in the text, then in the item."""
+    best[item] = min(best.get(item, match), match, key=lambda m: (-m[2], m[1], m[0]))
+
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans in which those that touch or overlap are one."""
@@ -155,50 +195,55 @@ def _searcher(block: Benchmark):
         sizes, found = block.find(utf8(texts))
         rows = []
         for row, (size, old) in enumerate(zip(sizes.tolist(), earlier.to_pylist())):
-            spans, items = found.get(row, ([], set()))
+            spans, best = found.get(row, ([], {}))
             if old and old["items"]:
                 spans = _merged(spans + [(s["start"], s["end"]) for s in old["spans"]])
-                items = items | set(old["items"])
-            rows.append((size, [{"start": a, "end": b} for a, b in spans], sorted(items)))
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), span, pa.list_(pa.string())))],
-            ["n_words", "spans", "items"],
-        )
+                for m in old["items"]:
+                    _keep_longer(best, m["item"], (m["item_start"], m["start"], m["words"]))
+            rows.append({
+                "n_words": size,
+                "spans": [{"start": a, "end": b} for a, b in spans],
+                "items": [
+                    {"item": i, "item_start": m[0], "start": m[1], "words": m[2]} for i, m in sorted(best.items())
+                ],
+            })
+        return pa.array(rows, earlier.type)
 
     search.__annotations__ = {"texts": pa.Array, "earlier": pa.Array, "return": pa.Array}
     return F.arrow_udf(search, MATCHES)
 
 
-def benchmark_matches(
-    text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
-    window: int = WINDOW_WORDS,
-) -> Column:
-    """For each text: its word count, verbatim benchmark stretches and the items in them.
+def with_benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, column: str, text_col: str = "text",
+    item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
+) -> DataFrame:
+    """Add to each document its word count and the benchmark passages in it, as ``column``.
+
+    ``spans`` are the words covered by occurrences of benchmark windows: ``window``
+    consecutive words of an item, or a whole shorter item. ``items`` holds, by item id, the
+    longest verbatim match of every item with such an occurrence: its first word in the item
+    and in the text, counted from 0, and its words. Ids are strings; an item without one
+    counts as ''. A null text has no words, and items without words match nothing. Rows, ties
+    and other columns are left alone. An empty benchmark finds nothing.
 
-    A stretch is a span of words covered by overlapping occurrences of benchmark windows:
-    ``window`` consecutive words of an item, or a whole shorter item. ``items`` holds the
-    ids of all items with such an occurrence, as strings; an item without an id counts as
-    ''. A null text has no words, and items without words match nothing. Rows, ties and
-    other columns of the texts' table are left alone. An empty benchmark finds nothing.
+    One block of the benchmark is held at a time; if there are several, the documents are
+    stored in the shared folder between them.
     """
     items = benchmark.select(
         F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"),
-        benchmark[text_col].cast("binary").alias("text"),
+        benchmark[item_text_col].cast("binary").alias("text"),
     ).where("text is not null")
-    found = F.lit(None).cast(f"struct<{MATCHES.replace(' long', ':long').replace(' array', ':array')}>")
-    block, held = [], 0
-    for item, content in items.toLocalIterator():
-        block.append((item, bytes(content)))
-        held += len(content)
-        if held >= BLOCK_BYTES:
-            found, block, held = _searcher(Benchmark(block, window))(text, found), [], 0
-    return _searcher(Benchmark(block, window))(text, found)
+    marked, searched = docs.withColumn(column, F.lit(None).cast(MATCHES)), False
+    for block in query_blocks(items, "text", BLOCK_BYTES):
+        if searched:
+            marked = marked.checkpoint()
+        found = Benchmark(list(zip(block["item"].to_pylist(), block["text"].to_pylist())), window)
+        marked, searched = marked.withColumn(column, _searcher(found)(text_col, column)), True
+    return marked if searched else marked.withColumn(column, _searcher(Benchmark([], window))(text_col, column))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, that hold no benchmark passage."""
     found = "benchmark_matches_of_row"
-    marked = docs.withColumn(found, benchmark_matches(docs[text_col], benchmark))
+    marked = with_benchmark_matches(docs, benchmark, found, text_col)
     return marked.where(F.size(f"{found}.items") == 0).drop(found)

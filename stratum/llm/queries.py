@@ -30,13 +30,12 @@ def tokenizer_path(name: str) -> str:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and of which items."""
-    docs = read_table(spark, folder, "documents")
-    found = decontamination.benchmark_matches(docs["text"], read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     words = F.aggregate("m.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return docs.select("doc_id", found.alias("m")).select(
+    return decontamination.with_benchmark_matches(docs, read_table(spark, folder, "benchmark"), "m").select(
         "doc_id", "m.n_words", words.alias("n_hit"), F.size("m.items").cast("long").alias("n_items"),
-        joined_sha256(F.array_sort("m.items")).alias("items_sha256"),
-        (F.size("m.spans") > 0).alias("contaminated"), "m.spans",
+        joined_sha256(F.array_sort("m.items.item")).alias("items_sha256"),
+        (F.size("m.spans") > 0).alias("contaminated"), "m.spans", F.col("m.items").alias("longest_matches"),
     )
 
 

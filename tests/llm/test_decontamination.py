@@ -19,9 +19,18 @@ def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def matches(item, text, least):
+    """All common stretches of ``least`` words or more, as (-words, start in text, start in item)."""
+    before = {}
+    for at, word in enumerate(text):
+        now = {n: before.get(n - 1, 0) + 1 for n, other in enumerate(item) if word == other}
+        yield from ((-size, at - size + 1, n - size + 1) for n, size in now.items() if size >= least > 0)
+        before = now
+
+
 def plain(docs, items, window=10):
-    """By document: words, hit words and items, found by comparing every window."""
-    wanted = {}
+    """By document: words, hit words and each item's longest match, found by comparing every window."""
+    wanted, texts = {}, [(str(i if i is not None else ""), words(t)) for i, t in items]
     for item, text in items:
         w = words(text)
         for at in range(max(min(1, len(w)), len(w) - window + 1)):
@@ -34,18 +43,27 @@ def plain(docs, items, window=10):
                 if tuple(w[at : at + size]) in wanted:
                     hit |= {*range(at, at + size)}
                     found |= wanted[tuple(w[at : at + size])]
-        out.append((doc_id, len(w), len(hit), sorted(found)))
+        best = {}
+        for item, t in texts:
+            if item in found:
+                for match in matches(t, w, min(window, len(t))):
+                    best[item] = min(best.get(item, match), match)
+        out.append((doc_id, len(w), len(hit), [(i, m[2], m[1], -m[0]) for i, m in sorted(best.items())]))
     return sorted(out, key=str)
 
 
 def found(docs, items):
-    rows = docs.select("doc_id", d.benchmark_matches(docs["text"], items).alias("m")).collect()
+    rows = d.with_benchmark_matches(docs, items, "m").select("doc_id", "m").collect()
     return sorted(
-        ((r.doc_id, r.m.n_words, sum(s.end - s.start for s in r.m.spans), r.m["items"]) for r in rows), key=str
+        (
+            (r.doc_id, r.m.n_words, sum(s.end - s.start for s in r.m.spans), [tuple(m) for m in r.m["items"]])
+            for r in rows
+        ),
+        key=str,
     )
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 600])
 def test_matches_every_window(spark, documents, monkeypatch, block_bytes):
     monkeypatch.setattr(d, "BLOCK_BYTES", block_bytes)
     texts = [r.text for r in documents.where("text is not null").orderBy("doc_id").limit(9).collect()]
@@ -76,3 +94,9 @@ def test_suffix_array_is_sorted():
     text = np.random.default_rng(2).integers(0, 3, 300)
     order = d.suffix_array(text, 300)
     assert [tuple(text[i:]) for i in order] == sorted(tuple(text[i:]) for i in range(len(text)))
+
+
+def test_long_repeats_need_little_memory():
+    """A word repeated 100,000 times in a text and 2,000 times in an item."""
+    found = d.Benchmark([("a", b"x " * 2000), ("b", b"y " + b"x " * 50)]).find([b"x " * 100_000, b"z"])[1]
+    assert found == {0: ([(0, 100_000)], {"a": (0, 0, 2000), "b": (1, 0, 50)})}
