@@ -5,6 +5,10 @@ their residual in each subspace. Each vector probes its own list and all lists w
 is near it. There, distances to the codes are sums of looked-up parts, and every pair that
 the codes cannot rule out is compared by its exact cosine.
 
+In a table of very many vectors, lists are divided once more, by the nearest of a second set of
+centroids to the residual. So the centroids that every task holds stay few, while the number of
+lists follows the number of vectors.
+
 Equal vectors are one entry with a count. A large list is split into blocks of members and
 of probing vectors that meet block by block; a meeting returns sums of links per vector and
 just enough links to keep its groups connected, never all pairs.
@@ -34,6 +38,8 @@ SUBSPACES, CODES = 16, 256
 #: two vectors at the least cosine.
 BORDER_DEVIATIONS = 2.5
 BLOCK_ROWS = 2048
+#: Lists whose sizes are sent to every task at once; beyond, they are joined.
+BROADCAST_LISTS = 100_000
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -59,42 +65,102 @@ def _centres(points: np.ndarray, count: int, rng: np.random.Generator) -> np.nda
     return centres
 
 
+@dataclass
+class Cells:
+    """Space divided by the nearest of some centres."""
+
+    centres: np.ndarray
+
+    @cached_property
+    def between(self) -> np.ndarray:
+        """Distances from centre to centre."""
+        square = (self.centres**2).sum(1)
+        return np.sqrt(np.maximum(0, square[:, None] + square - 2 * self.centres @ self.centres.T))
+
+    def probes(self, points: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each point, and for each point and cell whether it lies within the margin."""
+        square = (self.centres**2).sum(1) - 2 * points @ self.centres.T
+        rows, own = np.arange(len(points)), square.argmin(1)
+        to_border = (square - square[rows, own][:, None]) / (2 * self.between[own] + 1e-9)
+        near = to_border <= margin
+        near[rows, own] = True
+        return own, near
+
+
 @dataclass
 class Index:
-    """Centroids of the inverted lists and code books of the residual in each subspace."""
+    """Centroids of the lists and of their parts, and code books of what is left in each subspace.
+
+    Part ``p`` of list ``l`` is place ``l * n_parts + p``.
+    """
 
-    lists: np.ndarray
+    lists: Cells
+    parts: Cells
     books: list[np.ndarray]
     min_cosine: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, min_cosine: float) -> Index:
-        """Fit to unit vectors; the number of lists follows the number of rows to index."""
+        """Fit to unit vectors; the number of places follows the number of rows to index."""
         rng = np.random.default_rng(11)
         lists = _centres(sample, int(np.clip(rows // LIST_ROWS, 1, MAX_LISTS)), rng)
-        residual = sample - lists[_nearest(sample, lists)]
-        books = [_centres(part, CODES, rng) for part in np.array_split(residual, SUBSPACES, axis=1) if part.shape[1]]
-        return cls(lists, books, min_cosine)
-
-    @cached_property
-    def between(self) -> np.ndarray:
-        """Distances from list to list."""
-        square = (self.lists**2).sum(1)
-        return np.sqrt(np.maximum(0, square[:, None] + square - 2 * self.lists @ self.lists.T))
-
-    def probes(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The list of each vector, and for each vector and list whether it is probed."""
-        square = (self.lists**2).sum(1) - 2 * units @ self.lists.T
-        rows, own = np.arange(len(units)), square.argmin(1)
-        to_border = (square - square[rows, own][:, None]) / (2 * self.between[own] + 1e-9)
-        step = np.sqrt((2 - 2 * self.min_cosine) / units.shape[1])
-        near = to_border <= BORDER_DEVIATIONS * step
-        near[rows, own] = True
-        return own, near
+        left = sample - lists[_nearest(sample, lists)]
+        n_parts = int(np.clip(rows // (len(lists) * BLOCK_ROWS), 1, MAX_LISTS))
+        parts = _centres(left, n_parts, rng) if n_parts > 1 else np.zeros((1, sample.shape[1]))
+        left = left - parts[_nearest(left, parts)]
+        books = [_centres(part, CODES, rng) for part in np.array_split(left, SUBSPACES, axis=1) if part.shape[1]]
+        return cls(Cells(lists), Cells(parts), books, min_cosine)
+
+    @property
+    def n_parts(self) -> int:
+        return len(self.parts.centres)
+
+    @property
+    def width(self) -> int:
+        return self.lists.centres.shape[1]
+
+    @property
+    def places(self) -> int:
+        return len(self.lists.centres) * self.n_parts
+
+    def centre(self, place: int) -> np.ndarray:
+        return self.lists.centres[place // self.n_parts] + self.parts.centres[place % self.n_parts]
+
+    def margin(self, width: int) -> float:
+        """How near a border must be for a partner to lie beyond it."""
+        return BORDER_DEVIATIONS * np.sqrt((2 - 2 * self.min_cosine) / width)
+
+    def probes(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each vector, and the rows and places of all probes."""
+        margin = self.margin(units.shape[1])
+        own, near = self.lists.probes(units, margin)
+        row, listed = np.nonzero(near)
+        home = np.zeros(len(units), np.int64)
+        rows, places = [], []
+        for at in range(0, len(row), 4096):
+            r, in_list = row[at : at + 4096], listed[at : at + 4096]
+            part, near_parts = self.parts.probes(units[r] - self.lists.centres[in_list], margin)
+            mine = own[r] == in_list
+            home[r[mine]] = in_list[mine] * self.n_parts + part[mine]
+            probe, to = np.nonzero(near_parts)
+            rows.append(r[probe])
+            places.append(in_list[probe] * self.n_parts + to)
+        return home, np.concatenate(rows), np.concatenate(places)
+
+    def visits(self, units: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each vector (row) probes each of some places (column)."""
+        margin = self.margin(units.shape[1])
+        out = self.lists.probes(units, margin)[1][:, places // self.n_parts]
+        if self.n_parts > 1:
+            for one in np.unique(places // self.n_parts):
+                there = np.flatnonzero(places // self.n_parts == one)
+                near = self.parts.probes(units - self.lists.centres[one], margin)[1]
+                out[:, there] &= near[:, places[there] % self.n_parts]
+        return out
 
     def encode(self, units: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray]:
         """The codes of a list's members, and how far each lies from what they stand for."""
-        residual = np.array_split(units - self.lists[place], SUBSPACES, axis=1)
+        residual = np.array_split(units - self.centre(place), SUBSPACES, axis=1)
         codes = np.stack([_nearest(r, b) for r, b in zip(residual, self.books)], axis=1)
         left = sum(((r - b[c]) ** 2).sum(1) for r, b, c in zip(residual, self.books, codes.T))
         return codes, np.sqrt(left)
@@ -106,7 +172,7 @@ class Index:
         pair is lost here.
         """
         square = np.zeros((len(units), len(codes)), np.float32)
-        residual = np.array_split(units - self.lists[place], SUBSPACES, axis=1)
+        residual = np.array_split(units - self.centre(place), SUBSPACES, axis=1)
         for r, book, code in zip(residual, self.books, codes.T):
             table = (r**2).sum(1)[:, None] + (book**2).sum(1) - 2 * r @ book.T
             square += table.astype(np.float32)[:, code]
@@ -133,8 +199,7 @@ def _placed(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
     for batch in batches:
         for at in range(0, len(batch), 2048):
             part = batch.slice(at, 2048)
-            own, near = index.probes(_units(part["vector"], index.lists.shape[1]))
-            row, place = np.nonzero(near)
+            own, row, place = index.probes(_units(part["vector"], index.width))
             taken = part.take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -153,7 +218,7 @@ def _met(rows: pa.Table, index: Index) -> pa.Table:
     """
     member = rows["role"].to_numpy() == 0
     place = rows["place"][0].as_py()
-    units = _units(rows["vector"], index.lists.shape[1])
+    units = _units(rows["vector"], index.width)
     sizes = rows["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     node, copies, home = (rows[c].to_numpy() for c in ("node", "copies", "home"))
     m, v = np.flatnonzero(member), np.flatnonzero(~member)
@@ -161,7 +226,8 @@ def _met(rows: pa.Table, index: Index) -> pa.Table:
     left, right = [], []
     if len(m) and len(v):
         codes, errors = index.encode(units[m], place)
-        visits = index.probes(units[m])[1]
+        homes, at_home = np.unique(home[v], return_inverse=True)
+        visits = index.visits(units[m], homes)
         for at in range(0, len(v), 512):
             some = v[at : at + 512]
             maybe = index.candidates(units[some], place, codes, errors)
@@ -169,7 +235,7 @@ def _met(rows: pa.Table, index: Index) -> pa.Table:
             a, b = np.flatnonzero(maybe.any(1)), np.flatnonzero(maybe.any(0))
             near = maybe[np.ix_(a, b)] & (units[some[a]] @ units[m[b]].T >= index.min_cosine)
             links[some[a]] += (near.astype(float) @ copies[m[b]]).astype(np.int64)
-            once = near & ~visits[b][:, home[some[a]]].T
+            once = near & ~visits[b][:, at_home[at + a]].T
             links[m[b]] += (once.T.astype(float) @ copies[some[a]]).astype(np.int64)
             x, y = np.nonzero(near)
             root = local_roots(len(a) + len(b), x, len(a) + y)
@@ -228,9 +294,11 @@ def near_vectors(
         F.ceil(F.count_if("member") / BLOCK_ROWS).cast("int").alias("members"),
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("visitors"),
     )
-    # A member also visits its own list. There is one row of sizes per list.
+    if index.places <= BROADCAST_LISTS:
+        sizes = F.broadcast(sizes)
+    # A member also visits its own list.
     roles = F.when(F.col("member"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
-    dealt = placed.join(F.broadcast(sizes), "place").withColumn("role", F.explode(roles))
+    dealt = placed.join(sizes, "place").withColumn("role", F.explode(roles))
     block = F.pmod(F.xxhash64("node"), F.when(F.col("role") == 0, F.col("members")).otherwise(F.col("visitors")))
     others = F.when(F.col("role") == 0, F.col("visitors")).otherwise(F.col("members"))
     dealt = dealt.where("members > 0").withColumn("block", block.cast("int")).withColumn(

@@ -26,8 +26,9 @@ def plain(rows):
     return out
 
 
-@pytest.mark.parametrize("list_rows, block_rows", [(256, 2048), (40, 16)])
-def test_near_and_equal_vectors(spark, monkeypatch, list_rows, block_rows):
+@pytest.mark.parametrize("list_rows, block_rows, max_lists", [(256, 2048, 2048), (40, 16, 2048), (40, 16, 5)])
+def test_near_and_equal_vectors(spark, monkeypatch, list_rows, block_rows, max_lists):
+    monkeypatch.setattr(v, "MAX_LISTS", max_lists)
     monkeypatch.setattr(v, "LIST_ROWS", list_rows)
     monkeypatch.setattr(v, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(9)
@@ -46,7 +47,12 @@ def test_near_and_equal_vectors(spark, monkeypatch, list_rows, block_rows):
     assert sum(got[i] == expected[i] for i in expected) >= 0.97 * len(expected)
 
 
-def test_recall_on_given_vectors(spark, mid_dir):
+@pytest.mark.parametrize("max_lists, broadcast_lists", [(2048, 100_000), (6, 0)])
+def test_recall_on_given_vectors(spark, monkeypatch, mid_dir, max_lists, broadcast_lists):
+    """With few lists allowed, they are divided once more."""
+    monkeypatch.setattr(v, "BLOCK_ROWS", 2048 if max_lists > 6 else 32)
+    monkeypatch.setattr(v, "MAX_LISTS", max_lists)
+    monkeypatch.setattr(v, "BROADCAST_LISTS", broadcast_lists)
     vectors = read_table(spark, mid_dir, "embeddings")
     expected = plain(vectors.select("vec_id", "embedding").collect())
     got = {r.vec_id: (r.n_links, r.component_id) for r in v.near_vectors(vectors).collect()}
