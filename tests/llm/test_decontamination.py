@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm import decontamination as d
+from stratum.llm.queries import benchmark_contamination
 from stratum.llm.texts import read_table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -81,6 +83,15 @@ def test_given_tables(spark, odd_dir, odd_documents):
     assert found(odd_documents, benchmark) == expected
 
 
+def test_query_columns(spark, odd_dir, odd_documents):
+    items = read_table(spark, odd_dir, "benchmark").select("item_id", "text").collect()
+    expected = {
+        (i, n, hit, len(m), hashlib.sha256(",".join(x[0] for x in m).encode()).hexdigest(), hit > 0)
+        for i, n, hit, m in plain(odd_documents.select("doc_id", "text").collect(), items)
+    }
+    assert {tuple(r)[:6] for r in benchmark_contamination(spark, odd_dir).collect()} == expected
+
+
 def test_empty_tables(spark, documents, nothing):
     items = spark.createDataFrame([(1, "the river")], "item_id long, text string")
     assert found(nothing, items) == []
