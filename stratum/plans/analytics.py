@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,24 +56,38 @@ def sales_subtotals(fact: DataFrame, products: DataFrame, customers: DataFrame)
     """Sales by product category, customer country and month, with subtotals of every level.
 
     ``by_category``, ``by_country`` and ``by_month`` say what a row's level separates, so the
-    NULL of a subtotal differs from that of a missing value. The fact is summed up per order
-    and keys before the attributes are looked up, and then per order and group, so only such
-    sums are repeated for the eight levels.
+    NULL of a subtotal differs from that of a missing value. All lines of an order meet in one
+    task. There they are repeated for the eight levels and summed up per order, so that each
+    order counts once in a group, and only the sums of the groups move on.
     """
     levels = ["category", "country", "order_month"]
     sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "sales_amount")]
-    orders = fact.groupBy(
+    lines = fact.select(
         "product_key", "customer_key", F.trunc("order_date", "month").alias("order_month"),
-        match_key("order_number").alias("order_number"),
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"))
+        match_key("order_number").alias("order_number"), "quantity", "sales_amount",
+    )
+    # Each line becomes eight, so the orders are spread over as many more partitions.
+    parts = 8 * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        orders.join(products.select("product_key", "category"), "product_key", "left")
+        lines.join(products.select("product_key", "category"), "product_key", "left")
         .join(customers.select("customer_key", "country"), "customer_key", "left")
-        .groupBy(*levels, "order_number").agg(*sums)
+        .select(*levels, "order_number", "quantity", "sales_amount")
+        .repartition(parts, "order_number")
+        .groupBy("order_number", *levels)
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"))
+    )
+    flags = [f"by_{c.removeprefix('order_')}" for c in levels]
+    separated = F.array(*[
+        F.struct(*[F.lit(on).alias(flag) for on, flag in zip(level, flags)],
+                 *[F.when(F.lit(on), F.col(c)).alias(c) for on, c in zip(level, levels)])
+        for level in itertools.product((False, True), repeat=3)
+    ])
+    groups = [*flags, *levels]
+    per_order = (
+        placed.select("order_number", "lines", "quantity", "sales_amount", F.inline(separated))
+        .groupBy("order_number", *groups).agg(*sums)
     )
-    separated = [(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in levels]
-    totals = placed.cube(*levels).agg(*separated, *sums, F.countDistinct("order_number").alias("orders"))
-    return totals.where("lines > 0").select(
-        "by_category", "by_country", "by_month", *levels, "lines", "orders",
+    return per_order.groupBy(*groups).agg(*sums, F.count("order_number").alias("orders")).select(
+        *groups, "lines", "orders",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("quantity", "sales_amount")],
     )
