@@ -42,8 +42,13 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     la = locations.select(match_key("cid").alias("__code"), F.col("cntry").alias("erp_cntry")).where(
         F.col("__code").isNotNull()
     )
-    with_demographics = salted_left_join(ci, ca, "__code", hot_keys(ca, "__code"), "right")
-    with_locations = salted_left_join(with_demographics, la, "__code", hot_keys(la, "__code"), "right")
+    hot_ca, hot_la = hot_keys(ca, "__code"), hot_keys(la, "__code")
+    if hot_ca.isEmpty() and hot_la.isEmpty():
+        # Dealt by code once, customers meet both tables. Those without a code match nothing.
+        coded = ci.where("__code is not null").join(ca, "__code", "left").join(la, "__code", "left")
+        return coded.drop("__code").unionByName(ci.where("__code is null").drop("__code"), allowMissingColumns=True)
+    with_demographics = salted_left_join(ci, ca, "__code", hot_ca, "right")
+    with_locations = salted_left_join(with_demographics, la, "__code", hot_la, "right")
     return with_locations.drop("__code")
 
 

@@ -151,7 +151,7 @@ class Warehouse:
         version = f"{self.root}/{layer}/{table}/v={new_run_id()}"
         self.versions.append((layer, version))
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd").parquet(version)
         rows = int(seen.get["rows"])
         full = self.name(layer, table)
         if self.exists(layer, table) and self.read(layer, table).schema.simpleString() != schema.simpleString():
@@ -179,7 +179,7 @@ class Warehouse:
         # Counted above the exchange: without rows, adaptive execution drops what lies below it.
         dealt = df.select(*[c for c in df.columns if c != part], part).hint("rebalance", part)
         counted = dealt.observe(seen, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").partitionBy(part).parquet(version)
+        counted.write.mode("errorifexists").option("compression", "zstd").partitionBy(part).parquet(version)
         if not self.exists(layer, table):
             self.spark.sql(
                 f"CREATE TABLE {full} ({ddl(counted.schema)}) USING parquet PARTITIONED BY ({part})"
