@@ -12,6 +12,20 @@ from pyspark.sql import types as T
 
 # Pieces over which rows with a NULL key (which match nothing) are spread.
 NULL_SPREAD = 64
+# A lookup table of at most so many narrow rows is copied to every executor: some 200 MB.
+BROADCAST_ROWS = 2_000_000
+
+
+def few_rows(df: DataFrame) -> bool:
+    """Whether a lookup table of narrow rows can be broadcast. It is counted, so it should be stored.
+
+    Adaptive execution finds this out only after it has shuffled both sides of a join.
+    """
+    return df.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if few_rows(df) else df
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.functions.dates import null_if_in
+from stratum.operators.joins import broadcast_if_few
 from stratum.operators.keys import latest_per_key
 from stratum.plans import checks, gold, reports, silver
 from stratum.plans.layers import RunClock, silver_frames
@@ -320,19 +321,25 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, load_ts: _dt.datetime,
     the delivery that wrote it. Within the delivery the best row per id is chosen;
     it replaces the stored row only when it ranks higher (newer date, then the
     tie-break), and new ids are inserted. The table is stored in buckets of the id, and
-    only buckets with delivered ids are read and written anew. Returns the rows written.
+    only buckets with delivered ids are read and written anew. Of their stored rows, only
+    those with a delivered id are compared; the others are copied. Returns the rows written.
     """
     order = silver.customer_order()
     bucket = F.pmod(F.xxhash64("cst_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
     merged = latest_per_key(delivery, ["cst_id"], order).select(
         *FEEDS["crm_cust_info"].names, F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date"), bucket.alias("bucket")
     )
+    others = None
     if wh.exists("silver", table):
+        merged = merged.checkpoint()
         touched = [r["bucket"] for r in merged.select("bucket").distinct().collect()]
-        stored = wh.read("silver", table).where(F.col("bucket").isin(touched)).withColumn("__new", F.lit(0))
-        both = stored.unionByName(merged.withColumn("__new", F.lit(1)))
+        stored = wh.read("silver", table).where(F.col("bucket").isin(touched))
+        delivered = broadcast_if_few(merged.select("cst_id"))
+        others = stored.join(delivered, "cst_id", "left_anti").select(*stored.columns)
+        known = stored.join(delivered, "cst_id", "left_semi").select(*stored.columns)
+        both = known.withColumn("__new", F.lit(0)).unionByName(merged.withColumn("__new", F.lit(1)))
         merged = latest_per_key(both, ["cst_id"], order + [F.col("__new").asc()]).drop("__new")
-    return wh.replace_parts("silver", table, merged, "bucket")
+    return wh.replace_parts("silver", table, merged, "bucket", others)
 
 
 def cleansed_current_customers(wh: Warehouse, table: str = "customers_current") -> DataFrame:

@@ -14,10 +14,13 @@ a stopped refresh is simply repeated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.text import match_key, split_composite_key
+from stratum.operators.joins import broadcast_if_few
 from stratum.operators.keys import dense_key
 from stratum.plans import gold, jobs, silver
 from stratum.plans.layers import RunClock
@@ -61,7 +64,7 @@ class StarRefresh:
         member = F.col("customer_id")
         touched = None
         if delivered is not None and not delivery.keys() & {"erp_cust_az12", "erp_loc_a101"}:
-            touched = delivered.select(F.col("cst_id").alias("member")).where("member is not null").distinct()
+            touched = _members(delivered, F.col("cst_id"))
             current = current.join(touched, current["cst_id"] == touched["member"], "left_semi")
         demographics = silver.silver_demographics(self.wh.read("bronze", "erp_cust_az12"), self.clock.as_of, self.clock.load_ts)
         locations = silver.silver_locations(self.wh.read("bronze", "erp_loc_a101"), self.clock.load_ts)
@@ -76,7 +79,7 @@ class StarRefresh:
         versions = self.wh.read("bronze", "product_versions").drop("delivery")
         touched = None
         if delivered is not None and "erp_px_cat_g1v2" not in delivery:
-            touched = delivered.select(_product_number().alias("member")).where("member is not null").distinct()
+            touched = _members(delivered, _product_number())
             versions = versions.withColumn("member", _product_number()).join(touched, "member", "left_semi").drop("member")
         categories = silver.silver_categories(self.wh.read("bronze", "erp_px_cat_g1v2"), self.clock.load_ts)
         rows = gold.product_rows(silver.silver_products(versions, self.clock.load_ts), categories)
@@ -86,12 +89,12 @@ class StarRefresh:
         """Replace the dimension rows of the ``touched`` members (None: all) by ``rows``.
 
         The nth row of a member takes over the key of its nth stored row, and rows beyond the
-        stored ones get new keys. Returns the members whose number of rows changed.
+        stored ones get new keys. Returns the members whose number of rows changed, and
+        whether each was ``known``, that is, had rows before.
         """
         columns = [f.name for f in GOLD[table].fields if f.name != key]
         in_member = Window.partitionBy("member").orderBy(*[F.col(c).asc_nulls_first() for c in columns])
         fresh = rows.select(*columns, member.alias("member")).withColumn("nth", F.row_number().over(in_member)).checkpoint()
-        none = fresh.sparkSession.createDataFrame([], fresh.select("member").schema)
         if not self.wh.exists("star", table):
             stored = old = fresh.limit(0).withColumn(key, F.lit(None).cast("bigint"))
         else:
@@ -100,12 +103,13 @@ class StarRefresh:
         pair = [fresh["member"].eqNullSafe(old["member"]), fresh["nth"] == old["nth"]]
         keyed = fresh.join(old.select("member", "nth", key), pair, "left").select(fresh["*"], key).checkpoint()
         highest = stored.agg(F.max(key)).first()[0] or 0
-        new = dense_key(
-            keyed.where(F.col(key).isNull()).drop(key), "position", [F.col("member").asc_nulls_first(), F.col("nth")]
-        ).withColumn(key, F.col("position") + highest).drop("position")
+        new = dense_key(keyed.where(F.col(key).isNull()).drop(key), "position")
+        new = new.withColumn(key, F.col("position") + highest).drop("position")
         merged = keyed.where(F.col(key).isNotNull()).unionByName(new)
-        lost = old.join(fresh.select("member", "nth"), pair, "left_anti").select("member")
-        changed = none.unionByName(new.select("member")).unionByName(lost).where("member is not null").distinct().checkpoint()
+        lost = old.join(fresh.select("member", "nth"), pair, "left_anti").select("member", F.lit(True).alias("known"))
+        # A member without stored rows gets a new first row.
+        changed = new.select("member", (F.col("nth") > 1).alias("known")).unionByName(lost).where("member is not null")
+        changed = changed.groupBy("member").agg(F.min("known").alias("known")).checkpoint()
         if touched is not None:
             merged = merged.unionByName(stored.join(touched, "member", "left_anti"))
         self.wh.replace("star", table, merged.select(key, *columns, "member", "nth"))
@@ -121,21 +125,20 @@ class StarRefresh:
             lines.append(new)
         if self.wh.exists("star", FACT):
             stored = self.wh.read("star", FACT)
-            marked = (
-                stored.withColumn("product", match_key("sls_prd_key"))
-                .join(products.select(F.col("member").alias("product"), F.lit(True).alias("other_product")), "product", "left")
-                .join(customers.select(F.col("member").alias("sls_cust_id"), F.lit(True).alias("other_customer")), "sls_cust_id", "left")
-                .withColumn("stale", F.coalesce("other_product", "other_customer", F.col("delivery") == number))
+            # Only facts that miss a key can name a product or customer that is new in its dimension.
+            waiting = (F.col("product_key").isNull() & F.col("sls_prd_key").isNotNull()) | (
+                F.col("customer_key").isNull() & F.col("sls_cust_id").isNotNull()
             )
+            missing = _marked(stored.where(waiting), products, customers, number)
+            found = _marked(stored.where(~waiting), products.where("known"), customers.where("known"), number)
             # One fact row stands for its line; others come from further matches of the line.
-            again = marked.where(F.col("stale") & F.col("leading") & (F.col("delivery") != number))
             columns = [c for c in stored.columns if c not in ("product_key", "customer_key", "leading", "quarter")]
-            lines.append(again.select(*columns))
-            kept = marked.where(~F.col("stale")).select(*stored.columns)
+            for marked in (missing, found):
+                lines.append(marked.where(F.col("stale") & F.col("leading") & (F.col("delivery") != number)).select(*columns))
+            kept = [marked.where(~F.col("stale")).select(*stored.columns) for marked in (missing, found)]
         if not lines:
             return
-        lines = lines[0] if len(lines) == 1 else lines[0].unionByName(lines[1])
-        lines = lines.checkpoint()
+        lines = reduce(DataFrame.unionByName, lines).checkpoint()
         # Of several rows of a member, the first one carries the line.
         lookups = [
             self.wh.read("star", table).withColumn(key, F.struct(F.col(key).alias("key"), (F.col("nth") == 1).alias("first")))
@@ -147,10 +150,13 @@ class StarRefresh:
             (F.coalesce(product["first"], F.lit(True)) & F.coalesce(customer["first"], F.lit(True))).alias("leading"),
             _quarter("sls_order_dt").alias("quarter"),
         )
+        in_place = None
         if kept is not None:
             touched = lines.select(_quarter("sls_order_dt").alias("quarter")).distinct()  # a row per quarter
-            facts = facts.unionByName(kept.where(F.col("quarter").isin([r["quarter"] for r in touched.collect()])))
-        self.wh.replace_parts("star", FACT, facts, "quarter")
+            rewritten = F.col("quarter").isin([r["quarter"] for r in touched.collect()])
+            missing, in_place = [rows.where(rewritten) for rows in kept]
+            facts = facts.unionByName(missing)
+        self.wh.replace_parts("star", FACT, facts, "quarter", in_place)
 
     # Results ----------------------------------------------------------------------------
 
@@ -171,6 +177,24 @@ class StarRefresh:
         return with_ids(*[self.wh.read("gold", name) for name in ("fact_sales", PRODUCTS, CUSTOMERS)])
 
 
+def _marked(facts: DataFrame, products: DataFrame, customers: DataFrame, number: int) -> DataFrame:
+    """The facts, ``stale`` where delivery ``number`` or a listed product or customer is theirs."""
+    products = products.select(F.col("member").alias("product"), F.lit(True).alias("other_product"))
+    customers = customers.select(F.col("member").alias("sls_cust_id"), F.lit(True).alias("other_customer"))
+    return (
+        facts.withColumn("product", match_key("sls_prd_key"))
+        .join(broadcast_if_few(products), "product", "left")
+        .join(broadcast_if_few(customers), "sls_cust_id", "left")
+        .withColumn("stale", F.coalesce("other_product", "other_customer", F.col("delivery") == number))
+    )
+
+
+def _members(delivered: DataFrame, member: Column) -> DataFrame:
+    """The customers or products that a delivery names."""
+    named = delivered.select(member.alias("member")).where("member is not null").distinct().checkpoint()
+    return broadcast_if_few(named)
+
+
 def _product_number() -> Column:
     """The product number of a delivered product key, as sales name it."""
     return match_key(split_composite_key("prd_key")[1])
@@ -184,7 +208,7 @@ def _quarter(date: str) -> Column:
 def with_ids(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """A sales fact with its surrogate keys replaced by the ids they stand for."""
     return (
-        fact.join(products.select("product_key", "product_id"), "product_key", "left")
+        fact.join(broadcast_if_few(products.select("product_key", "product_id")), "product_key", "left")
         .join(customers.select("customer_key", "customer_id"), "customer_key", "left")
         .select(
             "order_number", "product_id", "customer_id", "order_date", "shipping_date", "due_date",

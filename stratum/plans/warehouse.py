@@ -164,9 +164,12 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {full} ({ddl(schema)}) USING parquet LOCATION '{version}'")
         return rows
 
-    def replace_parts(self, layer: str, table: str, df: DataFrame, part: str) -> int:
+    def replace_parts(self, layer: str, table: str, df: DataFrame, part: str, in_place: DataFrame | None = None) -> int:
         """Replace the parts of ``layer.table`` that ``df`` has rows of; returns the rows written.
 
+        ``in_place`` holds further rows of the same columns, as they are read from the stored
+        table. They lie together by part already, so they are written without a shuffle.
+
         ``part`` is the int column by which the table is stored. The rows go to a fresh
         version folder, to which the catalog entry of each written part is then switched.
         Other parts keep their files. A stop between two switches leaves every part either
@@ -178,6 +181,8 @@ class Warehouse:
         seen = Observation(f"rows_{uuid.uuid4().hex}")
         # Counted above the exchange: without rows, adaptive execution drops what lies below it.
         dealt = df.select(*[c for c in df.columns if c != part], part).hint("rebalance", part)
+        if in_place is not None:
+            dealt = dealt.unionByName(in_place)
         counted = dealt.observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").option("compression", "zstd").partitionBy(part).parquet(version)
         if not self.exists(layer, table):
