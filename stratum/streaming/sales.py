@@ -16,15 +16,13 @@ from stratum.functions.measures import measures_inconsistent
 from stratum.plans import silver
 from stratum.sources.schemas import FEEDS
 from stratum.sources.staged import convert_sales, staged_sales
+from stratum.streaming.arrivals import file_stream
 from stratum.streaming.steps import StepStore
 
 
-def sales_lines(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def sales_lines(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Delivered sales lines as a stream of the Parquet files appearing in ``folder``."""
-    reader = spark.readStream.schema(FEEDS["crm_sales_details"]).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return file_stream(spark, FEEDS["crm_sales_details"], folder, file_glob, files_per_batch)
 
 
 def cleansed_sales(lines: DataFrame) -> DataFrame:

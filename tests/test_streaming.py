@@ -33,6 +33,18 @@ def test_silver_sales_stream_equals_batch(spark, small_dir):
     assert norm_rows(streamed.collect()) == norm_rows(batch.drop("dwh_create_date").collect())
 
 
+def test_small_files_share_a_micro_batch(spark, small_dir):
+    """A stream takes as many files at a time as fit in a batch, unless told how many."""
+    work = tempfile.mkdtemp(prefix="stream-batches-")
+    for name, read in (("crm_sales_details", sales_stream.sales_lines),):
+        _arrivals(read_table(spark, small_dir, name), f"{work}/{name}")
+        for limit, batches in ((None, {0}), (2, {0, 1})):
+            seen = set()
+            query = read(spark, f"{work}/{name}", files_per_batch=limit).writeStream.foreachBatch(lambda df, n: seen.add(n))
+            query.option("checkpointLocation", f"{work}/{name}-{limit}").trigger(availableNow=True).start().awaitTermination()
+            assert seen == batches
+
+
 def test_sales_checks_stream_equals_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-checks-")
     raw = read_feed(spark, small_dir, "crm_sales_details")
