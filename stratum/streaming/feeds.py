@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from stratum.sources.feed_files import MAX_ERRORS, classify_lines, file_results, rejected_lines, typed_rows
 from stratum.sources.schemas import FEED_NAMES
 from stratum.sources.staged import quarantined_sales, staged_sales
+from stratum.streaming.arrivals import file_stream
 from stratum.streaming.steps import StepStore
 
 LINE_SCHEMA = T.StructType(
@@ -44,12 +45,9 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def feed_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def feed_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Delivered feed lines as a stream of the Parquet files appearing in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return file_stream(spark, LINE_SCHEMA, folder, file_glob, files_per_batch)
 
 
 class FeedIngest:

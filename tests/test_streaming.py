@@ -36,7 +36,7 @@ def test_silver_sales_stream_equals_batch(spark, small_dir):
 def test_small_files_share_a_micro_batch(spark, small_dir):
     """A stream takes as many files at a time as fit in a batch, unless told how many."""
     work = tempfile.mkdtemp(prefix="stream-batches-")
-    for name, read in (("crm_sales_details", sales_stream.sales_lines),):
+    for name, read in (("crm_sales_details", sales_stream.sales_lines), ("feed_lines", feed_stream.feed_line_stream)):
         _arrivals(read_table(spark, small_dir, name), f"{work}/{name}")
         for limit, batches in ((None, {0}), (2, {0, 1})):
             seen = set()
