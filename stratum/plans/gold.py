@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import NOT_AVAILABLE, match_key
-from stratum.operators.joins import hot_keys, salted_left_join
+from stratum.operators.joins import few_rows, hot_keys, salted_left_join
 from stratum.operators.keys import dense_key
 
 CUSTOMER_COLUMNS = [
@@ -117,13 +117,17 @@ def sales_with_keys(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """Silver sales with ``product_key`` and ``customer_key`` looked up (NULL on a miss).
 
     The sale's date plays no part: every sale maps to the current product version.
-    Several matching dimension rows multiply the sale. Both lookups split hot keys.
+    Several matching dimension rows multiply the sale. Products are few beside sales, so they
+    are broadcast as long as they fit. Other lookups shuffle the sales and split hot keys.
     """
     probe = sales.withColumn("__prd", match_key("sls_prd_key"))
     product_lookup = products.select(match_key("product_number").alias("__prd"), "product_key").where(
         F.col("__prd").isNotNull()
     )
-    with_product = salted_left_join(probe, product_lookup, "__prd", hot_keys(probe, "__prd")).drop("__prd")
+    if few_rows(product_lookup):
+        with_product = probe.join(F.broadcast(product_lookup), "__prd", "left").drop("__prd")
+    else:
+        with_product = salted_left_join(probe, product_lookup, "__prd", hot_keys(probe, "__prd")).drop("__prd")
     customer_lookup = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key").where(
         F.col("sls_cust_id").isNotNull()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stratum.plans import gold
 from stratum.plans.gold import enriched_customers
 from stratum.plans.warehouse import Warehouse
 
@@ -28,3 +29,20 @@ def test_tables_are_stored_with_zstd(spark, tmp_path):
     wh.create_layers()
     assert wh.replace("bronze", "numbers", spark.range(3)) == 3
     assert all(name.endswith(".zstd.parquet") for name in wh.read("bronze", "numbers").inputFiles())
+
+
+def test_few_products_are_looked_up_without_a_shuffle_of_the_sales(spark):
+    sales = spark.createDataFrame([("A1 ", 1), ("a1", 2), (None, 1), ("b", None)], "sls_prd_key string, sls_cust_id bigint")
+    products = spark.createDataFrame([("A1", 10), ("a1", 11), (None, 12)], "product_number string, product_key bigint")
+    customers = spark.createDataFrame([(1, 20), (None, 21)], "customer_id bigint, customer_key bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = gold.sales_with_keys(sales, products, customers)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "__prd" in plan and not [line for line in plan.splitlines() if "SortMergeJoin" in line and "__prd" in line]
+        rows = sorted((tuple(r) for r in found.select("sls_prd_key", "product_key", "customer_key").collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows == sorted(
+        [("A1 ", 10, 20), ("A1 ", 11, 20), ("a1", 10, None), ("a1", 11, None), (None, None, 20), ("b", None, None)], key=str
+    )
