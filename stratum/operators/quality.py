@@ -1,7 +1,7 @@
 """Reusable data-quality checks. Each returns the offending rows: empty means pass.
 
-All checks are filters, projections and partial aggregations, so they run in the
-scan stage or with a map-side combine before any shuffle.
+All checks but the search for repeated rows are filters, projections and partial
+aggregations, so they run in the scan stage or with a map-side combine before any shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from stratum.functions.text import has_padding
 
+# Rows that one task holds to find repeats: some 150 MB for sales lines.
+TASK_ROWS = 1 << 18
+# Hash buckets in which rows repeated very often are looked for. One bucket has few distinct rows.
+ROW_BUCKETS = 1 << 16
+
 
 def duplicate_or_null_keys(df: DataFrame, key: str | Column, count_name: str = "row_count") -> DataFrame:
     """Keys occurring more than once, plus the NULL group whenever it exists, with counts."""
@@ -22,13 +27,25 @@ def duplicate_or_null_keys(df: DataFrame, key: str | Column, count_name: str = "
     return counts.where((F.col(count_name) > 1) | F.col(name).isNull())
 
 
-def repeated_groups(df: DataFrame, columns: Sequence[str], count_name: str = "copies") -> DataFrame:
-    """Groups of rows identical in ``columns`` (NULL equals NULL) that occur more than once."""
-    return (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .where(F.col(count_name) > 1)
-    )
+def repeated_groups(
+    df: DataFrame, columns: Sequence[str], count_name: str = "copies", task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Groups of rows identical in ``columns`` (NULL equals NULL) that occur more than once.
+
+    Where most rows differ, counting before the shuffle saves nothing and holds all rows of a
+    scan task in memory. So rows are shuffled first, about ``task_rows`` to a task, and counted
+    where equal ones meet. Only rows in hash buckets larger than that, found in a first pass,
+    are counted before the shuffle as well: a row repeated very often cannot swamp a task.
+    """
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(ROW_BUCKETS))
+    large = df.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_rows).collect()
+    often = bucket.isin([r["bucket"] for r in large])
+    tasks = df.count() // task_rows + 1
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+
+    return repeats(df.where(~often).repartition(tasks, *columns)).unionByName(repeats(df.where(often)))
 
 
 def padded_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

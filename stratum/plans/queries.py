@@ -3,9 +3,10 @@
 Every function takes ``(spark, feed_dir)``, reads the feeds it needs from
 ``feed_dir`` (one Parquet table per feed) and returns a ``DataFrame``. Checks and
 reports return lazy plans (dimension keys and product end dates materialise their
-key ranges while the plan is built); jobs write their tables first and return their
-summaries or stored tables. Run parameters (load time, business date) are fixed
-once per call with ``RunClock.now()``; the underlying builders take them explicitly.
+key ranges while the plan is built, and the search for repeated sales lines counts
+its input); jobs write their tables first and return their summaries or stored
+tables. Run parameters (load time, business date) are fixed once per call with
+``RunClock.now()``; the underlying builders take them explicitly.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from stratum.operators.joins import hot_keys, salted_left_join
 from pyspark.sql import Window
 
 from stratum.operators.keys import dense_key, next_in_key
-from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows
+from stratum.operators.quality import compact_date_offenders, duplicate_or_null_keys, padded_rows, repeated_groups
 from stratum.plans import queries as q
 
 
@@ -155,3 +156,20 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_repeated_rows_are_found_however_often_they_occur(spark):
+    rows = _random_rows(2000, 11) + [(1, "often", None)] * 700 + [(None, None, None)] * 300
+    df = spark.createDataFrame(rows, "a bigint, b string, c int").repartition(5)
+    expected = [(*row, n) for row, n in Counter(rows).items() if n > 1]
+    for task_rows in (50, 1 << 18):
+        found = repeated_groups(df, df.columns, task_rows=task_rows)
+        assert norm_rows(found.collect()) == norm_rows(expected)
+
+
+def test_rows_are_not_held_for_counting_before_they_are_shuffled(spark):
+    """Where most rows differ, counts made in the scan tasks would hold all their rows in memory."""
+    df = spark.createDataFrame([(n, str(n)) for n in range(100)], "a bigint, b string")
+    plan = repeated_groups(df, df.columns)._jdf.queryExecution().executedPlan().toString()
+    counted, scanned = plan.split("Exchange", 1)
+    assert "HashAggregate" in counted and "HashAggregate" not in scanned
